@@ -214,14 +214,10 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
 def episode_hierarchy(episodes: DataFrame, movements: DataFrame) -> DataFrame:
     """One row per care level of an episode: its type, span and movements, with the episode's columns.
 
-    Movements are aggregated per care level before the join, so only one row per care level crosses
-    the join. A care level with any open movement has a NULL end.
+    Exact repeats of a row count once. Movements are aggregated per care level before the join, so only
+    one row per care level crosses the join. A care level with any open movement has a NULL end.
     """
-    moves = movements.select(
-        "patient_ref", "episode_ref", "care_level_ref", "care_level_type_ref", "start_date", "end_date",
-        "place_ref", "ou_loc_ref", "ou_med_ref", "facility", "load_date",
-    ).distinct()
-    levels = moves.groupBy("patient_ref", "episode_ref", "care_level_ref").agg(
+    levels = movements.distinct().groupBy("patient_ref", "episode_ref", "care_level_ref").agg(
         F.min("care_level_type_ref").alias("care_level_type_ref"),
         F.min("start_date").alias("care_level_start"),
         F.when(F.count("end_date") == F.count(F.lit(1)), F.max("end_date")).alias("care_level_end"),

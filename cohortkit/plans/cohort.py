@@ -62,12 +62,14 @@ def clean_cohort_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Drops columns that are empty in every row and rows empty apart from the sheet row number, strips
     Unicode whitespace, reads the patient number as a half-to-even rounded integer and parses day-first
-    dates. Prints the columns dropped as empty.
+    dates. Prints the columns dropped as empty. Returns the cleaned rows themselves: in the CSV an empty
+    string and a missing value look the same, and the cleaned sheet keeps them apart.
     """
     out_dir = out_dir or run_folder(spark, "clean_cohort_sheet")
     cleaned, dropped = cleaned_sheet(spark, data_dir)
     print(f"clean_cohort_sheet: columns dropped as empty: {', '.join(dropped) or 'none'}")
-    return write_cleaned_sheet(cleaned, f"{out_dir}/cohort_clean.csv")
+    write_cleaned_sheet(cleaned, f"{out_dir}/cohort_clean.csv")
+    return cleaned
 
 
 def prepare_status_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
