@@ -40,19 +40,22 @@ def snippet(c, length: int = 1000) -> Column:
     return F.substring(_col(c), 1, length)
 
 
-def contains_any(c, terms) -> Column:
-    """Case-sensitive substring test against several terms; NULL text never matches."""
-    col = _col(c)
-    cond = F.lit(False)
-    for term in terms:
-        cond = cond | F.coalesce(col.contains(term), F.lit(False))
+def _any_of(tests: list[Column]) -> Column:
+    cond = tests[0]
+    for t in tests[1:]:
+        cond = cond | t
     return cond
 
 
+def contains_any(c, terms) -> Column:
+    """Case-sensitive substring test against several terms; NULL text gives NULL, which no filter keeps.
+
+    Left as plain ``contains`` tests so the filter reaches the Parquet scan.
+    """
+    return _any_of([_col(c).contains(t) for t in terms])
+
+
 def starts_with_any(c, prefixes) -> Column:
-    """Prefix test against several literal prefixes (a dot is a dot); NULL never matches."""
-    col = _col(c)
-    cond = F.lit(False)
-    for prefix in prefixes:
-        cond = cond | F.coalesce(col.startswith(prefix), F.lit(False))
-    return cond
+    """Prefix test against several literal prefixes (a dot is a dot); NULL gives NULL, which no filter
+    keeps. Plain ``startswith`` tests reach the Parquet scan as prefix filters."""
+    return _any_of([_col(c).startswith(p) for p in prefixes])

@@ -30,7 +30,7 @@ def procedure_patients(procedures: DataFrame, prefixes, term: str | None = None)
     """
     cond = starts_with_any("code", prefixes)
     if term is not None:
-        cond = cond | F.coalesce(F.col("descr").contains(term), F.lit(False))
+        cond = cond | F.col("descr").contains(term)
     return procedures.where(cond).select("patient_ref", "episode_ref", "descr").distinct()
 
 
@@ -75,7 +75,7 @@ def drug_administrations(prescriptions: DataFrame, administrations: DataFrame, a
     The join is on patient and treatment, not drug, so every product of a treatment meets every charted
     dose. Doses marked ``given = 'X'`` were not given; they are kept with ``given`` returned.
     """
-    rx = prescriptions.where(F.coalesce(F.col("atc_ref").contains(atc), F.lit(False))).select(
+    rx = prescriptions.where(F.col("atc_ref").contains(atc)).select(
         "patient_ref", "episode_ref", "treatment_ref", "drug_ref", "drug_descr", "atc_ref", "dose", "unit"
     )
     adm = administrations.select("patient_ref", "treatment_ref", "administration_date", "quantity", "given")
