@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import month_start
+from cohortkit.functions.sketches import approx_distinct
 from cohortkit.functions.text import contains_any, starts_with_any
 from cohortkit.operators.sequencing import number_within_groups
 from cohortkit.operators.temporal import half_open, interval_join, trailing_days
@@ -126,17 +127,15 @@ def approx_category_year_patients(
     categories: dict[str, tuple[str, ...]],
     first_year: int,
     last_year: int,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """Estimated distinct patients per (category, year), every year of the range for each present category.
 
-    HyperLogLog++ sketches are built map-side per (category, year) and merged, so no distinct set of
+    HyperLogLog sketches are built map-side per (category, year) and merged, so no distinct set of
     patients is ever shuffled. The year grid comes from exploding the year range on each present category.
     """
     rows = _category_rows(procedures, categories, first_year, last_year)
-    est = rows.groupBy("category", "year").agg(
-        F.approx_count_distinct("patient_ref", rsd).cast("double").alias("patients_est")
-    )
+    est = rows.groupBy("category", "year").agg(approx_distinct("patient_ref", lg_k).alias("patients_est"))
     grid = est.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import age_years, date_lit, month_start, parse_dotted_date, parse_iso_prefix
+from cohortkit.functions.sketches import approx_distinct
 from cohortkit.functions.text import matches, snippet
 
 SNIPPET_LENGTH = 1000
@@ -132,13 +133,13 @@ def monthly_mentions(reports: DataFrame, pattern: str, sections=None) -> DataFra
     )
 
 
-def approx_monthly_mentions(reports: DataFrame, pattern: str, sections=None, rsd: float = 0.01) -> DataFrame:
-    """``monthly_mentions`` with HyperLogLog++ estimates (relative standard deviation ``rsd``)."""
+def approx_monthly_mentions(reports: DataFrame, pattern: str, sections=None, lg_k: int = 14) -> DataFrame:
+    """``monthly_mentions`` with sketch estimates of the distinct counts (the set of months is exact)."""
     rows = mention_rows(reports, pattern, sections).withColumn("month", month_start("creation_date"))
     return rows.groupBy("month").agg(
-        F.approx_count_distinct("patient_ref", rsd).cast("double").alias("patients_est"),
-        F.approx_count_distinct("episode_ref", rsd).cast("double").alias("episodes_est"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("reports_est"),
+        approx_distinct("patient_ref", lg_k).alias("patients_est"),
+        approx_distinct("episode_ref", lg_k).alias("episodes_est"),
+        approx_distinct("id", lg_k).alias("reports_est"),
     )
 
 

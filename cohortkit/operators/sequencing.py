@@ -35,3 +35,79 @@ def number_within_groups(
     numbered = b.withColumn("_rn", F.row_number().over(inner))
     joined = numbered.join(offsets, [*group_cols, "_bucket"], "inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_rn")).alias(out_col))
+
+
+# --- ordered scans split by time bucket -------------------------------------------------------------
+#
+# Each helper below computes, for every row, a function of the rows before it in its group's order (the
+# previous row's value, a running sum, a running maximum...). Rows carry a bucket column ``_b`` that is
+# monotone in the order (the calendar day of the leading timestamp, say). The scan runs inside each
+# (group, bucket), spreading a hot group over many tasks, and the part coming from earlier buckets is
+# taken from per-bucket aggregates: one row per (group, bucket), scanned in bucket order per group.
+# The order must be total (rows tied on every order column interchangeable): the helpers evaluate their
+# input more than once, and Spark may order tied rows differently each time.
+
+BUCKET_COL = "_b"
+
+
+def previous_value(
+    df: DataFrame, group_cols: list[str], order_cols: list[Column], value: str, out: str, order_key: Column
+) -> DataFrame:
+    """Add ``out``: ``value`` on the previous row of the group in ``order_cols`` order (NULL for the first).
+
+    ``order_key`` is a struct whose natural ascending order is the same as ``order_cols`` (for a NULL-last
+    column, put ``isnull(c)`` before ``c``). Rows tied on every order column must carry the same
+    ``value`` for the result to be defined.
+    """
+    inner = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(*order_cols)
+    key = order_key
+    last = df.groupBy(*group_cols, BUCKET_COL).agg(F.max_by(value, key).alias("_last"))
+    by_bucket = Window.partitionBy(*group_cols).orderBy(BUCKET_COL)
+    carried = last.withColumn("_carry", F.lag("_last").over(by_bucket)).drop("_last")
+    marked = df.withColumn("_rn", F.row_number().over(inner)).withColumn("_lag", F.lag(value).over(inner))
+    joined = marked.join(carried, [*group_cols, BUCKET_COL], "inner")
+    return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
+        "_rn", "_lag", "_carry"
+    )
+
+
+_COMBINE = {
+    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    "max": lambda a, b: F.greatest(a, b),
+    "min": lambda a, b: F.least(a, b),
+}
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def running(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column],
+    value: Column,
+    how: str,
+    out: str,
+    include_current: bool = True,
+    range_on: str | None = None,
+    descending: bool = False,
+) -> DataFrame:
+    """Add ``out``: the ``how`` (sum, max or min) of ``value`` over the group's rows up to this one.
+
+    ``include_current`` False stops at the previous row. With ``range_on`` the frame is a RANGE over
+    that column (rows tied on it are included together, as in SQL's default frame). ``descending`` scans
+    buckets from the latest, for aggregates over the rows that follow in ascending order.
+    """
+    inner = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(*order_cols)
+    if range_on is not None:
+        frame = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(range_on).rangeBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+    else:
+        frame = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    with_value = df.withColumn("_v", value)
+    totals = with_value.groupBy(*group_cols, BUCKET_COL).agg(_AGG[how]("_v").alias("_t"))
+    bucket_order = F.desc(BUCKET_COL) if descending else F.asc(BUCKET_COL)
+    before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("_before", _AGG[how]("_t").over(before)).drop("_t")
+    scanned = with_value.withColumn("_within", _AGG[how]("_v").over(frame))
+    joined = scanned.join(carried, [*group_cols, BUCKET_COL], "inner")
+    return joined.withColumn(out, _COMBINE[how](F.col("_within"), F.col("_before"))).drop("_v", "_within", "_before")

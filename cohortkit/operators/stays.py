@@ -1,8 +1,8 @@
 """Hospital stays rebuilt from bed movements and episodes.
 
-Windows here are partitioned by episode (or patient), and the aggregates that follow group by keys that
-contain the window's partition key, so Spark reuses the window's partitioning instead of shuffling again.
-Picking "the best row of a group" is done with ``min``/``max`` over a struct, an aggregate that Spark
+Ordered scans (previous movement, running counts) are split by (episode or patient, start day), with
+per-day aggregates carrying values across days, so one episode or patient holding a large share of the
+rows does not end up in a single task. Picking "the best row of a group" is done with ``min``/``max`` over a struct, an aggregate that Spark
 combines map-side, rather than with ``row_number``.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
 from cohortkit.functions.dates import age_years, ntz, whole_units
+from cohortkit.operators.sequencing import BUCKET_COL, previous_value, running
 from cohortkit.operators.temporal import effective_end, overlapping
 
 STAY_KEY = ["patient_ref", "episode_ref", "stay_id"]
@@ -53,20 +54,30 @@ def sessionize_stays(
     starts at the first movement and wherever ``|gap| > tolerance_minutes``, so 5:59 of gap or overlap
     continues a stay and 6:00 starts one. ``stay_id`` counts stay starts at or before this start time,
     so movements starting together share it. Unit and period filters run before chaining.
+
+    The ordered scan runs per (episode, start day), with each day's last end and stay count carried
+    forward from per-day aggregates, so an episode with a very long movement history is not chained in
+    one task.
     """
     m = movements_in_period(movements, period_start, period_end, as_of, units).where(
         F.col("place_ref").isNotNull()
-    )
-    order = Window.partitionBy("episode_ref").orderBy("start_date", "effective_end", "ou_loc_ref")
-    prev_end = F.lag("effective_end").over(order)
-    gap = whole_units("MINUTE", prev_end, F.col("start_date"))
+    ).withColumn(BUCKET_COL, F.to_date("start_date"))
+    # Ties on (start, effective end, unit) have no defined order; further columns break them so every scan
+    # of the episode sees the same order.
+    tie = [F.col("patient_ref"), F.asc_nulls_last("end_date"), F.asc_nulls_last("place_ref")]
+    order = [F.col("start_date"), F.col("effective_end"), F.col("ou_loc_ref"), *tie]
+    m = previous_value(m, ["episode_ref"], order, "effective_end", "_prev_end", F.struct(
+        "start_date", "effective_end", "ou_loc_ref", "patient_ref", F.col("end_date").isNull(), "end_date",
+        F.col("place_ref").isNull(), "place_ref",
+    ))
+    gap = whole_units("MINUTE", F.col("_prev_end"), F.col("start_date"))
     flagged = m.withColumn(
         "is_new_stay",
-        F.when(prev_end.isNull() | (F.abs(gap) > tolerance_minutes), 1).otherwise(0).cast("int"),
-    )
-    # Default RANGE frame: every movement starting at or before this one, ties included.
-    running = Window.partitionBy("episode_ref").orderBy("start_date")
-    return flagged.withColumn("stay_id", F.sum("is_new_stay").over(running).cast("bigint"))
+        F.when(F.col("_prev_end").isNull() | (F.abs(gap) > tolerance_minutes), 1).otherwise(0).cast("int"),
+    ).drop("_prev_end")
+    # A RANGE frame on the start: every movement starting at or before this one, ties included.
+    stays = running(flagged, ["episode_ref"], order, F.col("is_new_stay"), "sum", "stay_id", range_on="start_date")
+    return stays.withColumn("stay_id", F.col("stay_id").cast("bigint")).drop(BUCKET_COL)
 
 
 def _unit_minutes(stays: DataFrame) -> DataFrame:
@@ -187,19 +198,26 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
     """Number the consecutive runs of one care level type in each episode (ward, ICU, ward is three).
 
     Movements are ordered by start, end (NULL last) and unit; exact repeats count once. A run's end is
-    its last movement's end, NULL when that movement is open.
+    its last movement's end, NULL when that movement is open. The scan is split by start day like the
+    stay chaining; runs are then closed with an aggregate per (episode, run).
     """
     m = movements.select(
         "patient_ref", "episode_ref", "start_date", "end_date", "ou_loc_ref", "care_level_type_ref"
     ).distinct()
-    order = Window.partitionBy("episode_ref").orderBy(
-        "start_date", F.asc_nulls_last("end_date"), "ou_loc_ref"
-    )
-    prev_type = F.lag("care_level_type_ref").over(order)
-    first = F.row_number().over(order) == 1
-    changed = F.when(first | ~prev_type.eqNullSafe(F.col("care_level_type_ref")), 1).otherwise(0)
-    runs = m.withColumn("_chg", changed).withColumn(
-        "run_no", F.sum("_chg").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    # Ties on (start, end, unit) have no defined order; the type and patient break them so every scan of
+    # the episode sees the same order.
+    order = [F.col("start_date"), F.asc_nulls_last("end_date"), F.col("ou_loc_ref"),
+             F.asc_nulls_last("care_level_type_ref"), F.col("patient_ref")]
+    m = m.withColumn(BUCKET_COL, F.to_date("start_date")).withColumn("_type", F.struct("care_level_type_ref"))
+    m = previous_value(m, ["episode_ref"], order, "_type", "_prev", F.struct(
+        "start_date", F.col("end_date").isNull(), "end_date", "ou_loc_ref",
+        F.col("care_level_type_ref").isNull(), "care_level_type_ref", "patient_ref",
+    ))
+    changed = F.when(
+        F.col("_prev").isNull() | ~F.col("_prev.care_level_type_ref").eqNullSafe(F.col("care_level_type_ref")), 1
+    ).otherwise(0)
+    runs = running(m.withColumn("_chg", changed), ["episode_ref"], order, F.col("_chg"), "sum", "run_no").withColumn(
+        "run_no", F.col("run_no").cast("int")
     )
     last_key = F.struct("start_date", F.col("end_date").isNull(), "end_date", "ou_loc_ref")
     return runs.groupBy("episode_ref", "run_no").agg(
@@ -245,7 +263,8 @@ def emergency_to_admission(
     ``max_gap``; ties go to the smaller episode. This is a forward as-of lookup done with one window per
     patient: scanning each patient's episodes from the latest start backwards, a running minimum keeps
     the earliest admission starting at or after each row, which is the only candidate worth testing.
-    Work is linear in the patient's episodes, never a pairing of all their emergencies and admissions.
+    Work is linear in the patient's episodes, never a pairing of all their emergencies and admissions,
+    and the scan is split by start day so a patient with a very long history spreads over many tasks.
     """
     eps = episodes.select("patient_ref", "episode_ref", "episode_type_ref", "start_date", "end_date").distinct()
     is_em = F.col("episode_type_ref") == "EM"
@@ -256,11 +275,10 @@ def emergency_to_admission(
         F.struct(F.col("start_date").alias("s"), F.col("episode_ref").alias("e"), F.col("episode_type_ref").alias("t")),
     )
     # Latest start first; at equal starts admissions come first, so an admission starting with the
-    # emergency is inside its running frame.
-    back = Window.partitionBy("patient_ref").orderBy(F.desc("start_date"), "_kind", "episode_ref").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    nxt = rows.withColumn("_next", F.min(adm).over(back)).where(F.col("_kind") == 1)
+    # emergency is inside its running frame. Days are scanned from the latest as well.
+    back = [F.desc("start_date"), F.col("_kind"), F.col("episode_ref")]
+    rows = rows.withColumn(BUCKET_COL, F.to_date("start_date"))
+    nxt = running(rows, ["patient_ref"], back, adm, "min", "_next", descending=True).where(F.col("_kind") == 1)
     limit = F.coalesce(F.col("end_date"), ntz(as_of)) + F.expr(f"INTERVAL {int(max_gap.total_seconds())} SECONDS")
     ok = F.col("_next").isNotNull() & (F.col("_next.s") <= limit)
     return nxt.select(
@@ -286,7 +304,8 @@ def care_spells(
     Two episodes are linked when each starts no later than the other's effective end plus ``gap``; a
     spell is a connected set of links. Sorted by start, an episode opens a new spell exactly when it
     starts after every earlier episode's effective end plus ``gap`` (the islands of a running maximum),
-    so one ordered pass per patient finds the connected sets without pairing episodes.
+    so one ordered pass per patient finds the connected sets without pairing episodes. The pass is split
+    by start day, and spell totals come from an aggregate per (patient, spell).
     """
     eff = effective_end("end_date", as_of)
     eps = (
@@ -295,19 +314,18 @@ def care_spells(
         .where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
         .withColumn("effective_end", eff)
     )
-    order = Window.partitionBy("patient_ref").orderBy("start_date", "effective_end", "episode_ref")
-    reach = F.max("effective_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    order = [F.col("start_date"), F.col("effective_end"), F.col("episode_ref")]
+    eps = eps.withColumn(BUCKET_COL, F.to_date("start_date"))
+    reached = running(eps, ["patient_ref"], order, F.col("effective_end"), "max", "_reach", include_current=False)
     gap_expr = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
-    opens = F.when(reach.isNull() | (F.col("start_date") > reach + gap_expr), 1).otherwise(0)
-    spells = eps.withColumn("_open", opens).withColumn(
-        "spell_no", F.sum("_open").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    opens = F.when(F.col("_reach").isNull() | (F.col("start_date") > F.col("_reach") + gap_expr), 1).otherwise(0)
+    spells = running(reached.withColumn("_open", opens), ["patient_ref"], order, F.col("_open"), "sum", "spell_no")
+    spells = spells.withColumn("spell_no", F.col("spell_no").cast("int"))
+    stats = spells.groupBy("patient_ref", "spell_no").agg(
+        F.min("start_date").alias("spell_start"),
+        F.max("effective_end").alias("spell_end"),
+        F.count(F.lit(1)).alias("spell_episodes"),
     )
-    spell = Window.partitionBy("patient_ref", "spell_no")
-    return spells.select(
-        "patient_ref",
-        "episode_ref",
-        "spell_no",
-        F.min("start_date").over(spell).alias("spell_start"),
-        F.max("effective_end").over(spell).alias("spell_end"),
-        F.count(F.lit(1)).over(spell).alias("spell_episodes"),
+    return spells.join(stats, ["patient_ref", "spell_no"], "inner").select(
+        "patient_ref", "episode_ref", "spell_no", "spell_start", "spell_end", "spell_episodes"
     )

@@ -133,15 +133,28 @@ def interval_join(
     end: str = "end_date",
     as_of: datetime = AS_OF,
     how: str = "inner",
+    bucket_unit: str = "month",
 ) -> DataFrame:
     """Attach point events to the intervals ``[start, end)`` of the same key; an open end runs to ``as_of``.
 
-    ``points`` and ``intervals`` must not share column names other than ``key``; the key is kept once.
+    The join key is the patient key plus a calendar bucket (a month by default): each interval is
+    repeated once per bucket it spans and each point falls in one bucket, so a key with very many
+    intervals and points is compared bucket by bucket instead of all points against all intervals. Every
+    containing interval shares the point's bucket, so no match is lost, none is repeated, and an
+    unmatched point of a left join keeps a single row. ``points`` and ``intervals`` must not share column
+    names other than ``key``; the key is kept once.
     """
-    iv = intervals.withColumnRenamed(key, "_iv_key")
+    eff = F.coalesce(F.col(end), ntz(as_of))
+    first = F.date_trunc(bucket_unit, F.col(start)).cast("date")
+    last = F.date_trunc(bucket_unit, eff).cast("date")
+    buckets = F.when(eff > F.col(start), F.sequence(first, last, F.expr(f"INTERVAL 1 {bucket_unit.upper()}")))
+    iv = intervals.withColumnRenamed(key, "_iv_key").withColumn("_iv_bucket", F.explode_outer(buckets))
+    iv = iv.where(F.col("_iv_bucket").isNotNull())
+    pts = points.withColumn("_pt_bucket", F.date_trunc(bucket_unit, F.col(time_col)).cast("date"))
     cond = (
-        (points[key] == iv["_iv_key"])
-        & (iv[start] <= points[time_col])
-        & (points[time_col] < F.coalesce(iv[end], ntz(as_of)))
+        (pts[key] == iv["_iv_key"])
+        & (pts["_pt_bucket"] == iv["_iv_bucket"])
+        & (iv[start] <= pts[time_col])
+        & (pts[time_col] < F.coalesce(iv[end], ntz(as_of)))
     )
-    return points.join(iv, cond, how).drop("_iv_key")
+    return pts.join(iv, cond, how).drop("_iv_key", "_iv_bucket", "_pt_bucket")

@@ -292,8 +292,9 @@ def cohort_lab_trajectory(
     Lab rows loaded twice count once.
     """
     cleaned, _ = cleaned_sheet(spark, data_dir)
-    labs = read_table(spark, data_dir, "labs").where(F.col("lab_sap_ref").isin(list(codes))).distinct()
-    joined = anchor_window_join(anchor_cases(cleaned), labs, "data_donacio", "nhc", "patient_ref", "extrac_date", months, months)
+    cases = anchor_cases(cleaned)
+    labs = of_patients(read_table(spark, data_dir, "labs").where(F.col("lab_sap_ref").isin(list(codes))), cases).distinct()
+    joined = anchor_window_join(cases, labs, "data_donacio", "nhc", "patient_ref", "extrac_date", months, months)
     return joined.select(
         "codi_cas", "nhc", "data_donacio", "lab_sap_ref", "extrac_date", "result_num", "result_txt", "units",
         day_offset("data_donacio", "extrac_date").alias("days_from_anchor"),
@@ -303,6 +304,15 @@ def cohort_lab_trajectory(
 # --- cohort-wide features -------------------------------------------------------------------------
 
 
+def of_patients(facts: DataFrame, people: DataFrame, key: str = "patient_ref") -> DataFrame:
+    """The fact rows of the cohort's patients, cut before any DISTINCT so only their rows are shuffled.
+
+    A semi join: a small cohort is broadcast by size, a large one is shuffled like any join.
+    """
+    ids = people.select(F.col("nhc").alias(key)).distinct()
+    return facts.join(ids, key, "left_semi")
+
+
 def windowed_people(spark: SparkSession, data_dir: str, windows=STATUS_WINDOWS) -> DataFrame:
     """Patients whose status has a window, with the window's half-open bounds."""
     cohort = status_cohort(spark, data_dir).select(F.col("status").alias("estado"), F.col("sap").alias("nhc"))
@@ -323,13 +333,15 @@ def cohort_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     def in_window(df: DataFrame, time_col, key_col: str = "patient_ref") -> DataFrame:
         return key.join(df, (key["nhc"] == df[key_col]) & _in_window(time_col), "inner")
 
-    eps = read_table(spark, data_dir, "episodes").select("patient_ref", "episode_ref", "episode_type_ref", "start_date").distinct()
+    eps = of_patients(read_table(spark, data_dir, "episodes"), people).select(
+        "patient_ref", "episode_ref", "episode_type_ref", "start_date"
+    ).distinct()
     ep_counts = in_window(eps, eps["start_date"]).groupBy("nhc").agg(
         F.countDistinct("episode_ref").alias("episodes"),
         F.countDistinct(F.when(F.col("episode_type_ref").isin("HOSP", "HOSP_IQ"), F.col("episode_ref"))).alias("admissions"),
     )
     ct = ct_extract_frame(spark, data_dir).groupBy("nhc").agg(F.count("prestacion").alias("ct_studies"))
-    labs = read_table(spark, data_dir, "labs").distinct()
+    labs = of_patients(read_table(spark, data_dir, "labs"), people).distinct()
     lab_counts = in_window(labs, labs["extrac_date"]).groupBy("nhc").agg(F.count(F.lit(1)).alias("lab_results"))
     reports = read_table(spark, data_dir, "clinical_reports").select(
         "id", "patient_ref", F.try_to_date(F.substring("creation_date", 1, 10), "yyyy-MM-dd").alias("_cd")
@@ -342,7 +354,9 @@ def cohort_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
         & (reports["_cd"] < note_key["_win_hi"].cast("date")),
         "inner",
     ).groupBy("nhc").agg(F.countDistinct("id").alias("notes"))
-    dead = read_table(spark, data_dir, "exitus").select(F.col("patient_ref").alias("nhc")).distinct().withColumn("deceased", F.lit(True))
+    dead = of_patients(read_table(spark, data_dir, "exitus"), people).select(
+        F.col("patient_ref").alias("nhc")
+    ).distinct().withColumn("deceased", F.lit(True))
     out = people.select("estado", "nhc")
     for part in (ep_counts, ct, lab_counts, note_counts, dead):
         out = out.join(part, "nhc", "left")
@@ -353,13 +367,16 @@ def cohort_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _timeline_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes, imaging, procedures, labs and prescriptions as one stream of labelled events."""
+def _timeline_sources(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
+    """The cohort's episodes, imaging, procedures, labs and prescriptions as one stream of labelled events.
+
+    Each source is cut to the cohort's patients before its exact repeats are removed.
+    """
     def src(name: str, label: str, time_col: str, code_col: str, descr_col, where=None) -> DataFrame:
         df = read_table(spark, data_dir, name)
         if where is not None:
             df = df.where(where)
-        return df.distinct().select(
+        return of_patients(df, people).distinct().select(
             "patient_ref",
             F.lit(label).alias("source"),
             F.col(time_col).alias("event_time"),
@@ -389,7 +406,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     history is not sorted in a single task.
     """
     people = windowed_people(spark, data_dir).select("estado", "nhc")
-    events = _timeline_sources(spark, data_dir)
+    events = _timeline_sources(spark, data_dir, people)
     mine = people.join(events, people["nhc"] == events["patient_ref"], "inner").drop("patient_ref")
     order = [F.asc_nulls_last(c) for c in ("event_time", "source", "code", "descr", "episode_ref")]
     bucket = F.coalesce(F.to_date("event_time"), F.lit("9999-12-31").cast("date"))

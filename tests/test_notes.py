@@ -95,3 +95,14 @@ def test_preview_returns_existing_rows(spark, sf001):
     table = {tuple(r) for r in note_jobs._reports(spark, sf001).select("id", "version", "type", "creation_date").collect()}
     assert len(rows) == min(100, len(table)) or len(rows) == 100
     assert all(tuple(r) in table for r in rows)
+
+
+def test_approximate_category_cells_within_five_percent(spark, sf001, duck):
+    from cohortkit.plans import clinical
+    from cohortkit.plans.clinical_sql import CATEGORY_YEAR_PATIENTS_SQL
+
+    _, exact = sql_rows(duck, CATEGORY_YEAR_PATIENTS_SQL)
+    est = {(r["category"], r["year"]): r["patients_est"] for r in clinical.approx_category_year_patients(spark, sf001).collect()}
+    assert set(est) == {(c, y) for c, y, _ in exact}
+    for category, year, value in exact:
+        assert abs(est[(category, year)] - value) <= 0.05 * value

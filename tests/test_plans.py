@@ -43,9 +43,12 @@ def test_category_pivot_reads_procedures_once(spark, sf001):
     assert "StringStartsWith" in text
 
 
-def test_stay_metrics_shuffle_once(spark, sf001):
+def test_stay_scans_split_by_episode_and_day(spark, sf001):
     text = plan_text(stays.stay_metrics(spark, sf001))
-    assert text.count("Exchange hashpartitioning") == 1
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("_b#" in line.split("windowspecdefinition(")[1].split(",")[1] or
+                           "_b#" in line.split("windowspecdefinition(")[1] for line in windows)
+    assert "hashpartitioning(episode_ref" in text
 
 
 def test_note_counts_do_not_read_text(spark, sf001):
