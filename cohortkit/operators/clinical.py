@@ -245,3 +245,29 @@ def culture_sensitivities(micro: DataFrame, antibiograms: DataFrame) -> DataFram
 def surgery_detail(surgery: DataFrame, team: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Surgeries with their team and timed events (team x events rows per surgery)."""
     return surgery.join(team, "surgery_ref", "left").join(timestamps, "surgery_ref", "left")
+
+
+def attach_episode(events: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Add the episode's type and dates to any event table that carries patient and episode keys.
+
+    Episode rows repeated exactly count once; events without a known episode keep NULL episode columns.
+    Bedside records carry no episode and go through ``attach_episode_by_time`` instead.
+    """
+    eps = episodes.select(
+        "patient_ref", "episode_ref", "episode_type_ref",
+        F.col("start_date").alias("episode_start"), F.col("end_date").alias("episode_end"),
+    ).distinct()
+    return events.join(eps, ["patient_ref", "episode_ref"], "left")
+
+
+def pathology_findings(samples: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Pair the location (``L``) and histology (``M``) findings of each pathology sample.
+
+    Findings are reduced per (case, sample) to sorted code sets, an aggregate combined map-side, then
+    joined to the sample rows.
+    """
+    findings = diagnoses.groupBy("case_ref", "sample_ref").agg(
+        F.array_sort(F.collect_set(F.when(F.col("diag_type") == "L", F.col("diag_code")))).alias("locations"),
+        F.array_sort(F.collect_set(F.when(F.col("diag_type") == "M", F.col("diag_code")))).alias("histologies"),
+    )
+    return samples.join(findings, ["case_ref", "sample_ref"], "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import ANTIBACTERIAL_ATC, AS_OF
 from cohortkit.operators import stays as ops
+from cohortkit.operators.temporal import interval_join
 from cohortkit.session import run_folder
 from cohortkit.sources.warehouse import read_table
 
@@ -95,19 +96,18 @@ def stay_vitals_summary(spark: SparkSession, data_dir: str, codes=STAY_VITAL_COD
     """Per ward stay and vital sign: readings, numeric readings, minimum, maximum and mean value.
 
     Readings are placed in stays by patient and time (``admission <= result_date < effective discharge``);
-    exact repeats of a reading count once.
+    exact repeats of a reading count once. Readings are cut to the stays' patients before repeats are
+    removed, and placed with the month-bucketed interval join.
     """
     stays = stay_metrics(spark, data_dir).select(
         *ops.STAY_KEY, F.col("admission_date").alias("_adm"), F.col("effective_discharge_date").alias("_dis")
     )
-    rc = read_table(spark, data_dir, "rc").where(F.col("rc_sap_ref").isin(list(codes))).distinct().select(
-        F.col("patient_ref").alias("_rc_patient"), "rc_sap_ref", "result_date", "result_num"
-    )
-    joined = stays.join(
-        rc,
-        (stays["patient_ref"] == rc["_rc_patient"]) & (rc["result_date"] >= stays["_adm"]) & (rc["result_date"] < stays["_dis"]),
-        "inner",
+    patients = stays.select("patient_ref").distinct()
+    rc = read_table(spark, data_dir, "rc").where(F.col("rc_sap_ref").isin(list(codes)))
+    rc = rc.join(patients, "patient_ref", "left_semi").distinct().select(
+        "patient_ref", "rc_sap_ref", "result_date", "result_num"
     )
+    joined = interval_join(rc, stays, "patient_ref", "result_date", start="_adm", end="_dis", how="inner")
     return joined.groupBy(*ops.STAY_KEY, "rc_sap_ref").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("result_num").alias("n_num"),
@@ -118,13 +118,16 @@ def stay_vitals_summary(spark: SparkSession, data_dir: str, codes=STAY_VITAL_COD
 
 
 def stay_antibiotic_exposure(spark: SparkSession, data_dir: str, atc_prefix: str = ANTIBACTERIAL_ATC) -> DataFrame:
-    """Per ward stay, antibacterial doses actually given during the stay (every stay, zero when none)."""
+    """Per ward stay, antibacterial doses actually given during the stay (every stay, zero when none).
+
+    Doses are cut to the stays' episodes before exact repeats are removed.
+    """
     stays = stay_metrics(spark, data_dir).select(
         *ops.STAY_KEY, F.col("admission_date").alias("_adm"), F.col("effective_discharge_date").alias("_dis")
     )
-    doses = read_table(spark, data_dir, "administrations").distinct().where(
+    doses = read_table(spark, data_dir, "administrations").where(
         F.col("atc_ref").startswith(atc_prefix) & F.col("given").isNull()
-    ).select(
+    ).join(stays.select("patient_ref", "episode_ref").distinct(), ["patient_ref", "episode_ref"], "left_semi").distinct().select(
         F.col("patient_ref").alias("_d_patient"), F.col("episode_ref").alias("_d_episode"), "drug_ref", "administration_date"
     )
     joined = stays.join(
