@@ -78,9 +78,30 @@ def parse_dotted_date(c) -> Column:
     )
 
 
+_UNIT_MICROS = {"SECOND": 1_000_000, "MINUTE": 60_000_000, "HOUR": 3_600_000_000, "DAY": 86_400_000_000}
+
+
+def wall_clock_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, read from its own fields.
+
+    Built from the date and the time-of-day fields, so no session time zone is involved: a TIMESTAMP_NTZ
+    on a daylight-saving change day is measured as written.
+    """
+    t = _col(c)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * _UNIT_MICROS["DAY"]
+        + F.hour(t).cast("long") * _UNIT_MICROS["HOUR"]
+        + F.minute(t).cast("long") * _UNIT_MICROS["MINUTE"]
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+
+
 def whole_units(unit: str, start, end) -> Column:
-    """Signed whole ``unit`` (MINUTE, HOUR, DAY, ...) from start to end, truncated toward zero."""
-    return F.timestamp_diff(unit, _col(start), _col(end))
+    """Signed whole ``unit`` (SECOND, MINUTE, HOUR or DAY of 24 hours) from start to end, truncated toward
+    zero: 5:59 is 5 minutes, -2:00 is -2, and 23:00 to 01:00 is 0 days."""
+    size = _UNIT_MICROS[unit.upper()]
+    diff = wall_clock_micros(end) - wall_clock_micros(start)
+    return ((diff - diff % size) / size).cast("long")
 
 
 def age_years(birth, at) -> Column:
@@ -96,8 +117,9 @@ def day_offset(start, end) -> Column:
 
 
 def time_of_day(c) -> Column:
-    """Wall-clock time of a timestamp as HH:mm:ss text."""
-    return F.date_format(_col(c), "HH:mm:ss")
+    """Wall-clock time of a timestamp as HH:mm:ss text, read from its fields (no time-zone shift)."""
+    t = _col(c)
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
 
 
 def month_start(c) -> Column:

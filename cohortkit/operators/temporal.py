@@ -137,7 +137,8 @@ def interval_join(
 ) -> DataFrame:
     """Attach point events to the intervals ``[start, end)`` of the same key; an open end runs to ``as_of``.
 
-    The join key is the patient key plus a calendar bucket (a month by default): each interval is
+    The join key is the patient key plus a calendar bucket (``month`` by default, or ``year``, computed
+    on dates so no time zone is involved): each interval is
     repeated once per bucket it spans and each point falls in one bucket, so a key with very many
     intervals and points is compared bucket by bucket instead of all points against all intervals. Every
     containing interval shares the point's bucket, so no match is lost, none is repeated, and an
@@ -145,12 +146,12 @@ def interval_join(
     names other than ``key``; the key is kept once.
     """
     eff = F.coalesce(F.col(end), ntz(as_of))
-    first = F.date_trunc(bucket_unit, F.col(start)).cast("date")
-    last = F.date_trunc(bucket_unit, eff).cast("date")
+    first = F.trunc(F.col(start).cast("date"), bucket_unit)
+    last = F.trunc(eff.cast("date"), bucket_unit)
     buckets = F.when(eff > F.col(start), F.sequence(first, last, F.expr(f"INTERVAL 1 {bucket_unit.upper()}")))
     iv = intervals.withColumnRenamed(key, "_iv_key").withColumn("_iv_bucket", F.explode_outer(buckets))
     iv = iv.where(F.col("_iv_bucket").isNotNull())
-    pts = points.withColumn("_pt_bucket", F.date_trunc(bucket_unit, F.col(time_col)).cast("date"))
+    pts = points.withColumn("_pt_bucket", F.trunc(F.col(time_col).cast("date"), bucket_unit))
     cond = (
         (pts[key] == iv["_iv_key"])
         & (pts["_pt_bucket"] == iv["_iv_bucket"])

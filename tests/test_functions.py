@@ -72,3 +72,19 @@ def test_text_helpers(spark):
     ]
     long_text = "é" * 1500
     assert one_col(spark, [long_text, None], lambda c: snippet(c, 1000)) == ["é" * 1000, None]
+
+
+def test_wall_clock_arithmetic_ignores_session_time_zone(spark):
+    from cohortkit.functions.dates import time_of_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:39 on 2021-03-14 does not exist in New York; wall-clock values must not be shifted.
+        df = spark.createDataFrame(
+            [(dt.datetime(2021, 3, 14, 0, 40, 31), dt.datetime(2021, 3, 14, 2, 39, 49))], "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ"
+        )
+        row = df.select(whole_units("MINUTE", "a", "b"), time_of_day(F.col("b"))).first()
+        assert tuple(row) == (119, "02:39:49")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
