@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 import unicodedata
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cohortkit.functions.dates import parse_dayfirst_date
 from cohortkit.functions.ids import coerce_id
 from cohortkit.functions.text import blank_to_null, strip_unicode
+from cohortkit.schemas import struct_of
 
 
 def snake_case(name: str) -> str:
@@ -159,13 +160,27 @@ def profile_table(df: DataFrame, ignore_for_rows: tuple[str, ...] = ()) -> DataF
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per value (NULL as its own value), ranked most frequent first, ties by value, NULL last."""
-    from pyspark.sql import Window
-
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy(F.desc("n"), F.asc_nulls_last(col))
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def conform_columns(df: DataFrame, layout: str, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename, order and type columns to a fixed layout (a DDL column list); absent columns become NULL.
+
+    An empty result keeps the layout's columns, and a column missing from the input is filled with a
+    typed NULL rather than failing.
+    """
+    renamed = df.withColumnsRenamed({k: v for k, v in (renames or {}).items() if k in df.columns})
+    cols = []
+    for field in struct_of(layout).fields:
+        if field.name in renamed.columns:
+            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)
+
+
 def rename_identifiers(df: DataFrame, to_record_numbers: bool = True) -> DataFrame:
     """Switch key names between the two warehouse schemas: patient_ref/episode_ref and nhc/episode_sap."""
     mapping = {"patient_ref": "nhc", "episode_ref": "episode_sap"}

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
 from cohortkit.functions.dates import age_years, ntz, whole_units
 from cohortkit.operators.sequencing import BUCKET_COL, previous_value, running
-from cohortkit.operators.temporal import effective_end, overlapping
+from cohortkit.functions.codes import decode
+from cohortkit.operators.temporal import effective_end, interval_exists_join, overlapping
 
 STAY_KEY = ["patient_ref", "episode_ref", "stay_id"]
 
@@ -163,24 +164,13 @@ def ward_stay_report(
     gives one row per date.
     """
     adm, dis = F.col("admission_date"), F.col("effective_discharge_date")
-    rx = prescriptions.select(
-        F.col("patient_ref").alias("_rx_patient"),
-        F.col("episode_ref").alias("_rx_episode"),
-        F.col("start_drug_date").alias("_rx_start"),
-    )
-    with_rx = metrics.join(
-        rx,
-        (metrics["patient_ref"] == rx["_rx_patient"])
-        & (metrics["episode_ref"] == rx["_rx_episode"])
-        & (rx["_rx_start"] >= metrics["admission_date"])
-        & (rx["_rx_start"] <= metrics["effective_discharge_date"]),
-        "left_semi",
+    rx = prescriptions.select("patient_ref", "episode_ref", "start_drug_date")
+    with_rx = interval_exists_join(
+        metrics, rx, ["patient_ref", "episode_ref"], "start_drug_date", "admission_date", "effective_discharge_date"
     )
     demo = demographics.select("patient_ref", "birth_date", "sex")
     deaths = exitus.select("patient_ref", "exitus_date").distinct()
-    sex = F.lit(REPORT_SEX_DEFAULT)
-    for code, label in sorted(REPORT_SEX_LABELS.items(), reverse=True):
-        sex = F.when(F.col("sex") == code, label).otherwise(sex)
+    sex = decode("sex", REPORT_SEX_LABELS, REPORT_SEX_DEFAULT)
     joined = with_rx.join(demo, "patient_ref", "left").join(deaths, "patient_ref", "left")
     died_in_stay = (F.col("exitus_date") >= adm.cast("date")) & (F.col("exitus_date") <= dis.cast("date"))
     return joined.select(

@@ -124,6 +124,23 @@ def anchor_window_join(
     return c.join(ev, cond, "inner").drop("_lo", "_hi")
 
 
+def interval_exists_join(
+    intervals: DataFrame, points: DataFrame, keys: list[str], time_col: str, start: str, end: str
+) -> DataFrame:
+    """Intervals holding at least one point of the same keys, both ends inclusive.
+
+    A semi join with the range in its condition: an interval with many points is kept once, with no
+    fan-out and no DISTINCT afterwards.
+    """
+    p = points.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col(time_col).alias("_p_t"))
+    cond = None
+    for k in keys:
+        term = intervals[k] == p[f"_p_{k}"]
+        cond = term if cond is None else cond & term
+    cond = cond & (p["_p_t"] >= intervals[start]) & (p["_p_t"] <= intervals[end])
+    return intervals.join(p, cond, "left_semi")
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,

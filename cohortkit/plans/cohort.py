@@ -20,9 +20,11 @@ from cohortkit.codesets import (
     MRI_LEVEL2,
     STATUS_WINDOWS,
 )
+from cohortkit.functions.codes import decode
 from cohortkit.functions.dates import day_offset, time_of_day
 from cohortkit.operators.cleaning import (
     clean_cohort,
+    conform_columns,
     duplicate_count,
     duplicate_ids,
     prepare_cohort,
@@ -110,20 +112,13 @@ def profile_cohort_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- status-window CT extract ---------------------------------------------------------------------
 
 
-def decode_sex(col: str, labels: dict[int, str]):
-    expr = F.lit(None).cast("string")
-    for code, label in sorted(labels.items(), reverse=True):
-        expr = F.when(F.col(col) == code, F.lit(label)).otherwise(expr)
-    return expr
-
-
 def attach_demographics_to(cohort: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every cohort patient with the warehouse birth date and decoded sex (unknown codes give NULL)."""
     demo = demographics.select("patient_ref", "birth_date", "sex")
     people = cohort.select(F.col("status").alias("estado"), F.col("sap").alias("nhc"))
     joined = people.join(demo, people["nhc"] == demo["patient_ref"], "left")
     return joined.select(
-        "estado", "nhc", F.col("birth_date").alias("fecha_nacimiento"), decode_sex("sex", COHORT_SEX_LABELS).alias("sexo")
+        "estado", "nhc", F.col("birth_date").alias("fecha_nacimiento"), decode("sex", COHORT_SEX_LABELS).alias("sexo")
     )
 
 
@@ -156,18 +151,11 @@ def build_ct_extract(
     """
     people = attach_demographics_to(cohort, demographics)
     joined = label_window_join(people, ct_studies(provisions, codes), windows, "estado", "nhc", "patient_ref", "start_date")
-    return joined.select(
-        "estado",
-        "nhc",
-        "fecha_nacimiento",
-        "sexo",
-        F.col("episode_ref").alias("episodio_sap"),
-        F.col("start_date").cast("date").alias("fecha_prueba"),
-        time_of_day("start_date").alias("hora_prueba"),
-        F.col("prov_ref").alias("prestacion"),
-        F.col("prov_descr").alias("descripcion"),
-        "accession_number",
+    studies = joined.withColumn("fecha_prueba", F.col("start_date").cast("date")).withColumn(
+        "hora_prueba", time_of_day("start_date")
     )
+    renames = {"episode_ref": "episodio_sap", "prov_ref": "prestacion", "prov_descr": "descripcion"}
+    return conform_columns(studies, CT_EXTRACT_SCHEMA, renames)
 
 
 EXTRACT_ORDER = ("estado", "nhc", "fecha_prueba", "hora_prueba")
@@ -233,9 +221,7 @@ def anchor_cases(cleaned: DataFrame) -> DataFrame:
 
 def imaging_studies(provisions: DataFrame) -> DataFrame:
     """Abdominal CT and MRI studies with their modality label."""
-    modality = F.lit(None).cast("string")
-    for level2, label in MODALITY_LABELS.items():
-        modality = F.when(F.col("level_2_ref") == level2, F.lit(label)).otherwise(modality)
+    modality = decode("level_2_ref", MODALITY_LABELS)
     return provisions.where(
         (F.col("category") == 6)
         & (F.col("level_1_ref") == "DIM")
@@ -372,29 +358,29 @@ def _timeline_sources(spark: SparkSession, data_dir: str, people: DataFrame) ->
 
     Each source is cut to the cohort's patients before its exact repeats are removed.
     """
-    def src(name: str, label: str, time_col: str, code_col: str, descr_col, where=None) -> DataFrame:
+    def src(name: str, label: str, time_col: str, code_col: str, descr_col: str | None, where=None) -> DataFrame:
         df = read_table(spark, data_dir, name)
         if where is not None:
             df = df.where(where)
-        return of_patients(df, people).distinct().select(
-            "patient_ref",
-            F.lit(label).alias("source"),
-            F.col(time_col).alias("event_time"),
-            "episode_ref",
+        cols = [
+            "patient_ref", F.lit(label).alias("source"), F.col(time_col).alias("event_time"), "episode_ref",
             F.col(code_col).alias("code"),
-            (F.col(descr_col) if descr_col else F.lit(None).cast("string")).alias("descr"),
-        )
+        ]
+        if descr_col:
+            cols.append(F.col(descr_col).alias("descr"))
+        return of_patients(df, people).distinct().select(*cols)
 
     parts = [
-        src("episodes", "episode", "start_date", "episode_type_ref", None),
         src("provisions", "imaging", "start_date", "prov_ref", "prov_descr", F.col("level_1_ref") == "DIM"),
         src("procedures", "procedure", "start_date", "code", "descr"),
         src("labs", "lab", "extrac_date", "lab_sap_ref", "lab_descr"),
         src("prescriptions", "prescription", "start_drug_date", "drug_ref", "drug_descr"),
+        src("episodes", "episode", "start_date", "episode_type_ref", None),
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        # Episodes have no description; stacking by name fills it with NULL.
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 

@@ -85,7 +85,7 @@ def test_job_matches_sql(spark, sf001, duck, job, sql):
     assert got == expected
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("cohort", "stays", "notes"))]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -162,3 +162,12 @@ def test_care_spells_on_tables_match_components(spark, sf001):
         comp = spells_brute_force(patient_rows)
         for a, b in itertools.combinations(patient_rows, 2):
             assert (comp[a[1]] == comp[b[1]]) == (out[a[1]] == out[b[1]])
+
+
+def test_stays_survive_repartitioning(spark, sf001):
+    from tests.conftest import rows_of
+
+    m = read_table(spark, sf001, "movements")
+    plain = stay_metrics(sessionize_stays(m, ("G7E", "G7W"), P0, P1), 2024, ("G7E", "G7W"))
+    shuffled = stay_metrics(sessionize_stays(m.repartition(13), ("G7E", "G7W"), P0, P1), 2024, ("G7E", "G7W"))
+    assert rows_of(plain) == rows_of(shuffled)
