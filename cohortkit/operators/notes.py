@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import age_years, date_lit, month_start, parse_dotted_date, parse_iso_prefix
 from cohortkit.functions.sketches import approx_distinct
-from cohortkit.functions.text import matches, snippet
+from cohortkit.functions.text import matches, snippet, strip_unicode
 
 SNIPPET_LENGTH = 1000
 SEARCH_COLUMNS = [
@@ -290,11 +290,11 @@ def privacy_projection(reports: DataFrame, snippet_length: int = SNIPPET_LENGTH)
 def validate_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split report records into accepted rows (exact repeats once) and rejected rows with a reason.
 
-    A record is rejected when its id or version is NULL or blank, or its first 10 characters of
+    A record is rejected when its id or version is NULL or blank (only Unicode whitespace), or its first 10 characters of
     ``creation_date`` are not a real date.
     """
     def blank(c: str) -> Column:
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | (strip_unicode(c) == "")
 
     reason = (
         F.when(blank("id"), "missing_id")

@@ -2,6 +2,13 @@
 
 CREATION_DATE = "TRY_CAST(substr(r.creation_date, 1, 10) AS DATE)"
 
+# Unicode whitespace, in RE2 syntax (\s is ASCII there).
+_WS = r"[\s\x{0b}\x{85}\p{Z}\x{1c}-\x{1f}]"
+
+
+def _blank_free(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g') <> ''"
+
 
 def _match(text: str, pattern: str) -> str:
     return f"regexp_matches(lower(coalesce({text}, '')), '{pattern}')"
@@ -146,7 +153,7 @@ FROM d, unnest(d.sections) WITH ORDINALITY AS u(s, pos)
 INGEST_REPORTS_SQL = f"""
 WITH acc AS (
   SELECT DISTINCT * FROM clinical_reports r
-  WHERE id IS NOT NULL AND trim(id) <> '' AND version IS NOT NULL AND trim(version) <> ''
+  WHERE id IS NOT NULL AND {_blank_free("id")} AND version IS NOT NULL AND {_blank_free("version")}
     AND {CREATION_DATE} IS NOT NULL
 )
 SELECT r.id, r.version, {CREATION_DATE} AS creation_date, r.type, r.patient_ref, r.episode_ref,

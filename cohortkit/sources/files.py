@@ -6,6 +6,7 @@ quotes are doubled rather than backslash-escaped, and surrounding spaces are kep
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortkit.schemas import struct_of, table_schema
@@ -55,12 +56,18 @@ def write_csv(
     """
     if order_by:
         df = df.orderBy(*order_by)
-    rows = None
-    if single_file_limit is not None:
-        rows = df.count()
-        if rows <= single_file_limit:
-            df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if single_file_limit is None:
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return None
+    # Kept (memory, then disk) between the count and the write so the rows are computed once; a lost
+    # block is recomputed from its lineage.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = kept.count()
+        out = kept.coalesce(1) if rows <= single_file_limit else kept
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    finally:
+        kept.unpersist()
     return rows
 
 
