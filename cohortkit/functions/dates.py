@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.text import strip_unicode
 
-# d/m/yy or d/m/yyyy with one- or two-digit day and month.
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
-# d-m-yyyy.
-_DASH_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-# yyyy-mm-dd, optionally followed by a time of day that is dropped.
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-# Two-digit years below this pivot are 20xx, the others 19xx.
-TWO_DIGIT_PIVOT = 30
+# Accepted hand-typed date forms and their rewrite to year-month-day. Two-digit years 00-29 are 20xx and
+# 30-99 are 19xx; the ISO form may carry a time of day, which is dropped.
+DAYFIRST_FORMS = (
+    (r"^(\d{1,2})/(\d{1,2})/([0-2]\d)$", "20$3-$2-$1"),
+    (r"^(\d{1,2})/(\d{1,2})/([3-9]\d)$", "19$3-$2-$1"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1"),
+    (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", "$3-$2-$1"),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$", "$1-$2-$3"),
+)
+_ANY_DAYFIRST_FORM = "|".join(f"(?:{pattern})" for pattern, _ in DAYFIRST_FORMS)
 
 
 def _col(c) -> Column:
@@ -38,27 +40,19 @@ def _checked_date(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def parse_dayfirst_date(c) -> Column:
+def parse_dayfirst_date(c, trimmed: bool = False) -> Column:
     """Parse a hand-typed day-first date.
 
     Accepts d/m/yy and d/m/yyyy (years 30-99 are 19xx, 00-29 are 20xx), d-m-yyyy and yyyy-mm-dd with an
     optional time, which is dropped. Blank text, impossible dates, three-digit years and anything else
-    give NULL.
+    give NULL. Each accepted form is rewritten to year-month-day and parsed once; pass ``trimmed`` when
+    the text has already lost its surrounding whitespace.
     """
-    s = strip_unicode(c)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).try_cast("int")
-
-    slash_year = part(_SLASH, 3)
-    slash_year = F.when(F.length(F.regexp_extract(s, _SLASH, 3)) == 2,
-                        F.when(slash_year < TWO_DIGIT_PIVOT, slash_year + 2000).otherwise(slash_year + 1900)
-                        ).otherwise(slash_year)
-    return (
-        F.when(s.rlike(_SLASH), _checked_date(slash_year, part(_SLASH, 2), part(_SLASH, 1)))
-        .when(s.rlike(_DASH_DMY), _checked_date(part(_DASH_DMY, 3), part(_DASH_DMY, 2), part(_DASH_DMY, 1)))
-        .when(s.rlike(_ISO), _checked_date(part(_ISO, 1), part(_ISO, 2), part(_ISO, 3)))
-    )
+    s = _col(c) if trimmed else strip_unicode(c)
+    ymd = s
+    for pattern, rewrite in DAYFIRST_FORMS:
+        ymd = F.regexp_replace(ymd, pattern, rewrite)
+    return F.when(s.rlike(_ANY_DAYFIRST_FORM), F.try_to_date(ymd, "yyyy-M-d"))
 
 
 def parse_iso_prefix(c) -> Column:

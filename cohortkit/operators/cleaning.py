@@ -82,9 +82,9 @@ def clean_cohort(
     out = []
     for c in df.columns:
         if c == id_col:
-            out.append(coerce_id(c).alias(c))
+            out.append(coerce_id(c, trimmed=True).alias(c))
         elif c in date_cols:
-            out.append(parse_dayfirst_date(c).alias(c))
+            out.append(parse_dayfirst_date(c, trimmed=True).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out), dropped
