@@ -147,9 +147,11 @@ def approx_category_year_patients(
 def treatment_chain(prescriptions: DataFrame, administrations: DataFrame) -> DataFrame:
     """One row per prescribed treatment with its products and charted doses given and not given.
 
-    Each side is aggregated to one row per treatment before the join; exact repeats count once.
+    Each side is aggregated to one row per treatment before the join; exact repeats count once. The
+    prescription aggregates (minimums, distinct products) are not changed by repeats, so only the
+    administrations, whose doses are counted, are de-duplicated.
     """
-    rx = prescriptions.distinct().groupBy("treatment_ref").agg(
+    rx = prescriptions.groupBy("treatment_ref").agg(
         F.min("patient_ref").alias("patient_ref"),
         F.min("episode_ref").alias("episode_ref"),
         F.countDistinct("drug_ref").alias("num_products"),

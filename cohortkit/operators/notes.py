@@ -191,9 +191,13 @@ def matching_section_text(
     """Per report group, the matching sections joined as ``[section_id] text`` lines.
 
     Lines are ordered by 1-based array position, then version text, then section id (the stored
-    ``section_index`` is not used). Exact repeats of a report row count once.
+    ``section_index`` is not used). Exact repeats of a report row count once; only rows with a matching
+    section are de-duplicated, so the text of other notes is never shuffled.
     """
-    distinct_rows = reports.select("id", "version", "creation_date", "patient_ref", "episode_ref", "sections").distinct()
+    with_match = reports.where(F.exists("sections", lambda s: section_matches(s, pattern, sections)))
+    distinct_rows = with_match.select(
+        "id", "version", "creation_date", "patient_ref", "episode_ref", "sections"
+    ).distinct()
     positioned = F.filter(
         F.transform("sections", lambda s, i: F.struct((i + 1).alias("pos"), s.alias("s"))),
         lambda x: section_matches(x["s"], pattern, sections),
