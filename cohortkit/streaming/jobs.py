@@ -23,7 +23,7 @@ from cohortkit.operators.stays import movements_in_period, sessionize_stays, sta
 from cohortkit.schemas import struct_of, table_schema
 from cohortkit.session import run_folder
 from cohortkit.sources.warehouse import read_table
-from cohortkit.streaming.sinks import append_new_rows, merge_buckets, read_bucketed
+from cohortkit.streaming.sinks import append_new_rows, bucket_of, merge_buckets, read_bucketed
 
 N_BUCKETS = 16
 
@@ -132,8 +132,9 @@ def start_streaming_ward_stays(
 ) -> StreamingQuery:
     """Keep the ward-stay table equal to the batch stay metrics while movements arrive in any order.
 
-    Each batch's kept movements are stored under the epoch's own folder (a replay rewrites the same
-    folder). Stays are rebuilt for the episodes the batch touches, from all their stored movements, and
+    Each batch's kept movements are stored under the epoch's own folder, split into episode hash buckets
+    (a replay rewrites the same folder). Stays are rebuilt for the episodes the batch touches, from all
+    their stored movements (only the touched buckets are read), and
     merged into the output keyed by episode: a late movement may merge, split or extend stays already
     written, and an episode's old stays are replaced as a whole.
     """
@@ -141,12 +142,18 @@ def start_streaming_ward_stays(
                                 period[0], period[1], as_of, units).where(F.col("place_ref").isNotNull())
     store = f"{checkpoint}/movements"
     movement_schema = table_schema("movements")
+    stored_schema = table_schema("movements").add("bucket", IntegerType())
     stay_schema = struct_of(WARD_STAY_DDL)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(*movement_schema.fieldNames()).write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
+        (
+            batch.select(*movement_schema.fieldNames()).withColumn("bucket", bucket_of(["episode_ref"], n_buckets))
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch_id}")
+        )
         touched = batch.select("episode_ref").distinct()
-        stored = spark.read.schema(movement_schema).parquet(store).select(*movement_schema.fieldNames())
+        buckets = [r[0] for r in touched.select(bucket_of(["episode_ref"], n_buckets)).distinct().collect()]
+        stored = spark.read.schema(stored_schema).parquet(store)
+        stored = stored.where(F.col("bucket").isin(buckets)).select(*movement_schema.fieldNames())
         mine = stored.join(touched, "episode_ref", "left_semi")
         stays = stay_metrics(sessionize_stays(mine, units, period[0], period[1], as_of), year, units)
         fresh = stays.select(*stay_schema.fieldNames())
