@@ -47,9 +47,16 @@ def year_bounds(first_year: int, last_year: int) -> tuple[datetime, datetime]:
 
 
 def window_table(spark, windows: dict[str, tuple[int, int]], label_col: str) -> DataFrame:
-    """A small table of (label, window start, window end) from inclusive year windows."""
-    rows = [(label, *year_bounds(lo, hi)) for label, (lo, hi) in windows.items()]
-    return spark.createDataFrame(rows, f"{label_col} STRING, _win_lo TIMESTAMP_NTZ, _win_hi TIMESTAMP_NTZ")
+    """A small table of (label, window start, window end) from inclusive year windows.
+
+    Built from literals, so Spark knows its size and the plans that use it keep their size estimates.
+    """
+    rows = [
+        F.struct(F.lit(label).alias(label_col), ntz(year_bounds(lo, hi)[0]).alias("_win_lo"),
+                 ntz(year_bounds(lo, hi)[1]).alias("_win_hi"))
+        for label, (lo, hi) in windows.items()
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def label_window_join(
@@ -65,15 +72,18 @@ def label_window_join(
 
     Members whose label has no window are dropped; members with no event keep one row with NULL event
     columns. The window test is part of the join condition, so it never removes a member. The window
-    table has one row per label, a size fixed by the parameters, so it is broadcast. Events are first cut
-    to the union of all windows with literal bounds that reach the scan.
+    table has one row per label, a size fixed by the parameters, so it is broadcast. Events are read
+    once: cut to the union of all windows with literal bounds that reach the scan, then reduced to the
+    cohort's patients with a semi join (which Spark may broadcast the cohort's keys into), so the LEFT
+    join only meets the cohort's own events.
     """
     spark = cohort.sparkSession
     wins = F.broadcast(window_table(spark, windows, label_col))
     members = cohort.join(wins, label_col, "inner")
     lo = min(year_bounds(a, b)[0] for a, b in windows.values())
     hi = max(year_bounds(a, b)[1] for a, b in windows.values())
-    ev = events.where(half_open(time_col, lo, hi))
+    keys = members.select(F.col(id_col).alias(event_key)).distinct()
+    ev = events.where(half_open(time_col, lo, hi)).join(keys, event_key, "left_semi")
     cond = (
         (members[id_col] == ev[event_key])
         & (ev[time_col] >= members["_win_lo"])
