@@ -116,6 +116,16 @@ def time_of_day(c) -> Column:
     return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
 
 
+def split_wall_clock_text(c) -> tuple[Column, Column]:
+    """Local date and HH:mm:ss time of an ISO timestamp written as text, offset ignored (no zone shift).
+
+    ``2024-07-01T00:30:00+02:00`` gives 2024-07-01 and ``00:30:00``; text shorter than 19 characters
+    (a bare date) gives its date and a NULL time.
+    """
+    t = _col(c)
+    return parse_iso_prefix(t), F.when(F.length(t) >= 19, F.substring(t, 12, 8))
+
+
 def month_start(c) -> Column:
     """First day of the month of a date or timestamp, as a DATE."""
     return F.trunc(_col(c).cast("date"), "month")
