@@ -8,6 +8,7 @@ from cohortkit.plans.notes_sql import MONTHLY_MENTIONS_SQL
 from cohortkit.schemas import table_schema
 from tests.conftest import sql_rows
 
+# Identifying fields made up for the test.
 PERSON = ("Anna", "Puig", "Soler", "CIP1", "600000000", "Carrer 1", "a@example.org", "0000000T", "SS1", "P1")
 
 
