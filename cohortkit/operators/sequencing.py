@@ -39,8 +39,8 @@ def number_within_groups(
 
 # --- ordered scans split by time bucket -------------------------------------------------------------
 #
-# Each helper below computes, for every row, a function of the rows before it in its group's order (the
-# previous row's value, a running sum, a running maximum...). Rows carry a bucket column ``_b`` that is
+# Each helper below computes, for every row, a function of the rows before it in its group's order (a
+# running sum or maximum, a flag from the previous row and a count of flags). Rows carry a bucket column ``_b`` that is
 # monotone in the order (the calendar day of the leading timestamp, say). The scan runs inside each
 # (group, bucket), spreading a hot group over many tasks, and the part coming from earlier buckets is
 # taken from per-bucket aggregates: one row per (group, bucket), scanned in bucket order per group.
@@ -50,27 +50,6 @@ def number_within_groups(
 BUCKET_COL = "_b"
 
 
-def previous_value(
-    df: DataFrame, group_cols: list[str], order_cols: list[Column], value: str, out: str, order_key: Column
-) -> DataFrame:
-    """Add ``out``: ``value`` on the previous row of the group in ``order_cols`` order (NULL for the first).
-
-    ``order_key`` is a struct whose natural ascending order is the same as ``order_cols`` (for a NULL-last
-    column, put ``isnull(c)`` before ``c``). Rows tied on every order column must carry the same
-    ``value`` for the result to be defined.
-    """
-    inner = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(*order_cols)
-    key = order_key
-    last = df.groupBy(*group_cols, BUCKET_COL).agg(F.max_by(value, key).alias("_last"))
-    by_bucket = Window.partitionBy(*group_cols).orderBy(BUCKET_COL)
-    carried = last.withColumn("_carry", F.lag("_last").over(by_bucket)).drop("_last")
-    marked = df.withColumn("_rn", F.row_number().over(inner)).withColumn("_lag", F.lag(value).over(inner))
-    joined = marked.join(carried, [*group_cols, BUCKET_COL], "inner")
-    return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
-        "_rn", "_lag", "_carry"
-    )
-
-
 _COMBINE = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "max": lambda a, b: F.greatest(a, b),
@@ -111,3 +90,66 @@ def running(
     scanned = with_value.withColumn("_within", _AGG[how]("_v").over(frame))
     joined = scanned.join(carried, [*group_cols, BUCKET_COL], "inner")
     return joined.withColumn(out, _COMBINE[how](F.col("_within"), F.col("_before"))).drop("_v", "_within", "_before")
+
+
+def chain_flags(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column],
+    order_key: Column,
+    carry: str,
+    needs: list[str],
+    flag,
+    out_flag: str,
+    out_count: str,
+    range_on: str | None = None,
+) -> DataFrame:
+    """Flag each row by comparing it with the previous row of its group, and count flags up to each row.
+
+    ``flag(prev, get)`` returns a boolean from the previous row's ``carry`` value and this row's columns
+    (``get(name)``; only the ``needs`` columns are available for a bucket's first row). The first row of
+    a group is always flagged. ``out_count`` counts flags over the rows up to this one, or, with
+    ``range_on``, over the rows whose ``range_on`` value is at most this one's (ties together).
+
+    One pass: rows are flagged and counted inside each (group, bucket); a table with one row per
+    (group, bucket) then carries the previous bucket's last ``carry`` value, flags each bucket's first
+    row and sums the flags of earlier buckets, and is joined back once. Only that small table is
+    scanned per group in bucket order.
+    """
+    inner = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(*order_cols)
+    if range_on is not None:
+        counting = Window.partitionBy(*group_cols, BUCKET_COL).orderBy(range_on).rangeBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+    else:
+        counting = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_rn", F.row_number().over(inner)).withColumn("_lag", F.lag(carry).over(inner))
+    rows = rows.withColumn(
+        "_inner_flag", F.when((F.col("_rn") > 1) & flag(F.col("_lag"), F.col), 1).otherwise(0)
+    ).withColumn("_inner_count", F.sum("_inner_flag").over(counting))
+    buckets = rows.groupBy(*group_cols, BUCKET_COL).agg(
+        F.max_by(carry, order_key).alias("_last"),
+        F.min_by(F.struct(*needs), order_key).alias("_first"),
+        F.sum("_inner_flag").alias("_inner_total"),
+    )
+    by_bucket = Window.partitionBy(*group_cols).orderBy(BUCKET_COL)
+    prev = F.lag("_last").over(by_bucket)
+    buckets = buckets.withColumn("_prev", prev).withColumn(
+        "_first_flag",
+        F.when(F.col("_prev").isNull() | flag(F.col("_prev"), lambda name: F.col(f"_first.{name}")), 1).otherwise(0),
+    )
+    buckets = buckets.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum(F.col("_first_flag") + F.col("_inner_total")).over(
+                by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(*group_cols, BUCKET_COL, "_first_flag", "_offset")
+    joined = rows.join(buckets, [*group_cols, BUCKET_COL], "inner")
+    return joined.withColumn(
+        out_flag, F.when(F.col("_rn") == 1, F.col("_first_flag")).otherwise(F.col("_inner_flag")).cast("int")
+    ).withColumn(
+        out_count, (F.col("_offset") + F.col("_first_flag") + F.col("_inner_count")).cast("bigint")
+    ).drop("_rn", "_lag", "_inner_flag", "_inner_count", "_first_flag", "_offset")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
 from cohortkit.functions.dates import age_years, ntz, whole_units
-from cohortkit.operators.sequencing import BUCKET_COL, previous_value, running
+from cohortkit.operators.sequencing import BUCKET_COL, chain_flags, running
 from cohortkit.functions.codes import decode
 from cohortkit.operators.temporal import effective_end, interval_exists_join, overlapping
 
@@ -56,9 +56,9 @@ def sessionize_stays(
     continues a stay and 6:00 starts one. ``stay_id`` counts stay starts at or before this start time,
     so movements starting together share it. Unit and period filters run before chaining.
 
-    The ordered scan runs per (episode, start day), with each day's last end and stay count carried
-    forward from per-day aggregates, so an episode with a very long movement history is not chained in
-    one task.
+    The chaining runs per (episode, start day) in one pass, with each day's first movement compared to
+    the previous day's last end and the stay count carried from a per-day table, so an episode with a
+    very long movement history is not chained in one task.
     """
     m = movements_in_period(movements, period_start, period_end, as_of, units).where(
         F.col("place_ref").isNotNull()
@@ -67,18 +67,18 @@ def sessionize_stays(
     # of the episode sees the same order.
     tie = [F.col("patient_ref"), F.asc_nulls_last("end_date"), F.asc_nulls_last("place_ref")]
     order = [F.col("start_date"), F.col("effective_end"), F.col("ou_loc_ref"), *tie]
-    m = previous_value(m, ["episode_ref"], order, "effective_end", "_prev_end", F.struct(
+    key = F.struct(
         "start_date", "effective_end", "ou_loc_ref", "patient_ref", F.col("end_date").isNull(), "end_date",
         F.col("place_ref").isNull(), "place_ref",
-    ))
-    gap = whole_units("MINUTE", F.col("_prev_end"), F.col("start_date"))
-    flagged = m.withColumn(
-        "is_new_stay",
-        F.when(F.col("_prev_end").isNull() | (F.abs(gap) > tolerance_minutes), 1).otherwise(0).cast("int"),
-    ).drop("_prev_end")
-    # A RANGE frame on the start: every movement starting at or before this one, ties included.
-    stays = running(flagged, ["episode_ref"], order, F.col("is_new_stay"), "sum", "stay_id", range_on="start_date")
-    return stays.withColumn("stay_id", F.col("stay_id").cast("bigint")).drop(BUCKET_COL)
+    )
+
+    def gap_too_large(prev_end, get):
+        return F.abs(whole_units("MINUTE", prev_end, get("start_date"))) > tolerance_minutes
+
+    # stay_id counts stay starts with a start at or before this one (a RANGE over the start, ties together).
+    stays = chain_flags(m, ["episode_ref"], order, key, "effective_end", ["start_date"], gap_too_large,
+                        "is_new_stay", "stay_id", range_on="start_date")
+    return stays.drop(BUCKET_COL)
 
 
 def _unit_minutes(stays: DataFrame) -> DataFrame:
@@ -199,16 +199,16 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
     order = [F.col("start_date"), F.asc_nulls_last("end_date"), F.col("ou_loc_ref"),
              F.asc_nulls_last("care_level_type_ref"), F.col("patient_ref")]
     m = m.withColumn(BUCKET_COL, F.to_date("start_date")).withColumn("_type", F.struct("care_level_type_ref"))
-    m = previous_value(m, ["episode_ref"], order, "_type", "_prev", F.struct(
+    key = F.struct(
         "start_date", F.col("end_date").isNull(), "end_date", "ou_loc_ref",
         F.col("care_level_type_ref").isNull(), "care_level_type_ref", "patient_ref",
-    ))
-    changed = F.when(
-        F.col("_prev").isNull() | ~F.col("_prev.care_level_type_ref").eqNullSafe(F.col("care_level_type_ref")), 1
-    ).otherwise(0)
-    runs = running(m.withColumn("_chg", changed), ["episode_ref"], order, F.col("_chg"), "sum", "run_no").withColumn(
-        "run_no", F.col("run_no").cast("int")
     )
+
+    def level_changes(prev_type, get):
+        return ~prev_type["care_level_type_ref"].eqNullSafe(get("care_level_type_ref"))
+
+    runs = chain_flags(m, ["episode_ref"], order, key, "_type", ["care_level_type_ref"], level_changes,
+                       "_chg", "run_no").withColumn("run_no", F.col("run_no").cast("int"))
     last_key = F.struct("start_date", F.col("end_date").isNull(), "end_date", "ou_loc_ref")
     return runs.groupBy("episode_ref", "run_no").agg(
         F.min("patient_ref").alias("patient_ref"),
