@@ -130,6 +130,3 @@ def month_start(c) -> Column:
     """First day of the month of a date or timestamp, as a DATE."""
     return F.trunc(_col(c).cast("date"), "month")
 
-
-def year_start(year: int) -> datetime:
-    return datetime(year, 1, 1)

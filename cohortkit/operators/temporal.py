@@ -25,10 +25,6 @@ def half_open(col: str, lo: datetime, hi: datetime) -> Column:
     return (F.col(col) >= ntz(lo)) & (F.col(col) < ntz(hi))
 
 
-def closed_range(col: str, lo: datetime, hi: datetime) -> Column:
-    return F.col(col).between(ntz(lo), ntz(hi))
-
-
 def overlapping(start: str, end: str, lo: datetime, hi: datetime, as_of: datetime = AS_OF) -> Column:
     """Intervals of positive length touching ``[lo, hi]``; an open end runs to ``as_of``."""
     eff = effective_end(end, as_of)
