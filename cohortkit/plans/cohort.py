@@ -403,11 +403,14 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_notes_search(spark: SparkSession, data_dir: str, pattern: str = NOTE_PATTERN) -> DataFrame:
     """Note sections mentioning ``pattern`` written in each windowed cohort patient's year window.
 
-    Sections are matched first (only matching ones become rows), then joined to the cohort on the
-    patient number as text and the creation date inside the window.
+    Notes are first cut to the cohort's patients (a semi join on the patient number as text), so only
+    their text is searched; matching sections then join the cohort on the creation date inside the
+    window.
     """
     people = windowed_people(spark, data_dir).withColumn("_nhc_text", F.col("nhc").cast("string"))
-    hits = matching_sections(read_table(spark, data_dir, "clinical_reports"), pattern)
+    ids = people.select(F.col("_nhc_text").alias("patient_ref")).distinct()
+    mine = read_table(spark, data_dir, "clinical_reports").join(ids, "patient_ref", "left_semi")
+    hits = matching_sections(mine, pattern)
     joined = people.join(
         hits,
         (people["_nhc_text"] == hits["patient_ref"])
