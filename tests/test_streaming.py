@@ -129,3 +129,29 @@ def test_vitals_stream_equals_batch(spark, sf001):
     got = spark.read.parquet(f"{root}/out").drop("result_year")
     expected = attach_episode_by_time(spark, sf001)
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
+
+
+def test_append_new_rows_is_exact_under_replays_and_hash_clashes(spark):
+    from cohortkit.streaming.sinks import ROW_HASH, append_new_rows
+
+    root = tempfile.mkdtemp(prefix="append-")
+    target = f"{root}/out"
+    ddl = "k BIGINT, v STRING, year INT"
+    # Small made-up rows: a repeat inside the batch, NULLs in a value and in the partition column.
+    first = spark.createDataFrame([(1, "a", 2020), (1, "a", 2020), (2, None, 2020), (3, "c", None)], ddl)
+    append_new_rows(first, target, ["year"])
+    append_new_rows(first, target, ["year"])
+    second = spark.createDataFrame([(2, None, 2020), (4, "d", 2021), (3, "c", None)], ddl)
+    append_new_rows(second, target, ["year"])
+
+    # A stored row forged to carry the hash of a row not stored yet: that row must still be appended.
+    newcomer = spark.createDataFrame([(5, "e", 2021)], ddl)
+    forged_hash = newcomer.select(F.xxhash64("k", "v", "year")).first()[0]
+    forged = spark.createDataFrame([(99, "forged", forged_hash, 2021)], f"k BIGINT, v STRING, {ROW_HASH} BIGINT, year INT")
+    forged.write.mode("append").partitionBy("year").parquet(target)
+    append_new_rows(newcomer, target, ["year"])
+
+    got = spark.read.schema(ddl).parquet(target)
+    assert rows_of(got) == rows_of(spark.createDataFrame(
+        [(1, "a", 2020), (2, None, 2020), (3, "c", None), (4, "d", 2021), (5, "e", 2021), (99, "forged", 2021)], ddl
+    ))
