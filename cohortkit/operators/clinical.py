@@ -11,7 +11,7 @@ from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import month_start
 from cohortkit.functions.sketches import approx_distinct
 from cohortkit.functions.text import contains_any, starts_with_any
-from cohortkit.operators.sequencing import number_within_groups
+from cohortkit.operators.sequencing import hour_bucket, number_within_groups
 from cohortkit.operators.temporal import half_open, interval_join, trailing_days
 
 
@@ -39,7 +39,7 @@ def lab_results(labs: DataFrame, lab_code: str, start: datetime, end: datetime)
     """Results of one lab parameter extracted in ``[start, end)``, numbered per patient in time order.
 
     ``seq`` follows extraction time, then result time and value (NULLs last). Numbering is spread over
-    (patient, extraction day) tasks, so a patient with a very long history is not sorted in one task.
+    (patient, extraction hour) tasks, so a patient with a very long history is not sorted in one task.
     """
     rows = labs.where((F.col("lab_sap_ref") == lab_code) & half_open("extrac_date", start, end)).select(
         "patient_ref", "episode_ref", "lab_sap_ref", "lab_descr", "result_num", "units", "extrac_date", "result_date"
@@ -48,7 +48,7 @@ def lab_results(labs: DataFrame, lab_code: str, start: datetime, end: datetime)
         rows,
         ["patient_ref"],
         [F.col("extrac_date"), F.asc_nulls_last("result_date"), F.asc_nulls_last("result_num")],
-        bucket=F.to_date("extrac_date"),
+        bucket=hour_bucket("extrac_date"),
     )
     return numbered.select(
         "patient_ref", "episode_ref", "lab_sap_ref", "lab_descr", "result_num", "units", "extrac_date",

@@ -2,7 +2,7 @@
 
 A plain ``row_number() OVER (PARTITION BY g ORDER BY t)`` sorts each group inside a single task, so
 one patient holding a large share of the rows becomes a straggler. Here the order's leading column is
-cut into buckets (a calendar day, say): rows are numbered inside each (group, bucket), which spreads a
+cut into buckets (an hour, say): rows are numbered inside each (group, bucket), which spreads a
 hot group over many tasks, and each bucket's offset is a running sum over the per-bucket counts, an
 aggregate that Spark combines map-side and that has one row per bucket.
 """
@@ -41,7 +41,7 @@ def number_within_groups(
 #
 # Each helper below computes, for every row, a function of the rows before it in its group's order (a
 # running sum or maximum, a flag from the previous row and a count of flags). Rows carry a bucket column ``_b`` that is
-# monotone in the order (the calendar day of the leading timestamp, say). The scan runs inside each
+# monotone in the order (the hour of the leading timestamp, ``hour_bucket``). The scan runs inside each
 # (group, bucket), spreading a hot group over many tasks, and the part coming from earlier buckets is
 # taken from per-bucket aggregates: one row per (group, bucket), scanned in bucket order per group.
 # The order must be total (rows tied on every order column interchangeable): the helpers evaluate their
@@ -49,6 +49,22 @@ def number_within_groups(
 
 BUCKET_COL = "_b"
 
+# Sentinel buckets for NULL timestamps, below and above every real hour.
+_LOWEST_BUCKET = -(2**62)
+_HIGHEST_BUCKET = 2**62
+
+
+def hour_bucket(ts: str, nulls_last: bool = False) -> Column:
+    """A scan bucket for the timestamp column ``ts``: whole hours since 1970-01-01.
+
+    It is read from the timestamp's date and hour fields, so no time zone is involved, and it is
+    monotone in ``ts``. NULL maps below every hour (where an ascending order puts NULLs, and a
+    descending one puts them last), or above every hour with ``nulls_last``. A group's carry table has
+    at most one row per hour, while a hot group's rows spread over one task per hour.
+    """
+    hours = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
+    return F.coalesce(hours, F.lit(_HIGHEST_BUCKET if nulls_last else _LOWEST_BUCKET))
+
 
 _COMBINE = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),

@@ -1,7 +1,7 @@
 """Hospital stays rebuilt from bed movements and episodes.
 
-Ordered scans (previous movement, running counts) are split by (episode or patient, start day), with
-per-day aggregates carrying values across days, so one episode or patient holding a large share of the
+Ordered scans (previous movement, running counts) are split by (episode or patient, start hour), with
+per-hour aggregates carrying values across hours, so one episode or patient holding a large share of the
 rows does not end up in a single task. Picking "the best row of a group" is done with ``min``/``max`` over a struct, an aggregate that Spark
 combines map-side, rather than with ``row_number``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
 from cohortkit.functions.dates import age_years, ntz, whole_units
-from cohortkit.operators.sequencing import BUCKET_COL, chain_flags, running
+from cohortkit.operators.sequencing import BUCKET_COL, chain_flags, hour_bucket, running
 from cohortkit.functions.codes import decode
 from cohortkit.operators.temporal import effective_end, interval_exists_join, overlapping
 
@@ -56,13 +56,13 @@ def sessionize_stays(
     continues a stay and 6:00 starts one. ``stay_id`` counts stay starts at or before this start time,
     so movements starting together share it. Unit and period filters run before chaining.
 
-    The chaining runs per (episode, start day) in one pass, with each day's first movement compared to
-    the previous day's last end and the stay count carried from a per-day table, so an episode with a
+    The chaining runs per (episode, start hour) in one pass, with each hour's first movement compared to
+    the previous hour's last end and the stay count carried from a per-hour table, so an episode with a
     very long movement history is not chained in one task.
     """
     m = movements_in_period(movements, period_start, period_end, as_of, units).where(
         F.col("place_ref").isNotNull()
-    ).withColumn(BUCKET_COL, F.to_date("start_date"))
+    ).withColumn(BUCKET_COL, hour_bucket("start_date"))
     # Ties on (start, effective end, unit) have no defined order; further columns break them so every scan
     # of the episode sees the same order.
     tie = [F.col("patient_ref"), F.asc_nulls_last("end_date"), F.asc_nulls_last("place_ref")]
@@ -188,7 +188,7 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
     """Number the consecutive runs of one care level type in each episode (ward, ICU, ward is three).
 
     Movements are ordered by start, end (NULL last) and unit; exact repeats count once. A run's end is
-    its last movement's end, NULL when that movement is open. The scan is split by start day like the
+    its last movement's end, NULL when that movement is open. The scan is split by start hour like the
     stay chaining; runs are then closed with an aggregate per (episode, run).
     """
     m = movements.select(
@@ -198,7 +198,7 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
     # the episode sees the same order.
     order = [F.col("start_date"), F.asc_nulls_last("end_date"), F.col("ou_loc_ref"),
              F.asc_nulls_last("care_level_type_ref"), F.col("patient_ref")]
-    m = m.withColumn(BUCKET_COL, F.to_date("start_date")).withColumn("_type", F.struct("care_level_type_ref"))
+    m = m.withColumn(BUCKET_COL, hour_bucket("start_date")).withColumn("_type", F.struct("care_level_type_ref"))
     key = F.struct(
         "start_date", F.col("end_date").isNull(), "end_date", "ou_loc_ref",
         F.col("care_level_type_ref").isNull(), "care_level_type_ref", "patient_ref",
@@ -254,7 +254,7 @@ def emergency_to_admission(
     patient: scanning each patient's episodes from the latest start backwards, a running minimum keeps
     the earliest admission starting at or after each row, which is the only candidate worth testing.
     Work is linear in the patient's episodes, never a pairing of all their emergencies and admissions,
-    and the scan is split by start day so a patient with a very long history spreads over many tasks.
+    and the scan is split by start hour so a patient with a very long history spreads over many tasks.
     """
     eps = episodes.select("patient_ref", "episode_ref", "episode_type_ref", "start_date", "end_date").distinct()
     is_em = F.col("episode_type_ref") == "EM"
@@ -267,7 +267,7 @@ def emergency_to_admission(
     # Latest start first; at equal starts admissions come first, so an admission starting with the
     # emergency is inside its running frame. Days are scanned from the latest as well.
     back = [F.desc("start_date"), F.col("_kind"), F.col("episode_ref")]
-    rows = rows.withColumn(BUCKET_COL, F.to_date("start_date"))
+    rows = rows.withColumn(BUCKET_COL, hour_bucket("start_date"))
     nxt = running(rows, ["patient_ref"], back, adm, "min", "_next", descending=True).where(F.col("_kind") == 1)
     limit = F.coalesce(F.col("end_date"), ntz(as_of)) + F.expr(f"INTERVAL {int(max_gap.total_seconds())} SECONDS")
     ok = F.col("_next").isNotNull() & (F.col("_next.s") <= limit)
@@ -295,7 +295,7 @@ def care_spells(
     spell is a connected set of links. Sorted by start, an episode opens a new spell exactly when it
     starts after every earlier episode's effective end plus ``gap`` (the islands of a running maximum),
     so one ordered pass per patient finds the connected sets without pairing episodes. The pass is split
-    by start day, and spell totals come from an aggregate per (patient, spell).
+    by start hour, and spell totals come from an aggregate per (patient, spell).
     """
     eff = effective_end("end_date", as_of)
     eps = (
@@ -305,7 +305,7 @@ def care_spells(
         .withColumn("effective_end", eff)
     )
     order = [F.col("start_date"), F.col("effective_end"), F.col("episode_ref")]
-    eps = eps.withColumn(BUCKET_COL, F.to_date("start_date"))
+    eps = eps.withColumn(BUCKET_COL, hour_bucket("start_date"))
     reached = running(eps, ["patient_ref"], order, F.col("effective_end"), "max", "_reach", include_current=False)
     gap_expr = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
     opens = F.when(F.col("_reach").isNull() | (F.col("start_date") > F.col("_reach") + gap_expr), 1).otherwise(0)

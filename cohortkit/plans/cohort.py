@@ -32,7 +32,7 @@ from cohortkit.operators.cleaning import (
     value_counts,
 )
 from cohortkit.operators.notes import matching_sections
-from cohortkit.operators.sequencing import number_within_groups
+from cohortkit.operators.sequencing import hour_bucket, number_within_groups
 from cohortkit.operators.temporal import anchor_window_join, label_window_join, window_table
 from cohortkit.schemas import ANCHOR_EXTRACT_SCHEMA, CLEAN_COHORT_SCHEMA, CT_EXTRACT_SCHEMA, struct_of
 from cohortkit.session import run_folder
@@ -388,15 +388,14 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One time-ordered stream of episodes, imaging, procedures, labs and prescriptions per cohort patient.
 
     ``seq`` numbers a patient's rows by event time (NULL last), then source, code, description and
-    episode. Numbering runs per (patient, day), with per-day offsets, so a patient with a very long
+    episode. Numbering runs per (patient, hour), with per-hour offsets, so a patient with a very long
     history is not sorted in a single task.
     """
     people = windowed_people(spark, data_dir).select("estado", "nhc")
     events = _timeline_sources(spark, data_dir, people)
     mine = people.join(events, people["nhc"] == events["patient_ref"], "inner").drop("patient_ref")
     order = [F.asc_nulls_last(c) for c in ("event_time", "source", "code", "descr", "episode_ref")]
-    bucket = F.coalesce(F.to_date("event_time"), F.lit("9999-12-31").cast("date"))
-    numbered = number_within_groups(mine, ["nhc"], order, bucket)
+    numbered = number_within_groups(mine, ["nhc"], order, hour_bucket("event_time", nulls_last=True))
     return numbered.select("estado", "nhc", "source", "event_time", "episode_ref", "code", "descr", F.col("seq").cast("bigint"))
 
 
