@@ -30,7 +30,7 @@ LIST_ROWS = 200  # vectors for each centroid, without replicas
 MOST_LISTS = 1 << 14
 SAMPLE_PER_LIST = 8
 LEAST_SAMPLE = 20_000
-TASK_ROWS = 4_000  # of one list in one task
+TASK_ROWS = 20_000  # of one or more lists in one task
 
 
 @dataclass
@@ -166,31 +166,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, index: ListIndex, k: int = 2
     kind = f"id {id_type.simpleString()}, vector {vector_type.simpleString()}, list int"
     posted = saved(vectors.mapInArrow(join_lists(False), kind), run_folder(vectors.sparkSession, "lists"), "posted")
     sizes = {r["list"]: r["count"] for r in posted.groupBy("list").count().collect()}  # MOST_LISTS rows at most
-    parts = F.element_at(F.array(F.lit(1), *(F.lit(-(-sizes.get(i, 1) // TASK_ROWS)) for i in range(len(index.centroids)))), F.col("list") + 2)
-    posted = posted.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    asked = queries.mapInArrow(join_lists(True), kind).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Lists with near numbers are near each other and are read for the same queries, so they share a task.
+    region = np.cumsum([sizes.get(i, 0) for i in range(len(index.centroids))]) // TASK_ROWS
+    region = F.element_at(F.array(*map(F.lit, region.tolist())), F.col("list") + 1)
+    parts = F.element_at(F.array(*(F.lit(-(-sizes.get(i, 1) // TASK_ROWS)) for i in range(len(index.centroids)))), F.col("list") + 1)
+    posted = posted.withColumn("region", region).withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    asked = queries.mapInArrow(join_lists(True), kind).withColumn("region", region)
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def best_of_list(found: pd.DataFrame, asked: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        x, ids = np.stack(found["vector"]).astype(float), found["id"].to_numpy()
+        for low in range(0, len(asked), 512):
+            part = asked.iloc[low : low + 512]
+            q, own = np.stack(part["vector"]).astype(float), part["id"].to_numpy()
+            scores = np.where(own[:, None] == ids, -np.inf, q @ x.T)
+            least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
+            # Matrix products may round equal vectors differently, so what is close is scored again, row by row.
+            close = np.where(np.isfinite(least), least - 1e-9 * index.length**2, -np.inf)
+            i, j = np.nonzero((scores >= close[:, None]) & (scores > -np.inf))
+            yield top(pd.DataFrame({"query_id": own[i], "id": ids[j], "score": np.einsum("ij,ij->i", q[i], x[j])}))
+
+    def top(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates().sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+        return rows[rows.groupby("query_id").cumcount() < k]
 
     def compare(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(found) and len(asked):
-            x, ids = np.stack(found["vector"]).astype(float), found["id"].to_numpy()
-            for low in range(0, len(asked), 512):
-                part = asked.iloc[low : low + 512]
-                q, own = np.stack(part["vector"]).astype(float), part["id"].to_numpy()
-                scores = np.where(own[:, None] == ids, -np.inf, q @ x.T)
-                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-                # Matrix products may round equal vectors differently, so what is close is scored again, row by row.
-                close = np.where(np.isfinite(least), least - 1e-9 * index.length**2, -np.inf)
-                i, j = np.nonzero((scores >= close[:, None]) & (scores > -np.inf))
-                exact = np.einsum("ij,ij->i", q[i], x[j])
-                order = np.lexsort((ids[j], -exact, i))
-                i, j, exact = i[order], j[order], exact[order]
-                place = np.arange(len(i)) - np.searchsorted(i, i)
-                top = place < k
-                out.append(pd.DataFrame({"query_id": own[i[top]], "id": ids[j[top]], "score": exact[top]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+        readers = dict(iter(asked.groupby("list")))
+        out = [best for name, rows in found.groupby("list") if name in readers for best in best_of_list(rows, readers[name])]
+        return top(pd.concat(out)) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     result = f"query_id {id_type.simpleString()}, id {id_type.simpleString()}, score double"
-    near = posted.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInPandas(compare, result)
+    near = posted.groupBy("region", "part").cogroup(asked.groupBy("region", "part")).applyInPandas(compare, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return near.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
