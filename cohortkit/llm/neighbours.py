@@ -175,6 +175,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, index: ListIndex, k: int = 2
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
 
     def best_of_list(found: pd.DataFrame, asked: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if not found["id"].is_unique:
+            found = found[~found.assign(vector=found["vector"].map(lambda v: v.tobytes())).duplicated()]
         x, ids = np.stack(found["vector"]).astype(float), found["id"].to_numpy()
         for low in range(0, len(asked), 512):
             part = asked.iloc[low : low + 512]
