@@ -115,7 +115,7 @@ def category_year_pivot(
     """
     years = list(range(first_year, last_year + 1))
     triples = _category_rows(procedures, categories, first_year, last_year).distinct()
-    counts = triples.groupBy("category", "year").agg(F.count(F.lit(1)).alias("n"))
+    counts = triples.groupBy("category", "year").agg(F.count("patient_ref").alias("n"))
     wide = counts.groupBy("category").pivot("year", years).agg(F.first("n"))
     return wide.select(
         "category", *[F.coalesce(F.col(f"`{y}`"), F.lit(0)).cast("bigint").alias(str(y)) for y in years]
@@ -255,10 +255,10 @@ def attach_episode(events: DataFrame, episodes: DataFrame) -> DataFrame:
     Episode rows repeated exactly count once; events without a known episode keep NULL episode columns.
     Bedside records carry no episode and go through ``attach_episode_by_time`` instead.
     """
-    eps = episodes.select(
+    eps = episodes.distinct().select(
         "patient_ref", "episode_ref", "episode_type_ref",
         F.col("start_date").alias("episode_start"), F.col("end_date").alias("episode_end"),
-    ).distinct()
+    )
     return events.join(eps, ["patient_ref", "episode_ref"], "left")
 
 

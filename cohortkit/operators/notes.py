@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.sequencing import join_groups
+from cohortkit.sources.files import MALFORMED
 from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import age_years, date_lit, month_start, parse_dotted_date, parse_iso_prefix
 from cohortkit.functions.sketches import approx_distinct
@@ -112,7 +114,7 @@ def search_latest_reports(reports: DataFrame, pattern: str, limit: int | None =
     """
     hits = matching_sections(reports, pattern, keep_version=True)
     latest = latest_versions(reports).withColumnRenamed("id", "report_id")
-    kept = hits.join(latest, ["report_id", "version"], "left_semi").drop("version").distinct()
+    kept = join_groups(hits, latest, ["report_id", "version"], "left_semi").drop("version").distinct()
     return top_newest(kept, limit, SEARCH_ORDER)
 
 
@@ -195,9 +197,7 @@ def matching_section_text(
     section are de-duplicated, so the text of other notes is never shuffled.
     """
     with_match = reports.where(F.exists("sections", lambda s: section_matches(s, pattern, sections)))
-    distinct_rows = with_match.select(
-        "id", "version", "creation_date", "patient_ref", "episode_ref", "sections"
-    ).distinct()
+    distinct_rows = with_match.distinct()
     positioned = F.filter(
         F.transform("sections", lambda s, i: F.struct((i + 1).alias("pos"), s.alias("s"))),
         lambda x: section_matches(x["s"], pattern, sections),
@@ -295,18 +295,21 @@ def validate_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split report records into accepted rows (exact repeats once) and rejected rows with a reason.
 
     A record is rejected when its id or version is NULL or blank (only Unicode whitespace), or its first 10 characters of
-    ``creation_date`` are not a real date.
+    ``creation_date`` are not a real date. Text that could not be parsed at all (in the column that
+    ``read_reports_json`` keeps it in) is ``malformed``.
     """
     def blank(c: str) -> Column:
         return F.col(c).isNull() | (strip_unicode(c) == "")
 
+    malformed = F.col(MALFORMED).isNotNull() if MALFORMED in reports.columns else F.lit(False)
     reason = (
-        F.when(blank("id"), "missing_id")
+        F.when(malformed, "malformed")
+        .when(blank("id"), "missing_id")
         .when(blank("version"), "missing_version")
         .when(parse_iso_prefix("creation_date").isNull(), "bad_creation_date")
     )
     tagged = reports.withColumn("reject_reason", reason)
-    accepted = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason").distinct()
+    accepted = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason", MALFORMED).distinct()
     rejected = tagged.where(F.col("reject_reason").isNotNull())
     return accepted, rejected
 

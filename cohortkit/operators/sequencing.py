@@ -9,10 +9,19 @@ aggregate that Spark combines map-side and that has one row per bucket.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, so rows whose group key is missing keep their group."""
+    renamed = per_group.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])
+
+
 def number_within_groups(
     df: DataFrame,
     group_cols: list[str],
@@ -33,7 +42,7 @@ def number_within_groups(
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
     inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     numbered = b.withColumn("_rn", F.row_number().over(inner))
-    joined = numbered.join(offsets, [*group_cols, "_bucket"], "inner")
+    joined = join_groups(numbered, offsets, [*group_cols, "_bucket"])
     return joined.select(*df.columns, (F.col("_offset") + F.col("_rn")).alias(out_col))
 
 
@@ -104,7 +113,7 @@ def running(
     before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.withColumn("_before", _AGG[how]("_t").over(before)).drop("_t")
     scanned = with_value.withColumn("_within", _AGG[how]("_v").over(frame))
-    joined = scanned.join(carried, [*group_cols, BUCKET_COL], "inner")
+    joined = join_groups(scanned, carried, [*group_cols, BUCKET_COL])
     return joined.withColumn(out, _COMBINE[how](F.col("_within"), F.col("_before"))).drop("_v", "_within", "_before")
 
 
@@ -163,7 +172,7 @@ def chain_flags(
             F.lit(0),
         ),
     ).select(*group_cols, BUCKET_COL, "_first_flag", "_offset")
-    joined = rows.join(buckets, [*group_cols, BUCKET_COL], "inner")
+    joined = join_groups(rows, buckets, [*group_cols, BUCKET_COL])
     return joined.withColumn(
         out_flag, F.when(F.col("_rn") == 1, F.col("_first_flag")).otherwise(F.col("_inner_flag")).cast("int")
     ).withColumn(

@@ -118,7 +118,7 @@ def yearly_partitioned_extract(
 ) -> DataFrame:
     """Extract imaging studies over a range of years into a table partitioned by year.
 
-    A rerun replaces only the year folders it writes. Prints rows per year (as the yearly audit does)
+    A rerun replaces every year of the range, also those that have no rows any more, and no other year. Prints rows per year (as the yearly audit does)
     and returns the rows read back from the written table.
     """
     out_path = out_path or f"{run_folder(spark, 'yearly_partitioned_extract')}/imaging_by_year"
@@ -128,7 +128,10 @@ def yearly_partitioned_extract(
         "patient_ref", "episode_ref", "prov_ref", "level_2_ref", "start_date", "accession_number",
         F.year("start_date").cast("int").alias("year"),
     )
+    found = {r["year"] for r in rows.select("year").distinct().collect()}
     write_partitioned(rows, out_path, ["year"])
+    for year in set(range(first_year, last_year + 1)) - found:
+        rows.where(F.lit(False)).drop("year").write.mode("overwrite").parquet(f"{out_path}/year={year}")
     written = spark.read.schema(
         "patient_ref BIGINT, episode_ref BIGINT, prov_ref STRING, level_2_ref STRING, "
         "start_date TIMESTAMP_NTZ, accession_number STRING, year INT"
@@ -152,3 +155,12 @@ def vitals_in_episode(
 def attach_episode_by_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every bedside record with the episodes it falls in, or a row with NULL episode columns."""
     return ops.attach_episode_by_time(read_table(spark, data_dir, "episodes"), read_table(spark, data_dir, "rc"), as_of)
+
+
+def attach_episode_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lab result with the type and dates of its episode, found by patient and episode."""
+    joined = ops.attach_episode(read_table(spark, data_dir, "labs"), read_table(spark, data_dir, "episodes"))
+    return joined.select(
+        "patient_ref", "episode_ref", "extrac_date", "lab_sap_ref", "result_num", "result_txt", "episode_type_ref",
+        "episode_start", "episode_end",
+    )

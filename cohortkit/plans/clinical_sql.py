@@ -125,3 +125,10 @@ SELECT DISTINCT r.patient_ref, r.result_date, r.rc_sap_ref, r.result_num, r.resu
 FROM rc r LEFT JOIN e ON e.patient_ref = r.patient_ref AND e.start_date <= r.result_date
  AND r.result_date < coalesce(e.end_date, TIMESTAMP '2026-01-01 00:00:00')
 """
+
+ATTACH_EPISODE_BY_KEYS_SQL = """
+SELECT l.patient_ref, l.episode_ref, l.extrac_date, l.lab_sap_ref, l.result_num, l.result_txt,
+       e.episode_type_ref, e.start_date AS episode_start, e.end_date AS episode_end
+FROM labs l LEFT JOIN (SELECT DISTINCT * FROM episodes) e
+  ON l.patient_ref = e.patient_ref AND l.episode_ref = e.episode_ref
+"""

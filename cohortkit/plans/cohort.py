@@ -34,9 +34,9 @@ from cohortkit.operators.cleaning import (
 from cohortkit.operators.notes import matching_sections
 from cohortkit.operators.sequencing import hour_bucket, number_within_groups
 from cohortkit.operators.temporal import anchor_window_join, label_window_join, window_table
-from cohortkit.schemas import ANCHOR_EXTRACT_SCHEMA, CLEAN_COHORT_SCHEMA, CT_EXTRACT_SCHEMA, struct_of
+from cohortkit.schemas import CLEAN_COHORT_SCHEMA, CT_EXTRACT_SCHEMA, struct_of
 from cohortkit.session import run_folder
-from cohortkit.sources.files import read_csv, write_csv
+from cohortkit.sources.files import read_csv, write_csv, write_one_csv
 from cohortkit.sources.warehouse import read_table
 
 LAB_TRAJECTORY_CODES = ("LAB1100", "LAB1101", "LAB2200")
@@ -51,6 +51,13 @@ def cleaned_sheet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     return clean_cohort(read_table(spark, data_dir, "cohort_sheet"))
 
 
+def typed_copy(extract: DataFrame, job: str) -> DataFrame:
+    """An extract kept with its types; CSV can't tell an empty string from a missing value."""
+    path = f"{run_folder(extract.sparkSession, job)}/typed"
+    extract.write.parquet(path)
+    return extract.sparkSession.read.schema(extract.schema).parquet(path)
+
+
 def write_cleaned_sheet(cleaned: DataFrame, path: str) -> DataFrame:
     """Write the cleaned sheet as the CSV hand-off and read it back with its declared schema."""
     write_csv(cleaned, path, order_by=[F.col("fila")])
@@ -183,7 +190,7 @@ def cohort_ct_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Steps: clean the sheet and write the cleaned CSV; read it back and prepare the status cohort; read
     provisions once for all statuses; write the extract as one sorted CSV (replacing any earlier run's
-    file); print coverage per status. Returns the extract read back from its CSV.
+    file); print coverage per status. Returns the extract's typed rows.
     """
     out_dir = out_dir or run_folder(spark, "cohort_ct_extract")
     cleaned, _ = cleaned_sheet(spark, data_dir)
@@ -193,9 +200,8 @@ def cohort_ct_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     extract = build_ct_extract(
         prepare_cohort(handed_off), read_table(spark, data_dir, "demographics"), read_table(spark, data_dir, "provisions")
     )
-    path = f"{out_dir}/ct_extract.csv"
-    write_csv(extract, path, order_by=[F.asc_nulls_last(c) for c in EXTRACT_ORDER])
-    written = read_csv(spark, path, CT_EXTRACT_SCHEMA)
+    written = typed_copy(extract, "cohort_ct_extract")
+    write_one_csv(written, f"{out_dir}/ct_extract.csv", [F.asc_nulls_last(c) for c in EXTRACT_ORDER])
     for row in coverage(written).orderBy("status").collect():
         print(
             f"cohort_ct_extract: {row['status']}: {row['pruebas']} studies, "
@@ -258,8 +264,8 @@ def anchor_imaging_extract(spark: SparkSession, data_dir: str, out_path: str | N
     """Write the anchor-window imaging extract as CSV and print studies and patients per modality."""
     out_path = out_path or f"{run_folder(spark, 'anchor_imaging_extract')}/imaging_extract.csv"
     extract = anchor_imaging_frame(spark, data_dir)
-    write_csv(extract, out_path, order_by=[F.asc_nulls_last(c) for c in ("codi_cas", "nhc", "data_prova", "prov_ref")])
-    written = read_csv(spark, out_path, ANCHOR_EXTRACT_SCHEMA)
+    written = typed_copy(extract, "anchor_imaging_extract")
+    write_csv(written, out_path, order_by=[F.asc_nulls_last(c) for c in ("codi_cas", "nhc", "data_prova", "prov_ref")])
     for row in modality_counts(written).orderBy("modalitat").collect():
         print(f"anchor_imaging_extract: {row['modalitat']}: {row['studies']} studies, {row['patients']} patients")
     return written

@@ -115,22 +115,27 @@ def preview_reports(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
 
 
 def ingest_reports(
-    spark: SparkSession, data_dir: str, json_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, json_path: str | None = None, out_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load notes with the declared nested schema, validate them and write the report table.
 
-    Input is the JSON report files at ``json_path`` when given, else the warehouse table. Rejected
+    Input is the JSON report files at ``json_path`` when given (JSON lines, or arrays with ``multi_line``), else
+    the warehouse table. Text that can't be parsed is quarantined as ``malformed``; an array can't be read on from
+    there, so the job then fails once the quarantine is written. Rejected
     records go to a quarantine table with their reason; accepted records (exact repeats once) are written
     with their nested sections, replacing an earlier run's table. Returns the per-report summary read
     back from the written table.
     """
     out_dir = out_dir or run_folder(spark, "ingest_reports")
-    raw = read_reports_json(spark, json_path) if json_path else _reports(spark, data_dir)
+    raw = read_reports_json(spark, json_path, multi_line, keep_malformed=True) if json_path else _reports(spark, data_dir)
     accepted, rejected = ops.validate_reports(raw)
     accepted.write.mode("overwrite").parquet(f"{out_dir}/reports")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     for row in spark.read.parquet(f"{out_dir}/quarantine").groupBy("reject_reason").count().collect():
         print(f"ingest_reports: rejected {row['count']} records: {row['reject_reason']}")
+        if multi_line and row["reject_reason"] == "malformed":
+            raise ValueError(f"{row['count']} report arrays can't be read; their text is in {out_dir}/quarantine")
     written = spark.read.schema(accepted.schema).parquet(f"{out_dir}/reports")
     return ops.report_summary(written)
 

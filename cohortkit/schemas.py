@@ -90,12 +90,6 @@ CT_EXTRACT_SCHEMA = (
 )
 
 # The anchor-window imaging extract, in its file column order.
-ANCHOR_EXTRACT_SCHEMA = (
-    "codi_cas STRING, nhc BIGINT, diagnostic STRING, data_donacio DATE, episode_sap BIGINT, "
-    "modalitat STRING, prov_ref STRING, prov_descr STRING, level_2_descr STRING, level_3_descr STRING, "
-    "accession_number STRING, data_prova DATE, dies_diferencia INT"
-)
-
 
 def struct_of(ddl: str) -> StructType:
     """Parse a DDL column list into a StructType."""

@@ -51,15 +51,6 @@ def build_session(
     return spark
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, cap: int = 200_000) -> int:
-    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
-
-    About one partition per ``target_bytes`` of input, so shuffle blocks fit in executor memory at any
-    scale; adaptive execution then coalesces the partitions that turn out small.
-    """
-    return max(200, min(cap, -(-input_bytes // target_bytes)))
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables, read from the session.
 

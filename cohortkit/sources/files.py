@@ -6,10 +6,11 @@ quotes are doubled rather than backslash-escaped, and surrounding spaces are kep
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortkit.schemas import struct_of, table_schema
+from cohortkit.session import run_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -23,11 +24,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Above this many rows an extract is written as ordered part files instead of a single file, so no
-# single task has to hold an unbounded result.
-SINGLE_FILE_ROW_LIMIT = 2_000_000
-
-
 def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file with a header and a declared schema (no inference: ``039`` stays text).
 
@@ -42,43 +38,54 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
     )
 
 
-def write_csv(
-    df: DataFrame,
-    path: str,
-    order_by: list[Column] | None = None,
-    single_file_limit: int | None = SINGLE_FILE_ROW_LIMIT,
-) -> int | None:
-    """Write ``df`` as CSV with a header and ISO dates, replacing what a previous run left at ``path``.
+def write_csv(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:
+    """Write ``df`` as CSV part files with a header and ISO dates, replacing what a previous run left at ``path``.
+
+    With ``order_by`` the parts, read in name order, are sorted.
+    """
+    (df.orderBy(*order_by) if order_by else df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_one_csv(df: DataFrame, path: str, order_by: list[Column]) -> None:
+    """Write ``df`` as one sorted CSV file at ``path``, whatever its size.
 
-    With ``order_by`` the rows are written sorted. When the row count is at most ``single_file_limit``
-    the output is one file; larger results stay as sorted part files, read in name order. Returns the
-    counted rows when a count was taken.
+    The rows are sorted and written in parallel; then the finished parts are joined, byte by byte, in name order.
     """
-    if order_by:
-        df = df.orderBy(*order_by)
-    if single_file_limit is None:
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        return None
-    # Kept (memory, then disk) between the count and the write so the rows are computed once; a lost
-    # block is recomputed from its lineage.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    folder = run_folder(spark, "csv_parts")
+    df.orderBy(*order_by).write.options(**CSV_OPTIONS | {"header": "false"}).csv(f"{folder}/parts")
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop
+    parts, target = hadoop.fs.Path(f"{folder}/parts"), hadoop.fs.Path(path)
+    source = parts.getFileSystem(conf)
+    out = target.getFileSystem(conf).create(target, True)
     try:
-        rows = kept.count()
-        out = kept.coalesce(1) if rows <= single_file_limit else kept
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        out.write(bytearray((",".join(df.columns) + "\n").encode()))
+        for name in sorted(f.getPath().toString() for f in source.listStatus(parts) if f.getPath().getName().startswith("part-")):
+            part = source.open(hadoop.fs.Path(name))
+            hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            part.close()
     finally:
-        kept.unpersist()
-    return rows
+        out.close()
+
+
+MALFORMED = "malformed_record"
 
 
-def read_reports_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_reports_json(
+    spark: SparkSession, path: str, multi_line: bool = True, keep_malformed: bool = False
+) -> DataFrame:
     """Read clinical notes from their nested JSON input format with the declared report schema.
 
     ``multi_line`` reads files holding a JSON array of report objects; set it off for JSON lines, which
-    split across tasks.
+    split across tasks. With ``keep_malformed`` a column of that name holds the text of records that can't be
+    parsed; in an array that is all of the file from its start.
     """
+    schema = table_schema("clinical_reports")
+    if keep_malformed:
+        schema = StructType([*schema.fields, StructField(MALFORMED, StringType())])
     return (
-        spark.read.schema(table_schema("clinical_reports"))
+        spark.read.schema(schema).option("columnNameOfCorruptRecord", MALFORMED)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "PERMISSIVE")
         .json(path)

@@ -88,11 +88,3 @@ def test_wall_clock_arithmetic_ignores_session_time_zone(spark):
         assert tuple(row) == (119, "02:39:49")
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-
-
-def test_shuffle_partitions_scale_with_input():
-    from cohortkit.session import shuffle_partitions_for
-
-    assert shuffle_partitions_for(10 * 1024**2) == 200
-    assert shuffle_partitions_for(100 * 1024**4) == 200_000
-    assert shuffle_partitions_for(1024**4) == 4096
