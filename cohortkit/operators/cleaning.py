@@ -6,8 +6,8 @@ columns, which collects a single row of counts.
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,22 +19,17 @@ from cohortkit.functions.text import blank_to_null, strip_unicode
 from cohortkit.schemas import struct_of
 
 
-def snake_case(name: str) -> str:
-    """Fold a header to ASCII, delete punctuation, lowercase and join words with ``_``."""
-    folded = unicodedata.normalize("NFKD", str(name)).encode("ascii", "ignore").decode("ascii")
-    words = re.sub(r"[^0-9a-zA-Z\s_]", "", folded).strip().lower()
-    words = re.sub(r"[\s_]+", "_", words).strip("_")
-    return words or "column"
-
-
 def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column to snake case; names that collide get ``_2``, ``_3`` suffixes."""
-    seen: dict[str, int] = {}
-    names = []
-    for col in df.columns:
-        base = snake_case(col)
-        seen[base] = seen.get(base, 0) + 1
-        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+    """Rename columns to plain words joined by ``_``; a name that is taken gets the next free number.
+
+    Accents are dropped, other signs deleted, and a name without letters or digits becomes ``column``.
+    """
+    names: list[str] = []
+    for header in df.columns:
+        letters = (ch for ch in unicodedata.normalize("NFD", header.replace("_", " ")) if ch.isascii())
+        name = "_".join("".join(ch for ch in letters if ch.isalnum() or ch.isspace()).lower().split()) or "column"
+        numbered = (f"{name}_{n}" for n in count(2))
+        names.append(name if name not in names else next(c for c in numbered if c not in names))
     return df.toDF(*names)
 
 
@@ -70,13 +65,12 @@ def clean_cohort(
     date_cols: tuple[str, ...] = ("date_of_birth", "data_donacio"),
     order_col: str = "fila",
 ) -> tuple[DataFrame, list[str]]:
-    """Clean a raw cohort sheet: headers, empty columns, empty rows, trimming, id and dates, in that order.
+    """Clean a raw cohort sheet: empty columns, empty rows, trimming, id and dates, in that order.
 
     Empty rows are judged before trimming, so a row of spaces stays (as empty strings). Returns the
     cleaned frame and the names of the columns dropped as empty.
     """
-    df = normalize_headers(sheet)
-    df, dropped = drop_empty_columns(df)
+    df, dropped = drop_empty_columns(sheet)
     df = drop_empty_rows(df, ignore=(order_col,))
     df = trim_strings(df)
     out = []

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import EPISODE_TYPES
 
-EPISODE_COLUMNS = ["patient_ref", "episode_ref", "episode_type_ref", "start_date", "end_date"]
-
-
 def validate_episodes(
     episodes: DataFrame, demographics: DataFrame, types: tuple[str, ...] = EPISODE_TYPES
 ) -> tuple[DataFrame, DataFrame]:
@@ -22,20 +19,21 @@ def validate_episodes(
     combined map-side, so a heavily repeated row never gathers its copies in one task; the surplus
     copies are regenerated from the count.
     """
+    columns = episodes.columns
     known = demographics.select("patient_ref").distinct().withColumn("_known", F.lit(True))
-    rows = episodes.select(*EPISODE_COLUMNS).join(known, "patient_ref", "left")
+    rows = episodes.join(known, "patient_ref", "left")
     reason = (
         F.when(F.col("end_date") < F.col("start_date"), "end_before_start")
         .when(F.col("episode_type_ref").isNull() | ~F.col("episode_type_ref").isin(list(types)), "unknown_type")
         .when(F.col("_known").isNull(), "unknown_patient")
     )
-    tagged = rows.withColumn("reason", reason).drop("_known")
-    early = tagged.where(F.col("reason").isNotNull()).select(*EPISODE_COLUMNS, "reason")
-    copies = tagged.where(F.col("reason").isNull()).groupBy(*EPISODE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    accepted = copies.select(*EPISODE_COLUMNS)
+    tagged = rows.select(*columns, reason.alias("reason"))
+    early = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
+    copies = tagged.where(F.col("reason").isNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    accepted = copies.select(*columns)
     repeated = copies.where(F.col("_n") > 1).select(
-        *EPISODE_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
-    ).select(*EPISODE_COLUMNS, F.lit("repeated").alias("reason"))
+        *columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
+    ).select(*columns, F.lit("repeated").alias("reason"))
     return accepted, early.unionByName(repeated)
 
 
@@ -54,8 +52,12 @@ def orphan_references(episodes: DataFrame, facts: dict[str, DataFrame]) -> DataF
     )
     ep_keys = episodes.select("episode_ref").distinct().withColumn("_ep_known", F.lit(True))
     ep_pairs = episodes.select("episode_ref", "patient_ref").distinct().withColumn("_pair_known", F.lit(True))
-    checked = pairs.join(ep_keys, "episode_ref", "left").join(ep_pairs, ["episode_ref", "patient_ref"], "left")
-    n = F.col("_n")
+    # Rows without an episode need no look-up; left in, they would all meet in one task.
+    keyed, bare = pairs.where("episode_ref is not null"), pairs.where("episode_ref is null")
+    checked = keyed.join(ep_keys, "episode_ref", "left").join(ep_pairs, ["episode_ref", "patient_ref"], "left")
+    names = pairs.sparkSession.createDataFrame([(name,) for name in facts], "table_name STRING")
+    checked = checked.unionByName(bare, allowMissingColumns=True).unionByName(names, allowMissingColumns=True)
+    n = F.coalesce("_n", F.lit(0))  # the row that every table has, also an empty one
     zero = F.lit(0)
     out = checked.groupBy("table_name").agg(
         F.sum(n).alias("rows"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
 from cohortkit.functions.dates import age_years, ntz, whole_units
-from cohortkit.operators.sequencing import BUCKET_COL, chain_flags, hour_bucket, running
+from cohortkit.operators.sequencing import BUCKET_COL, chain_flags, hour_bucket, join_groups, running
 from cohortkit.functions.codes import decode
 from cohortkit.operators.temporal import effective_end, interval_exists_join, overlapping
 
@@ -191,9 +191,9 @@ def care_level_runs(movements: DataFrame) -> DataFrame:
     its last movement's end, NULL when that movement is open. The scan is split by start hour like the
     stay chaining; runs are then closed with an aggregate per (episode, run).
     """
-    m = movements.select(
+    m = movements.distinct().select(
         "patient_ref", "episode_ref", "start_date", "end_date", "ou_loc_ref", "care_level_type_ref"
-    ).distinct()
+    )
     # Ties on (start, end, unit) have no defined order; the type and patient break them so every scan of
     # the episode sees the same order.
     order = [F.col("start_date"), F.asc_nulls_last("end_date"), F.col("ou_loc_ref"),
@@ -316,6 +316,6 @@ def care_spells(
         F.max("effective_end").alias("spell_end"),
         F.count(F.lit(1)).alias("spell_episodes"),
     )
-    return spells.join(stats, ["patient_ref", "spell_no"], "inner").select(
+    return join_groups(spells, stats, ["patient_ref", "spell_no"]).select(
         "patient_ref", "episode_ref", "spell_no", "spell_start", "spell_end", "spell_episodes"
     )

@@ -15,7 +15,7 @@ FACT_TABLES = ("movements", "provisions", "procedures", "labs", "prescriptions",
 def episode_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate episode rows: write the accepted episodes and the quarantined rows with their reason.
 
-    Returns the quarantine read back from its table.
+    Returns the quarantine read back from its table, without the load stamps.
     """
     out_dir = out_dir or run_folder(spark, "episode_validation")
     accepted, quarantined = ops.validate_episodes(
@@ -23,7 +23,7 @@ def episode_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     accepted.write.mode("overwrite").parquet(f"{out_dir}/episodes_clean")
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/episodes_quarantine")
-    return spark.read.schema(quarantined.schema).parquet(f"{out_dir}/episodes_quarantine")
+    return spark.read.schema(quarantined.schema).parquet(f"{out_dir}/episodes_quarantine").drop("load_date")
 
 
 def orphan_references(spark: SparkSession, data_dir: str, tables=FACT_TABLES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 EPISODE_VALIDATION_SQL = """
 WITH t AS (
-  SELECT e.patient_ref, e.episode_ref, e.episode_type_ref, e.start_date, e.end_date,
+  SELECT e.patient_ref, e.episode_ref, e.episode_type_ref, e.start_date, e.end_date, e.load_date,
          CASE WHEN e.end_date < e.start_date THEN 'end_before_start'
               WHEN e.episode_type_ref IS NULL OR e.episode_type_ref NOT IN ('EM', 'AM', 'HOSP', 'HOSP_IQ', 'HAH')
                 THEN 'unknown_type'
@@ -11,7 +11,7 @@ WITH t AS (
   FROM episodes e
 ),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY patient_ref, episode_ref, episode_type_ref, start_date, end_date) AS rn
+  SELECT *, row_number() OVER (PARTITION BY patient_ref, episode_ref, episode_type_ref, start_date, end_date, load_date) AS rn
   FROM t WHERE reason IS NULL
 )
 SELECT patient_ref, episode_ref, episode_type_ref, start_date, end_date, reason FROM t WHERE reason IS NOT NULL

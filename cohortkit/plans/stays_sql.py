@@ -117,7 +117,7 @@ WHERE EXISTS (
 """
 
 CARE_LEVEL_RUNS_SQL = """
-WITH m AS (SELECT DISTINCT patient_ref, episode_ref, start_date, end_date, ou_loc_ref, care_level_type_ref FROM movements),
+WITH m AS (SELECT patient_ref, episode_ref, start_date, end_date, ou_loc_ref, care_level_type_ref FROM (SELECT DISTINCT * FROM movements)),
 o AS (
   SELECT *, row_number() OVER w AS rn, lag(care_level_type_ref) OVER w AS prev_type FROM m
   WINDOW w AS (PARTITION BY episode_ref ORDER BY start_date, end_date NULLS LAST, ou_loc_ref)

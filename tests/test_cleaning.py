@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cohortkit.operators.cleaning import (
     clean_cohort,
     duplicate_ids,
     normalize_headers,
     prepare_cohort,
     profile_table,
-    snake_case,
     value_counts,
 )
 
@@ -34,11 +35,9 @@ def sheet(spark):
 
 
 def test_headers_fold_and_suffix(spark):
-    assert snake_case("Date of Birth") == "date_of_birth"
-    assert snake_case("Número d'Història") == "numero_dhistoria"
-    assert snake_case("!!!") == "column"
-    df = spark.createDataFrame([(1, 2)], "`SAP` INT, `sap` INT")
-    assert normalize_headers(df).columns == ["sap", "sap_2"]
+    named = lambda *names: normalize_headers(spark.range(1).select(*[F.lit(1).alias(n) for n in names])).columns
+    assert named("Date of Birth", "Número d'Història", "!!!") == ["date_of_birth", "numero_dhistoria", "column"]
+    assert named("SAP", "sap", "sap_2") == ["sap", "sap_2", "sap_2_2"]
 
 
 def test_clean_cohort(spark):

@@ -28,10 +28,10 @@ def at(minutes: float) -> dt.datetime:
 
 
 def movements(spark, rows):
-    """Rows of (episode, start, end, unit, care level type); other movement columns filled for the test."""
+    """Rows of (episode, start, end, unit, care level type); other columns filled so that equal rows repeat exactly."""
     full = [
-        (1, ep, s, e, 10, "M", "M", unit, unit, clt or "WARD", "F", s, i)
-        for i, (ep, s, e, unit, clt) in enumerate(rows)
+        (1, ep, s, e, 10, "M", "M", unit, unit, clt or "WARD", "F", s, rows.index((ep, s, e, unit, clt)))
+        for ep, s, e, unit, clt in rows
     ]
     return spark.createDataFrame(full, table_schema("movements"))
 
