@@ -28,7 +28,7 @@ from cohortkit.session import run_folder
 ANCHOR = 16
 DIGIT = 100
 CHUNK = 1 << 21  # windows looked at together
-RUNS_PER_TASK = 20_000  # more different runs around one anchor are dealt out by a further digit
+RUNS_PER_TASK = 8_000  # compared together; more runs around one anchor are dealt out by a further digit
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
@@ -64,10 +64,11 @@ def anchored_runs(data: bytes, threshold: int) -> Iterator[tuple[int, int, int,
             yield low + start, size, key, xxhash.xxh3_128_digest(part[start : start + size - 1 + threshold])
 
 
-def shared_windows(runs: list[bytes], threshold: int, part: int = 0, parts: int = 1) -> list[np.ndarray]:
-    """For each run of bytes, the windows (by number) that are equal to another window of any run.
+def shared_windows(runs: list[bytes], threshold: int, anchors=0, part=0, parts=1) -> list[np.ndarray]:
+    """For each run of bytes, the windows (by number) that are equal to another window of the same anchor.
 
-    With ``parts``, only windows whose first bytes fall to ``part`` are compared.
+    With ``parts``, only windows whose first bytes fall to ``part`` are compared. These three are one number for
+    all runs or one for each.
     """
     data = np.frombuffer(b"".join(runs), np.uint8)
     sizes = np.array([len(r) - threshold + 1 for r in runs])
@@ -78,10 +79,11 @@ def shared_windows(runs: list[bytes], threshold: int, part: int = 0, parts: int
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_spread(data.astype(np.uint64) + ODD[1]) * powers[:-1])))
-    if parts > 1:
-        own = _spread(_words_at(data.tobytes())[at]) % np.uint64(parts) == part
-        at = at[own]
-    label = np.zeros(len(at), np.uint64)
+    each = lambda value, kind: np.repeat(np.broadcast_to(np.asarray(value, kind), len(runs)), sizes)
+    label = each(anchors, np.int64).view(np.uint64)
+    if np.max(parts) > 1:
+        own = _spread(_words_at(data.tobytes())[at]) % each(parts, np.uint64) == each(part, np.uint64)
+        at, label = at[own], label[own]
     for low in range(0, threshold, DIGIT):
         high = min(low + DIGIT, threshold)
         digit = (sums[at + high] - sums[at + low]) * powers[len(data) - at]
@@ -148,11 +150,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     once = rows.join(wanted, same(rows, wanted)).select(rows["id"], rows["version"], "data", F.explode("runs").alias("run"))
     once = once.select("id", "version", "run.*", F.expr(f"substring(data, run.start + 1, run.size + {threshold - 1})").alias("data"))
     dealt = once.withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
+    tasks = (mixed.agg(F.sum("kinds")).first()[0] or 0) // RUNS_PER_TASK + 1
+    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("anchor", "part"), F.lit(tasks)))
 
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         # A repeated row brings its runs twice; they are the same place in the corpus for this comparison.
-        group = group.drop_duplicates(["id", "version", "start"]).reset_index(drop=True)
-        found = shared_windows(group["data"].tolist(), threshold, key[1], int(group["parts"][0]))
+        group = group.drop_duplicates(["id", "version", "start", "part"]).reset_index(drop=True)
+        found = shared_windows(group["data"].tolist(), threshold, *(group[c].to_numpy() for c in ("anchor", "part", "parts")))
         out = []
         for i, windows in enumerate(found):
             if group["open"][i] and len(windows):
@@ -163,7 +167,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         at = group["start"].to_numpy()[which]
         return pd.DataFrame({"id": group["id"].to_numpy()[which], "version": group["version"].to_numpy()[which], "low": at + low, "high": at + high})
 
-    partly = dealt.groupBy("anchor", "part").applyInPandas(compare, place + ", low int, high int")
+    partly = dealt.groupBy("task").applyInPandas(compare, place + ", low int, high int")
     wholly = runs.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
     wholly = wholly.select("id", "version", F.col("start").alias("low"), F.expr(f"start + size + {threshold - 1}").alias("high"))
     cuts = wholly.unionByName(partly).groupBy("id", "version").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))

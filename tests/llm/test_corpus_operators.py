@@ -91,7 +91,7 @@ def test_windows_dealt_by_a_digit_are_the_same():
     runs = [text_of(40).encode() for _ in range(4)]
     runs += [runs[0][20:150] + b"x", b"y" + runs[1][5:]]
     whole = [set(w.tolist()) for w in shared_windows(runs, 100)]
-    parts = [shared_windows(runs, 100, p, 3) for p in range(3)]
+    parts = [shared_windows(runs, 100, 0, p, 3) for p in range(3)]
     assert [set().union(*(set(p[i].tolist()) for p in parts)) for i in range(len(runs))] == whole and any(whole)
 
 
