@@ -23,7 +23,7 @@ from cohortkit.llm.graph import saved
 from cohortkit.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-STRIPE = 10_000  # documents that one task puts in a row
+STRIPE = 1_000  # documents that one task puts in a row
 
 
 @dataclass
