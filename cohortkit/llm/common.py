@@ -32,10 +32,13 @@ class BoundedCache(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
         if len(self) >= self.limit:
             self.clear()
         self[key] = value
-        return value
 
 
 def int_lists(chunks: list[bytes]) -> pa.ListArray:

@@ -6,8 +6,8 @@ apart if the two were merged from scratch. So the encoder takes the longest piec
 one Aho-Corasick pass), checks it against the piece before it, falls back to shorter pieces, and steps back
 when none fits; positions that turned out to be dead ends are kept in a bitfield and never tried again.
 
-No piece of these vocabularies continues past the start of a word, so a text falls into independent words.
-Each Spark task keeps the encodings of recent words in a bounded cache.
+No piece of these vocabularies continues past the start of a word or joins letters to other characters, so a
+text falls into independent parts. Each Spark task keeps the encodings of recent parts in a bounded cache.
 """
 
 from __future__ import annotations
@@ -25,21 +25,22 @@ from pyspark.sql import functions as F
 from cohortkit.llm.common import BoundedCache, int_lists, tokenizer_file
 
 SPACE = "\u2581"  # how the vocabulary writes a space
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Letters, or a run without letters, each with the spaces before it: no piece crosses from one part to the next.
+PARTS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w{SPACE}])+)|{SPACE}+")
 NEVER = 1 << 60
 
 
 class PieceEncoder:
     """Encodes texts as the sentencepiece library does for the same model file (merge type, byte fallback)."""
 
-    def __init__(self, model_file: str, cached_words: int = 400_000):
+    def __init__(self, model_file: str, cached_parts: int = 600_000):
         self.library = sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
         if sp.normalize("a") != SPACE + "a":
             raise ValueError("the model must mark word starts with a leading space")
         plain = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
         self.ids = {sp.id_to_piece(i): i for i in plain}
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
-            raise ValueError("a piece of this vocabulary runs across words")
+        if not all(PARTS.fullmatch(p) for p in self.ids):
+            raise ValueError("a piece of this vocabulary runs across words, or from letters to other characters")
         # Merge order: the higher a piece's score, the earlier it is made.
         self.rank = {p: -sp.get_score(i) for p, i in self.ids.items()}
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -51,7 +52,8 @@ class PieceEncoder:
         self.fits = BoundedCache(lambda pair: self._stay_apart(*pair), 400_000)
         self.shorter = BoundedCache(self._next_shorter, 1 << 20)
         self.packed_piece = BoundedCache(self._pack_piece, 1 << 20)
-        self.packed = BoundedCache(self._pack_word, cached_words)
+        self.parts = BoundedCache(self._pack_part, cached_parts)
+        self.words = BoundedCache(self._pack_word, cached_parts)
 
     def merge(self, text: str) -> tuple[list[str], list, list]:
         """Plain merging of a short text: its pieces, and what stood at its left and right edge until which merge."""
@@ -126,16 +128,19 @@ class PieceEncoder:
         known = self.ids.get(piece)
         return np.array([self.byte_ids[b] for b in piece.encode()] if known is None else [known], "<i4").tobytes()
 
+    def _pack_part(self, part: str) -> bytes:
+        return b"".join(map(self.packed_piece.__getitem__, self.pieces(part)))
+
     def _pack_word(self, word: str) -> bytes:
-        return b"".join(map(self.packed_piece.__getitem__, self.pieces(SPACE + word)))
+        parts = PARTS.findall(SPACE + word)
+        return self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
 
     def encode_packed(self, text: str | None) -> bytes:
         """Ids of a whole text as packed 32-bit integers; nothing for a null or empty text."""
         text = self.library.normalize(text) if text else ""
-        if not text:
-            return b""
-        words = [w[1:] for w in WORDS.findall(text)] if SPACE * 2 in text else text[1:].split(SPACE)
-        return b"".join(map(self.packed.__getitem__, words))
+        if SPACE * 2 in text:  # several spaces belong together
+            return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
+        return b"".join(map(self.words.__getitem__, text[1:].split(SPACE))) if text else b""
 
     def encode(self, text: str | None) -> list[int]:
         return np.frombuffer(self.encode_packed(text), "<i4").tolist()

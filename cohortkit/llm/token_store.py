@@ -12,6 +12,7 @@ lost executor leaves no half-written shard.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,9 @@ from tokenizers import Tokenizer
 from cohortkit.llm.common import BoundedCache, tokenizer_file
 
 MAX_SYMBOLS = 1 << 16  # ids and rules together fit 16 bits
-BREAKS = re.compile("[\t-\r]")
+# Letters, or a run without letters and the letters after its last apostrophe ('s, 't): encoded apart, the parts of a
+# text give the ids of the whole. Spaces and line ends have no ids.
+PARTS = re.compile(r"[^\W\d_]+|(?:[\d_]|[^\w \n])+(?:(?<=')[^\W\d_]+)?")
 NO_PAIR = np.uint32(0xFFFFFFFF)
 
 # shard, block: place in id order; before: ids of the shard ahead of the block; document_ids and lengths: one
@@ -101,27 +104,46 @@ def read_ids(block: dict, start: int, stop: int) -> np.ndarray:
 
 
 class WordIds:
-    """Ids of whole texts from a tokenizer that never joins words: recent words are kept, new ones are encoded."""
+    """Ids of whole texts from a tokenizer that never joins words: recent words are kept, new ones are encoded together."""
 
     def __init__(self, path: str, cached_words: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() >= MAX_SYMBOLS:
             raise ValueError("ids must fit 16 bits")
-        self.words = BoundedCache(self._encode_word, cached_words)
-
-    def _encode_word(self, word: str) -> bytes:
-        """One word; letters, their case and what follows them are separate to the tokenizer, so parts are looked up."""
-        if len(lines := BREAKS.split(word)) > 1:
-            return b"".join(map(self.words.__getitem__, lines))
-        body = word.rstrip(".,")
-        if body != word and body[-1:].isalpha():
-            return self.words[body] + self.words[word[len(body) :]]
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self.words[word.lower()]
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
-
-    def packed(self, text: str | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, (text or "").split(" ")))
+        self.ends = np.zeros(MAX_SYMBOLS, bool)  # ids that close a word
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.parts = BoundedCache(self._encode_part, cached_words)
+        self.words = BoundedCache(lambda word: b"".join(map(self.parts.__getitem__, PARTS.findall(word))), cached_words)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def _encode_part(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha() and not part.islower():
+            return self.parts[part.lower()]
+        return self._encode(part).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the letters of new words in one call, which takes a third of the time of a call for each."""
+        parts = set(PARTS.findall(" ".join([w for w in words if w not in self.words])))
+        parts = {p.lower() if p.isascii() else p for p in parts if p.isalpha()}
+        new = [p for p in parts if p not in self.parts and p.islower()]
+        ids = self._encode(" ".join(new))
+        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(stops) == len(new):  # else some word has several parts, and each is encoded alone
+            packed = ids.tobytes()
+            for word, start, stop in zip(new, [0, *stops], stops):
+                self.parts.keep(word, packed[2 * start : 2 * stop])
+
+    def packed(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian 16-bit ids of each text."""
+        words = [unicodedata.normalize("NFC", t or "").split(" ") for t in texts]
+        self._learn(set().union(*words))
+        # The one letter whose lower case ends in a mark can change what follows it: such texts are encoded whole.
+        return [
+            self._encode(t).tobytes() if t and "\u0130" in unicodedata.normalize("NFC", t) else b"".join(map(self.words.__getitem__, w))
+            for t, w in zip(texts, words)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -156,9 +178,10 @@ def write_tokens(
             return pa.RecordBatch.from_pylist([row], BLOCK_ARROW)
 
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows = zip(batch.column(0).to_pylist(), encoder.packed(batch.column(1).to_pylist()))
+            for name, ids in rows:
                 names.append(name)
-                parts.append(encoder.packed(text) + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 2
                 if size >= block_tokens:
                     yield block()
