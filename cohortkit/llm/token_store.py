@@ -112,6 +112,7 @@ class WordIds:
             raise ValueError("ids must fit 16 bits")
         self.ends = np.zeros(MAX_SYMBOLS, bool)  # ids that close a word
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts = BoundedCache(self._encode_part, cached_words)
         self.words = BoundedCache(lambda word: b"".join(map(self.parts.__getitem__, PARTS.findall(word))), cached_words)
 
@@ -137,13 +138,15 @@ class WordIds:
 
     def packed(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 16-bit ids of each text."""
-        words = [unicodedata.normalize("NFC", t or "").split(" ") for t in texts]
+        texts = [unicodedata.normalize("NFC", t or "") for t in texts]
+        words = [[] if self._as_whole(t) else t.split(" ") for t in texts]
         self._learn(set().union(*words))
-        # The one letter whose lower case ends in a mark can change what follows it: such texts are encoded whole.
-        return [
-            self._encode(t).tobytes() if t and "\u0130" in unicodedata.normalize("NFC", t) else b"".join(map(self.words.__getitem__, w))
-            for t, w in zip(texts, words)
-        ]
+        return [b"".join(map(self.words.__getitem__, w)) if w else self._encode(t).tobytes() for t, w in zip(texts, words)]
+
+    def _as_whole(self, text: str) -> bool:
+        """Does the text hold a special token, or the one letter whose lower case ends in a mark? Both change what is near."""
+        text = text.lower()
+        return "i\u0307" in text or any(token in text for token in self.special)
 
 
 @lru_cache(maxsize=2)
