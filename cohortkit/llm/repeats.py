@@ -9,6 +9,7 @@ radix sort by most significant digit, which stops at the threshold and drops a w
    Runs whose anchor occurs nowhere else are done, and so are runs that are equal as a whole.
 2. Only where runs share an anchor but differ are their bytes fetched, one run of each kind. Their windows are
    then sorted through the remaining digits, ``DIGIT`` bytes at a time; groups left at the threshold are repeats.
+   Around a very common anchor, each window becomes a row of its own instead, so no task holds all its runs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from cohortkit.session import run_folder
 ANCHOR = 16
 DIGIT = 100
 CHUNK = 1 << 21  # windows looked at together
-RUNS_PER_TASK = 8_000  # compared together; more runs around one anchor are dealt out by a further digit
+RUNS_PER_TASK = 8_000  # compared together; with more runs around one anchor, windows are grouped by their digests
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
@@ -104,6 +105,13 @@ def shared_windows(runs: list[bytes], threshold: int, anchors=0, part=0, parts=1
     return [found - start for found, start in zip(np.split(at, cuts), first.tolist())]
 
 
+def window_digests(run: bytes, threshold: int) -> np.ndarray:
+    """A 128-bit digest of each window of a run, as two integers."""
+    view = memoryview(run)
+    digests = [xxhash.xxh3_128_digest(view[i : i + threshold]) for i in range(len(run) - threshold + 1)]
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+
+
 def merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Ranges in order, joined where they touch."""
     out: list[tuple[int, int]] = []
@@ -144,19 +152,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Runs that share an anchor with others but are the only one of their kind have to be looked at closely.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    wanted = kinds.join(mixed, "anchor").select("at.*", "anchor", (F.col("n") == 1).alias("open"), F.ceil(F.col("kinds") / RUNS_PER_TASK).alias("parts"))
-    wanted = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("start", "size", "anchor", "open", "parts")).alias("runs"))
+    crowded = F.col("kinds") > RUNS_PER_TASK
+    few, many = mixed.agg(F.sum(F.when(~crowded, F.col("kinds"))), F.count_if(crowded)).first()
     same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["version"] == b["version"])
-    once = rows.join(wanted, same(rows, wanted)).select(rows["id"], rows["version"], "data", F.explode("runs").alias("run"))
-    once = once.select("id", "version", "run.*", F.expr(f"substring(data, run.start + 1, run.size + {threshold - 1})").alias("data"))
-    dealt = once.withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
-    tasks = (mixed.agg(F.sum("kinds")).first()[0] or 0) // RUNS_PER_TASK + 1
-    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("anchor", "part"), F.lit(tasks)))
+
+    def fetched(anchors: DataFrame) -> DataFrame:
+        """One run of each kind around these anchors, with its bytes."""
+        wanted = kinds.join(anchors.select("anchor"), "anchor").select("at.*", "anchor", (F.col("n") == 1).alias("open"))
+        wanted = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("start", "size", "anchor", "open")).alias("runs"))
+        once = rows.join(wanted, same(rows, wanted)).select(rows["id"], rows["version"], "data", F.explode("runs").alias("run"))
+        return once.select("id", "version", "run.*", F.expr(f"substring(data, run.start + 1, run.size + {threshold - 1})").alias("data"))
+
+    tasks = (few or 0) // RUNS_PER_TASK + 1
+    dealt = fetched(mixed.where(~crowded)).withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         # A repeated row brings its runs twice; they are the same place in the corpus for this comparison.
-        group = group.drop_duplicates(["id", "version", "start", "part"]).reset_index(drop=True)
-        found = shared_windows(group["data"].tolist(), threshold, *(group[c].to_numpy() for c in ("anchor", "part", "parts")))
+        group = group.drop_duplicates(["id", "version", "start"]).reset_index(drop=True)
+        found = shared_windows(group["data"].tolist(), threshold, group["anchor"].to_numpy())
         out = []
         for i, windows in enumerate(found):
             if group["open"][i] and len(windows):
@@ -167,7 +180,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         at = group["start"].to_numpy()[which]
         return pd.DataFrame({"id": group["id"].to_numpy()[which], "version": group["version"].to_numpy()[which], "low": at + low, "high": at + high})
 
+    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                found = [window_digests(d, threshold) for d in part.column(4).to_pylist()]
+                own = part.select([0, 1, 2, 3, 5]).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+                offset, digests = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found]), np.concatenate(found)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(offset), pa.array(digests[:, 0]), pa.array(digests[:, 1])],
+                    ["id", "version", "start", "open", "kind", "offset", "a", "b"])
+
     partly = dealt.groupBy("task").applyInPandas(compare, place + ", low int, high int")
+    if many:
+        crowd = fetched(mixed.where(crowded)).select("id", "version", "start", "open", "data", F.xxhash64("data").alias("kind"))
+        windows = saved(crowd, folder, "crowd").mapInArrow(cut_windows, place + ", start int, open boolean, kind long, offset int, a long, b long")
+        # A run holds no window twice, so a repeated one stands in runs of two kinds.
+        again = windows.groupBy("a", "b").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
+        # All windows of a run hold its anchor, so together they cover one stretch.
+        ends = windows.where("open").join(again, ["a", "b"], "left_semi").groupBy("id", "version", "start").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        partly = partly.unionByName(ends.select("id", "version", F.expr("start + low").alias("low"), F.expr(f"start + high + {threshold}").alias("high")))
     wholly = runs.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
     wholly = wholly.select("id", "version", F.col("start").alias("low"), F.expr(f"start + size + {threshold - 1}").alias("high"))
     cuts = wholly.unionByName(partly).groupBy("id", "version").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))

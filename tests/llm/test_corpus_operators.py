@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from cohortkit.llm import repeats
 from cohortkit.llm.graph import components
 from cohortkit.llm.mixing import draw, mix, permuted, targets
 from cohortkit.llm.neighbours import fit, nearest, usable
@@ -95,6 +96,24 @@ def test_windows_dealt_by_a_digit_are_the_same():
     assert [set().union(*(set(p[i].tolist()) for p in parts)) for i in range(len(runs))] == whole and any(whole)
 
 
+def test_no_task_holds_all_runs_of_a_common_anchor(spark, monkeypatch):
+    passage, tail = text_of(12)[:60], text_of(30)
+    # Different texts around one passage that is too short to be a repeat; only the first two go on alike.
+    texts = [text_of(20) + passage + (tail if i < 2 else text_of(30)) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(5, texts[5])], "doc_id long, text string")
+    expected = {tuple(r) for r in remove_repeats(docs, threshold=100).select("id", "n_removed", "n_spans", "kept").collect()}
+    assert {r[0] for r in expected if r[1]} == {0, 1, 5}
+    compared = repeats.shared_windows
+
+    def limited(runs, threshold, anchors, *more):
+        assert np.unique(anchors, return_counts=True)[1].max() <= 20
+        return compared(runs, threshold, anchors, *more)
+
+    monkeypatch.setattr(repeats, "shared_windows", limited)
+    monkeypatch.setattr(repeats, "RUNS_PER_TASK", 20)
+    assert {tuple(r) for r in remove_repeats(docs, threshold=100).select("id", "n_removed", "n_spans", "kept").collect()} == expected
+
+
 def test_mixture_reaches_its_targets(docs):
     # The first source stops at twice its size; the others share the rest one to two.
     assert targets([10, 100, 100], [3, 1, 2], 1.5, 2) == pytest.approx([20, 295 / 3, 590 / 3])
