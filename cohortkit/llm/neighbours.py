@@ -43,7 +43,7 @@ class ListIndex:
     border: float  # a vector also joins lists up to this many times as far as its nearest
     replicas: int
     ratio: float = 1.0
-    usual: float = 0.0  # median distance of a query to its nearest centroid; nearer ones count as this far
+    usual: float = 0.0  # distance of a query to its nearest centroid, as a median; nearer ones count as this far
 
     def lifted(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Vectors with the component that turns inner products into distances; queries have none of it."""
@@ -118,7 +118,11 @@ def fit(
     tried = rng.choice(len(sample), min(300, len(sample)), replace=False)
     queries = index.lifted(sample[tried], query=True)
     to_lists = np.sqrt(apart(queries, index.centroids))
+    nothing = 1e-6 * index.length  # rounding keeps equal points about this far apart
     index.usual = float(np.median(to_lists.min(1)))
+    if index.usual <= nothing:
+        # Most queries lie on a centroid, as many equal vectors do: the nearest other place gives the scale.
+        index.usual = float(np.median(np.where(to_lists > nothing, to_lists, index.length).min(1)))
     needed = []
     for i, q in enumerate(tried):
         scores = sample @ sample[q]
@@ -126,7 +130,8 @@ def fit(
         for other in np.argsort(-scores)[: min(k, len(sample) - 1)]:
             own = [c for _, c in index.near(points[other], border, 4 * replicas)[:replicas]]
             needed.append(to_lists[i, own].min() / max(index.usual, to_lists[i].min()))
-    index.ratio = float(np.quantile(needed, recall)) + 1e-9 if needed else 1.0
+    # Below 1, a query far from all lists would not even read its nearest one.
+    index.ratio = max(1.0, float(np.quantile(needed, recall))) + 1e-9 if needed else 1.0
     return index
 
 

@@ -146,6 +146,19 @@ def test_archives_return_every_page(spark):
         assert r["payload"] is None if i in (1, 2) else bytes(r["payload"]) == data
 
 
+@pytest.mark.parametrize("others", [0, 150])
+def test_nearest_of_equal_vectors(spark, others):
+    rows = [(i, [1.0, 0.0]) for i in range(450)] + [(450 + i, [0.5, i / 300]) for i in range(others)]
+    vectors = usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    index = fit(vectors)
+    assert 1 <= index.ratio < 10
+    found: dict = {}
+    for r in nearest(vectors, vectors.where("id % 50 = 0"), index, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["id"])
+    assert len(found) == len(rows) // 50 and all(len(f) == 5 for f in found.values())
+    assert found[0] == [1, 2, 3, 4, 5] and found[50] == [0, 1, 2, 3, 4]
+
+
 def test_nearest_vectors(spark):
     numbers = np.random.default_rng(2)
     x = numbers.normal(size=(900, 8)).round(3)
