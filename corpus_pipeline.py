@@ -33,16 +33,12 @@ def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = near_duplicates(docs)
-    others = groups.where("id != component").select(F.col("id").alias("other_id")).distinct()
-    kept = docs.join(others, docs["doc_id"] == F.col("other_id"), "left_anti")
-    repeated = groups.where("id = component").groupBy("id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    # Repeated rows are duplicates as well: one row stays for each id, and for each text without an id.
-    same = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
-    return kept.withColumn("row_key", same).dropDuplicates(["row_key"]).drop("row_key")
+    """One row of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    # Ids can repeat or be missing, so each row gets a key of its own, in the order of ids.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    keyed = saved(ordered.withColumn("row_key", F.monotonically_increasing_id()), run_folder(spark, "distinct"), "keyed")
+    first = near_duplicates(keyed, id_col="row_key").where("id = component").select(F.col("id").alias("first_key"))
+    return keyed.join(first, F.col("row_key") == F.col("first_key"), "left_semi").drop("row_key")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
