@@ -7,7 +7,7 @@ stage drops them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import read_corpus
@@ -51,13 +51,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document that the mixture takes from, with the words taken, twice where it takes them twice.
-
-    Rows that repeat an id all get what was taken from any of them.
-    """
-    pieces = mix(docs).pieces.groupBy("id").agg(F.collect_list(F.struct("round", "first_word", "words")).alias("taken_pieces"))
-    taken = docs.join(pieces.withColumnRenamed("id", "taken_id"), docs["doc_id"].eqNullSafe(F.col("taken_id")))
-    return _with_text(taken, taken_text(F.col("text"), F.col("taken_pieces"))).drop("taken_id", "taken_pieces")
+    """Each document that the mixture takes from, with the words taken, twice where it takes them twice."""
+    # Ids can repeat or be missing; id, text and a number among equal rows name a row, the same in every run.
+    version = F.xxhash64("text")
+    copy = F.row_number().over(Window.partitionBy("doc_id", "source", version).orderBy(F.lit(0)))
+    keyed = docs.withColumn("row_key", F.struct("doc_id", "source", version.alias("version"), copy.alias("copy")))
+    keyed = saved(keyed, run_folder(spark, "mixed"), "keyed")
+    pieces = mix(keyed, id_col="row_key").pieces.groupBy("id").agg(F.collect_list(F.struct("round", "first_word", "words")).alias("taken_pieces"))
+    taken = keyed.join(pieces.withColumnRenamed("id", "taken_key"), F.col("row_key") == F.col("taken_key"))
+    return _with_text(taken, taken_text(F.col("text"), F.col("taken_pieces"))).drop("row_key", "taken_key", "taken_pieces")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import keep_one_of_each
+from corpus_pipeline import keep_one_of_each, mix_sources
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -22,3 +22,12 @@ def test_one_row_stays_of_each_group(spark):
         assert out.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         found = [(r["doc_id"], r["text"]) for r in out.collect()]
         assert sorted(found, key=str) == sorted([(None, a), (7, b), (8, d), *kept], key=str)
+
+
+def test_documents_get_only_their_own_words(spark):
+    texts = [" ".join(f"{i}.{k}" for k in range(200 + 50 * i)) for i in range(8)]
+    rows = [(None if i % 2 else 5, t) for i, t in enumerate(texts)] + [(None, texts[1])]
+    out = [r["text"].split() for r in mix_sources(spark, documents(spark, rows), "").collect()]
+    size = sum(len(t.split()) for _, t in rows)
+    assert len(out) == len(rows) and sum(map(len, out)) == size * 3 // 2
+    assert all(words.count(w) <= 2 for words in out for w in words[:3])
