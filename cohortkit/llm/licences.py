@@ -1,7 +1,7 @@
 """Licence scan: identifier tags and notice phrases in texts, and what licence expressions allow.
 
 One Aho-Corasick pass over the words of a text finds the phrases of known licence notices and the words of the
-identifier tag. Behind a tag stands an expression such as ``(MIT OR Apache-2.0) AND GPL-3.0-only WITH
+identifier tag. Behind a tag, often with other text after it, stands an expression such as ``(MIT OR Apache-2.0) AND GPL-3.0-only WITH
 Classpath-exception-2.0``; a shunting-yard parser reads it with the usual precedence (WITH, AND, OR).
 """
 
@@ -40,8 +40,8 @@ FAMILIES = {
 OPEN = frozenset({"mit", "apache-2", "cc-by", "bsd", "isc", "cc0", "unlicense"})
 
 TAG = "spdx license identifier"
-TAG_LINE = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]*)")
-ATOM = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+TAG_START = re.compile(r"(?i)SPDX-License-Identifier:")
+ATOM = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # Small letters and digits stay, capitals become small, other ASCII separates words.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -95,6 +95,31 @@ def evaluate(expression: str, allowed: frozenset[str] = OPEN) -> tuple[set[str],
     return values[0]
 
 
+def leading_expression(text: str, at: int = 0) -> str:
+    """The longest well-formed expression that starts the rest of the line from ``at`` on; empty without one.
+
+    It ends before the first word or sign that can't continue it.
+    """
+    start, last, end, depth, want_value = None, at, at, 0, True
+    for found in ATOM.finditer(text, at):
+        atom, gap = found[0], text[last : found.start()]
+        if "\n" in gap or "\r" in gap or start is not None and gap.strip():
+            break
+        start = found.start() if start is None else start
+        if atom == "(" and want_value:
+            depth += 1
+        elif atom == ")" and not want_value and depth:
+            depth -= 1
+        elif atom not in "()" and (atom.lower() in PRECEDENCE) != want_value:
+            want_value = not want_value
+        else:
+            break
+        last = found.end()
+        if not want_value and not depth:
+            end = last
+    return text[start:end] if end > at else ""
+
+
 @lru_cache(maxsize=1)
 def _matcher() -> ahocorasick.Automaton:
     matcher = ahocorasick.Automaton()
@@ -120,9 +145,10 @@ def scan(text: str | None) -> dict:
             open_terms.append(None)
     labels, tags = {p["label"] for p in places}, []
     if None in open_terms:
-        for found in TAG_LINE.findall(text):
+        for tag in TAG_START.finditer(text):
+            found = leading_expression(text, tag.end())
             if (value := evaluate(found)) is not None:
-                tags.append(found.strip())
+                tags.append(found)
                 labels |= value[0]
                 open_terms.append(value[1])
     terms = [t for t in open_terms if t is not None]
@@ -145,7 +171,8 @@ def licence_scan(text: Column) -> Column:
     ``n_words``; ``places`` (each notice phrase with its first word's number, from 0, and its label);
     ``expressions`` behind identifier tags; ``labels`` (distinct, sorted); ``open`` (whether every notice and
     expression allows open reuse; null without any); ``score`` (0 to 1, how sure it is that a licence is named).
-    A null text counts as empty; a malformed expression is ignored.
+    A null text counts as empty. An expression ends where the text behind it can't continue it; a tag without a
+    well-formed one is ignored.
     """
     kind = ("n_words long, places array<struct<phrase: string, word: bigint, label: string>>, "
             "expressions array<string>, labels array<string>, open boolean, score double")

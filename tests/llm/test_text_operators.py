@@ -97,6 +97,21 @@ def test_licences(spark):
     assert [evaluate(x) for x in ("", "MIT OR", "(MIT", "MIT)", "MIT ISC", "AND MIT")] == [None] * 6
 
 
+def test_licence_tags_within_other_text(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT - see LICENSE": ["MIT"],
+        "/* SPDX-License-Identifier: (MIT OR ISC) AND BSD-3-Clause */ int x;": ["(MIT OR ISC) AND BSD-3-Clause"],
+        "One line. SPDX-License-Identifier: ISC. And more. SPDX-License-Identifier: GPL-2.0+ or": ["ISC", "GPL-2.0+"],
+        "SPDX-License-Identifier: MIT OR\nISC": ["MIT"],
+        "SPDX-License-Identifier: MIT) (ISC": ["MIT"],
+        "SPDX-License-Identifier: (MIT see LICENSE": [],
+        "SPDX-License-Identifier:\nMIT": [],
+    }
+    out = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licence_scan(F.col("text")).alias("s")).collect()
+    assert {r["text"]: r["s"]["expressions"] for r in out} == texts
+    assert out[0]["s"]["labels"] == ["mit"] and out[0]["s"]["open"] and out[0]["s"]["score"] > 0.9
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
