@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.collocations import collocations
 from cohortkit.llm.common import read_corpus
+from cohortkit.llm.language_model import score_texts
 from cohortkit.llm.licences import licence_scan
 from cohortkit.llm.mixing import mix
 from cohortkit.llm.neighbours import fit, nearest, usable
@@ -15,6 +19,7 @@ from cohortkit.llm.quality import fails_base, is_prose, text_quality
 from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.simhash import near_duplicates
 from cohortkit.llm.token_store import read_tokens, write_tokens
+from cohortkit.llm.vector_codes import encode_vectors
 from cohortkit.llm.warc import normalise_archives, read_archives, write_archives
 from cohortkit.session import run_folder
 
@@ -113,3 +118,27 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     of_kind = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
     counts = [of_kind(i).alias(f"n_{k}") for i, k in enumerate(KINDS[:STRICT])]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of each language."""
+    return collocations(read_corpus(spark, data_dir, "documents")).withColumnRenamed("group", "lang")
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, their errors alone and by label, and a digest of the codebooks."""
+    codes, books = encode_vectors(read_corpus(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    rows = codes.select(F.col("id").alias("vec_id"), code.alias("code"), error.alias("error"), "label")
+    labels = rows.groupBy(F.col("label").alias("its_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("its_label"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document under a language model that learns from six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return score_texts(read_corpus(spark, data_dir, "documents"), ~held_out).select(
+        F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
