@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cohortkit.functions.text import strip_unicode
 
 # Accepted hand-typed date forms and their rewrite to year-month-day. Two-digit years 00-29 are 20xx and
-# 30-99 are 19xx; the ISO form may carry a time of day, which is dropped.
+# 30-99 are 19xx; the ISO form has two digits for month and day and may carry a real time of day, which is dropped.
 DAYFIRST_FORMS = (
     (r"^(\d{1,2})/(\d{1,2})/([0-2]\d)$", "20$3-$2-$1"),
     (r"^(\d{1,2})/(\d{1,2})/([3-9]\d)$", "19$3-$2-$1"),
     (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1"),
     (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", "$3-$2-$1"),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$", "$1-$2-$3"),
+    (r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?$", "$1-$2-$3"),
 )
 _ANY_DAYFIRST_FORM = "|".join(f"(?:{pattern})" for pattern, _ in DAYFIRST_FORMS)
 

@@ -6,6 +6,7 @@ columns, which collects a single row of counts.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from itertools import count
 
@@ -22,12 +23,14 @@ from cohortkit.schemas import struct_of
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename columns to plain words joined by ``_``; a name that is taken gets the next free number.
 
-    Accents are dropped, other signs deleted, and a name without letters or digits becomes ``column``.
+    Accented letters and signs that stand for letters become plain ones (``Nº`` is ``no``), punctuation and anything
+    else outside ASCII is deleted, and a name of which nothing is left becomes ``column``.
     """
     names: list[str] = []
     for header in df.columns:
-        letters = (ch for ch in unicodedata.normalize("NFD", header.replace("_", " ")) if ch.isascii())
-        name = "_".join("".join(ch for ch in letters if ch.isalnum() or ch.isspace()).lower().split()) or "column"
+        letters = (ch for ch in unicodedata.normalize("NFKD", header) if ch.isascii())
+        plain = "".join(ch for ch in letters if ch.isalnum() or ch.isspace() or ch == "_")
+        name = re.sub(r"[\s_]+", "_", plain.strip().lower()) or "column"
         numbered = (f"{name}_{n}" for n in count(2))
         names.append(name if name not in names else next(c for c in numbered if c not in names))
     return df.toDF(*names)

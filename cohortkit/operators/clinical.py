@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cohortkit.functions.dates import month_start
 from cohortkit.functions.sketches import approx_distinct
 from cohortkit.functions.text import contains_any, starts_with_any
 from cohortkit.operators.sequencing import hour_bucket, number_within_groups
-from cohortkit.operators.temporal import half_open, interval_join, trailing_days
+from cohortkit.operators.temporal import half_open, interval_join, lowest_before, trailing_days
 
 
 def code_lookup(df: DataFrame, code_col: str, descr_col: str, terms) -> DataFrame:
@@ -231,11 +231,12 @@ def attach_episode_by_time(episodes: DataFrame, rc: DataFrame, as_of: datetime =
 
 
 def loinc_mapping(labs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the LOINC code and canonical units of each lab test; values are not converted."""
-    dic = dictionary.select(
-        "lab_sap_ref", "loinc_code", F.col("units").alias("loinc_units")
-    ).dropDuplicates(["lab_sap_ref"])
-    return labs.join(dic, "lab_sap_ref", "left")
+    """Add the LOINC code and canonical units of each lab test; values are not converted.
+
+    A test listed more than once takes the entry with the last code in text order, a missing code coming first.
+    """
+    dic = dictionary.groupBy("lab_sap_ref").agg(F.max(F.struct("loinc_code", F.col("units").alias("canonical_units"))).alias("_d"))
+    return labs.join(dic.select("lab_sap_ref", "_d.*"), "lab_sap_ref", "left")
 
 
 def culture_sensitivities(micro: DataFrame, antibiograms: DataFrame) -> DataFrame:
@@ -263,13 +264,39 @@ def attach_episode(events: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def pathology_findings(samples: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Pair the location (``L``) and histology (``M``) findings of each pathology sample.
+    """Each sample with its findings, location (``L``) and histology (``M``) paired by their time.
+
+    Half a finding keeps NULLs in its other half, a time that is missing pairs with nothing, and a sample without
+    findings keeps one row. Output rows are distinct.
+    """
+    found = ["case_ref", "sample_ref", "diag_date"]
+
+    def half(diag_type: str, name: str) -> DataFrame:
+        rows = diagnoses.where(F.col("diag_type") == diag_type)
+        return rows.select(*found, F.col("diag_code").alias(f"{name}_code"), F.col("diag_descr").alias(f"{name}_descr")).distinct()
+
+    findings = half("L", "location").join(half("M", "histology"), found, "full")
+    return samples.distinct().join(findings, ["case_ref", "sample_ref"], "left").distinct()
+
+
+#: How results are compared, so that 1.1 is 0.8 + 0.3.
+RESULT_DECIMALS = "decimal(30,10)"
+
+
+def kidney_injury(labs: DataFrame, creatinine: str = "LAB1101", units: str = "mg/dL") -> DataFrame:
+    """Creatinine results that show acute kidney injury, with its stage from 1 to 3.
 
-    Findings are reduced per (case, sample) to sorted code sets, an aggregate combined map-side, then
-    joined to the sample rows.
+    A result shows injury if it lies 0.3 above the lowest of the 48 hours before it, or at 1.5 times the lowest of the
+    7 days before. Stage 2 is twice that lowest result, stage 3 three times or 4 and more. Of several results taken at
+    one moment the highest counts. Comparisons are exact in decimals.
     """
-    findings = diagnoses.groupBy("case_ref", "sample_ref").agg(
-        F.array_sort(F.collect_set(F.when(F.col("diag_type") == "L", F.col("diag_code")))).alias("locations"),
-        F.array_sort(F.collect_set(F.when(F.col("diag_type") == "M", F.col("diag_code")))).alias("histologies"),
+    value = F.col("result_num").try_cast(RESULT_DECIMALS)
+    rows = labs.where((F.col("lab_sap_ref") == creatinine) & (F.col("units") == units) & (value > 0))
+    results = rows.groupBy("patient_ref", "extrac_date").agg(F.max(value).alias("value"))
+    low = lowest_before(results, "patient_ref", "extrac_date", "value", {"low_48h": timedelta(hours=48), "low_7d": timedelta(days=7)})
+    v, low_48h, low_7d = F.col("value"), F.col("low_48h"), F.col("low_7d")
+    stage = F.when((v >= 3 * low_7d) | (v >= 4), 3).when(v >= 2 * low_7d, 2).otherwise(1)
+    return low.where((v >= low_48h + F.lit("0.3").cast("decimal(2,1)")) | (2 * v >= 3 * low_7d)).select(
+        "patient_ref", "extrac_date", v.cast("double").alias("result_num"), low_48h.cast("double").alias("low_48h"),
+        low_7d.cast("double").alias("low_7d"), stage.alias("stage"),
     )
-    return samples.join(findings, ["case_ref", "sample_ref"], "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, INPATIENT_TYPES, REPORT_SEX_DEFAULT, REPORT_SEX_LABELS
@@ -319,3 +319,29 @@ def care_spells(
     return join_groups(spells, stats, ["patient_ref", "spell_no"]).select(
         "patient_ref", "episode_ref", "spell_no", "spell_start", "spell_end", "spell_episodes"
     )
+
+
+def readmissions(
+    episodes: DataFrame, deaths: DataFrame, within: timedelta = timedelta(days=30), as_of: datetime = AS_OF,
+    hospital_types: tuple[str, ...] = INPATIENT_TYPES,
+) -> DataFrame:
+    """Each completed hospital spell with the patient's next one and whether it began ``within`` the time after discharge.
+
+    A hospital spell is a care spell with an inpatient episode. Spells with an open episode, and those whose patient
+    had died by their end, give no row but can be the next one. ``readmitted`` is NULL while it is too early to tell.
+    """
+    kinds = episodes.select("patient_ref", "episode_ref", "episode_type_ref", "end_date").distinct()
+    spells = care_spells(episodes, as_of=as_of).join(kinds, ["patient_ref", "episode_ref"])
+    stays = spells.groupBy("patient_ref", "spell_no", "spell_start", "spell_end").agg(
+        F.bool_or(F.col("episode_type_ref").isin(list(hospital_types))).alias("_hospital"), F.bool_or(F.col("end_date").isNull()).alias("_open")
+    ).where("_hospital")
+    following = F.lead("spell_start").over(Window.partitionBy("patient_ref").orderBy("spell_no"))
+    died = deaths.groupBy("patient_ref").agg(F.min("exitus_date").alias("_died"))
+    ended = stays.withColumn("next_start", following).where("not _open").join(died, "patient_ref", "left")
+    ended = ended.where(F.coalesce(F.col("_died") > F.col("spell_end").cast("date"), F.lit(True)))
+    limit = F.col("spell_end") + F.expr(f"INTERVAL {int(within.total_seconds())} SECONDS")
+    readmitted = F.when(F.col("next_start") <= limit, True).when(limit > ntz(as_of), F.lit(None)).otherwise(False)
+    return ended.select(
+        "patient_ref", "spell_no", "spell_start", "spell_end", "next_start",
+        whole_units("DAY", "spell_end", "next_start").alias("days_to_next"), readmitted.alias("readmitted"),
+    )

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF
-from cohortkit.functions.dates import ntz
+from cohortkit.functions.dates import ntz, wall_clock_micros
 
 
 def effective_end(end_col: str = "end_date", as_of: datetime = AS_OF) -> Column:
@@ -182,3 +182,18 @@ def interval_join(
         & (pts[time_col] < F.coalesce(iv[end], ntz(as_of)))
     )
     return pts.join(iv, cond, how).drop("_iv_key", "_iv_bucket", "_pt_bucket")
+
+
+def lowest_before(df: DataFrame, key: str, time_col: str, value_col: str, spans: dict[str, timedelta]) -> DataFrame:
+    """Add, for each named span, the key's lowest value at earlier times that lie at most that span before the row.
+
+    Time is cut into periods as long as the longest span, and each row is also shown to the next period. So a key with
+    a very long history is scanned period by period in different tasks, and every row still sees all it needs.
+    """
+    longest = max(spans.values()) // timedelta(microseconds=1)
+    micros = wall_clock_micros(time_col)
+    period = F.floor(micros / longest)
+    rows = df.withColumn("_at", micros).withColumn("_shown", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_period", period + F.col("_shown"))
+    order = Window.partitionBy(key, "_period").orderBy("_at")
+    lows = {name: F.min(value_col).over(order.rangeBetween(-(span // timedelta(microseconds=1)), -1)) for name, span in spans.items()}
+    return rows.withColumns(lows).where("_shown = 0").drop("_at", "_shown", "_period")

@@ -6,7 +6,7 @@ values a routine run uses.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from cohortkit.codesets import (
     VITAL_SIGN_CODES,
 )
 from cohortkit.operators import clinical as ops
+from cohortkit.operators.cleaning import rename_identifiers as rename_keys
+from cohortkit.operators.infections import antibiogram_report, outbreaks
 from cohortkit.operators.temporal import half_open
 from cohortkit.session import run_folder
 from cohortkit.sources.files import write_partitioned
@@ -164,3 +166,65 @@ def attach_episode_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "patient_ref", "episode_ref", "extrac_date", "lab_sap_ref", "result_num", "result_txt", "episode_type_ref",
         "episode_start", "episode_end",
     )
+
+
+def rename_identifiers(spark: SparkSession, data_dir: str, table: str = "provisions") -> DataFrame:
+    """A warehouse table under the key names of the record-number schema (``nhc``, ``episode_sap``)."""
+    return rename_keys(read_table(spark, data_dir, table))
+
+
+def loinc_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lab result with its test's LOINC code and canonical units."""
+    labs = read_table(spark, data_dir, "labs").select(
+        "patient_ref", "episode_ref", "extrac_date", "lab_sap_ref", "lab_descr", "result_num", "result_txt", "units"
+    )
+    return ops.loinc_mapping(labs, read_table(spark, data_dir, "dic_lab_loinc")).select(*labs.columns, "loinc_code", "canonical_units")
+
+
+def records_of(spark: SparkSession, data_dir: str, table: str, record: str) -> DataFrame:
+    """The rows of one kind from a table that holds several."""
+    return read_table(spark, data_dir, table).where(F.col("record") == record)
+
+
+def surgery_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surgeries with each team member and timed event, by patient and time."""
+    kind = lambda record, *columns: records_of(spark, data_dir, "surgeries", record).select(*columns)
+    surgery = kind("surgery", "patient_ref", "episode_ref", "surgery_ref", "surgery_code", "surgery_code_descr", "start_date", "end_date", "operating_room")
+    team, events = kind("surgery_team", "surgery_ref", "task_descr"), kind("surgery_timestamps", "surgery_ref", "event_descr", "event_timestamp")
+    found = ops.surgery_detail(surgery, team, events).select(*surgery.columns, "task_descr", "event_descr", "event_timestamp")
+    return found.orderBy("patient_ref", "start_date", "event_timestamp")
+
+
+def pathology_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pathology sample with its findings, location and histology in one row."""
+    samples = records_of(spark, data_dir, "pathology", "pathology_sample").select(
+        "patient_ref", "episode_ref", "case_ref", "case_date", "sample_ref", "sample_descr"
+    )
+    diagnoses = records_of(spark, data_dir, "pathology", "pathology_diagnostic")
+    return ops.pathology_findings(samples, diagnoses).select(
+        *samples.columns, "diag_date", "location_code", "location_descr", "histology_code", "histology_descr"
+    )
+
+
+def kidney_injury(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatinine results that show acute kidney injury, staged."""
+    return ops.kidney_injury(read_table(spark, data_dir, "labs"))
+
+
+def culture_sensitivities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive cultures with each tested antibiotic's result."""
+    cultures = records_of(spark, data_dir, "microbiology", "micro").select(
+        "patient_ref", "episode_ref", "extrac_date", "micro_ref", "micro_descr", "antibiogram_ref", "positive"
+    )
+    tests = records_of(spark, data_dir, "microbiology", "antibiograms").select("patient_ref", "antibiogram_ref", "antibiotic_descr", "sensitivity")
+    return ops.culture_sensitivities(cultures, tests).select(*cultures.columns[:-1], "antibiotic_descr", "sensitivity")
+
+
+def hospital_antibiogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly share of each microbe's cultures that every antibiotic still works against."""
+    return antibiogram_report(*(records_of(spark, data_dir, "microbiology", kind) for kind in ("micro", "antibiograms")))
+
+
+def outbreak_clusters(spark: SparkSession, data_dir: str, within: timedelta = timedelta(days=14)) -> DataFrame:
+    """Positive cultures of patients who may have passed a microbe on, by group."""
+    return outbreaks(records_of(spark, data_dir, "microbiology", "micro"), read_table(spark, data_dir, "movements"), within, AS_OF)

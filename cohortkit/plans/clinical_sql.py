@@ -132,3 +132,74 @@ SELECT l.patient_ref, l.episode_ref, l.extrac_date, l.lab_sap_ref, l.result_num,
 FROM labs l LEFT JOIN (SELECT DISTINCT * FROM episodes) e
   ON l.patient_ref = e.patient_ref AND l.episode_ref = e.episode_ref
 """
+
+RENAME_IDENTIFIERS_SQL = "SELECT * RENAME (patient_ref AS nhc, episode_ref AS episode_sap) FROM provisions"
+
+LOINC_MAPPING_SQL = """
+SELECT l.patient_ref, l.episode_ref, l.extrac_date, l.lab_sap_ref, l.lab_descr, l.result_num, l.result_txt, l.units,
+       d.loinc_code, d.units AS canonical_units
+FROM labs l LEFT JOIN dic_lab_loinc d ON d.lab_sap_ref = l.lab_sap_ref
+"""
+
+SURGERY_DETAIL_SQL = """
+SELECT s.patient_ref, s.episode_ref, s.surgery_ref, s.surgery_code, s.surgery_code_descr, s.start_date, s.end_date,
+       s.operating_room, t.task_descr, e.event_descr, e.event_timestamp
+FROM surgeries s
+LEFT JOIN surgeries t ON t.record = 'surgery_team' AND t.surgery_ref = s.surgery_ref
+LEFT JOIN surgeries e ON e.record = 'surgery_timestamps' AND e.surgery_ref = s.surgery_ref
+WHERE s.record = 'surgery'
+"""
+
+PATHOLOGY_FINDINGS_SQL = """
+WITH place AS (SELECT * FROM pathology WHERE record = 'pathology_diagnostic' AND diag_type = 'L'),
+histology AS (SELECT * FROM pathology WHERE record = 'pathology_diagnostic' AND diag_type = 'M'),
+findings AS (
+  SELECT coalesce(l.case_ref, h.case_ref) AS case_ref, coalesce(l.sample_ref, h.sample_ref) AS sample_ref,
+         coalesce(l.diag_date, h.diag_date) AS diag_date, l.diag_code AS location_code, l.diag_descr AS location_descr,
+         h.diag_code AS histology_code, h.diag_descr AS histology_descr
+  FROM place l FULL JOIN histology h ON l.case_ref = h.case_ref AND l.sample_ref = h.sample_ref AND l.diag_date = h.diag_date
+)
+SELECT DISTINCT s.patient_ref, s.episode_ref, s.case_ref, s.case_date, s.sample_ref, s.sample_descr, f.diag_date,
+       f.location_code, f.location_descr, f.histology_code, f.histology_descr
+FROM pathology s LEFT JOIN findings f ON f.case_ref = s.case_ref AND f.sample_ref = s.sample_ref
+WHERE s.record = 'pathology_sample'
+"""
+
+KIDNEY_INJURY_SQL = """
+WITH results AS (
+  SELECT patient_ref, extrac_date, max(CAST(result_num AS DECIMAL(18, 6))) AS v FROM labs
+  WHERE lab_sap_ref = 'LAB1101' AND units = 'mg/dL' AND result_num > 0 AND isfinite(result_num) GROUP BY ALL
+),
+lows AS (
+  SELECT r.patient_ref, r.extrac_date, r.v, min(b.v) AS low_7d, min(b.v) FILTER (b.extrac_date >= r.extrac_date - INTERVAL 48 HOUR) AS low_48h
+  FROM results r JOIN results b ON b.patient_ref = r.patient_ref AND b.extrac_date < r.extrac_date AND b.extrac_date >= r.extrac_date - INTERVAL 7 DAY
+  GROUP BY ALL
+)
+SELECT patient_ref, extrac_date, CAST(v AS DOUBLE) AS result_num, CAST(low_48h AS DOUBLE) AS low_48h, CAST(low_7d AS DOUBLE) AS low_7d,
+       CASE WHEN v >= 3 * low_7d OR v >= 4 THEN 3 WHEN v >= 2 * low_7d THEN 2 ELSE 1 END AS stage
+FROM lows WHERE v >= low_48h + 0.3 OR 2 * v >= 3 * low_7d
+"""
+
+CULTURE_SENSITIVITIES_SQL = """
+SELECT m.patient_ref, m.episode_ref, m.extrac_date, m.micro_ref, m.micro_descr, m.antibiogram_ref, a.antibiotic_descr, a.sensitivity
+FROM microbiology m JOIN microbiology a ON a.record = 'antibiograms' AND a.patient_ref = m.patient_ref AND a.antibiogram_ref = m.antibiogram_ref
+WHERE m.record = 'micro' AND m.positive = 'X'
+"""
+
+HOSPITAL_ANTIBIOGRAM_SQL = """
+WITH tests AS (
+  SELECT m.patient_ref, m.micro_ref, year(m.extrac_date) AS year, m.extrac_date, m.antibiogram_ref, a.antibiotic_ref, a.sensitivity
+  FROM microbiology m JOIN microbiology a ON a.record = 'antibiograms' AND a.patient_ref = m.patient_ref AND a.antibiogram_ref = m.antibiogram_ref
+  WHERE m.record = 'micro' AND m.positive = 'X' AND m.micro_ref IS NOT NULL AND a.antibiotic_ref IS NOT NULL AND a.sensitivity IN ('S', 'R')
+),
+first_culture AS (
+  SELECT * FROM tests
+  QUALIFY rank() OVER (PARTITION BY patient_ref, micro_ref, year ORDER BY extrac_date, antibiogram_ref) = 1
+),
+results AS (
+  SELECT patient_ref, micro_ref, year, antibiotic_ref, bool_and(sensitivity = 'S') AS works FROM first_culture GROUP BY ALL
+)
+SELECT CAST(year AS INTEGER) AS year, micro_ref, antibiotic_ref, count(*) AS tested, count(*) FILTER (works) AS susceptible,
+       100.0 * count(*) FILTER (works) / count(*) AS pct_susceptible
+FROM results GROUP BY ALL
+"""

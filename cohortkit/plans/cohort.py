@@ -8,12 +8,15 @@ return the rows read back from what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.codesets import (
     ABDOMINAL_CT_CODES,
     ABDOMINAL_MRI_CODES,
+    AS_OF,
     COHORT_SEX_LABELS,
     CT_LEVEL2,
     MODALITY_LABELS,
@@ -21,7 +24,7 @@ from cohortkit.codesets import (
     STATUS_WINDOWS,
 )
 from cohortkit.functions.codes import decode
-from cohortkit.functions.dates import day_offset, time_of_day
+from cohortkit.functions.dates import date_lit, day_offset, time_of_day
 from cohortkit.operators.cleaning import (
     clean_cohort,
     conform_columns,
@@ -31,8 +34,11 @@ from cohortkit.operators.cleaning import (
     profile_table,
     value_counts,
 )
+from cohortkit.operators.nearest import nearest_by_date
 from cohortkit.operators.notes import matching_sections
+from cohortkit.operators.release import release_tables
 from cohortkit.operators.sequencing import hour_bucket, number_within_groups
+from cohortkit.operators.survival import survival_curve
 from cohortkit.operators.temporal import anchor_window_join, label_window_join, window_table
 from cohortkit.schemas import CLEAN_COHORT_SCHEMA, CT_EXTRACT_SCHEMA, struct_of
 from cohortkit.session import run_folder
@@ -424,3 +430,58 @@ def cohort_notes_search(spark: SparkSession, data_dir: str, pattern: str = NOTE_
         "inner",
     )
     return joined.select("estado", "nhc", "report_id", "creation_date", "section_id", "section_snippet").distinct()
+
+
+# --- comparison groups, survival and release ----------------------------------------------------
+
+
+def matched_controls(spark: SparkSession, data_dir: str, status: str = "CRC", controls: int = 4, max_days: int = 365) -> DataFrame:
+    """For each cohort patient of a status, the patients outside the cohort of the same sex born nearest to them."""
+    cohort = status_cohort(spark, data_dir).select(F.col("sap").alias("patient_ref"), "status")
+    people = read_table(spark, data_dir, "demographics").select("patient_ref", "birth_date", "sex")
+    cases = people.join(cohort.where(F.col("status") == status), "patient_ref").where(F.col("sex").isin(list(COHORT_SEX_LABELS)))
+    others = people.join(cohort, "patient_ref", "left_anti")
+    near = nearest_by_date(cases, others, "sex", "birth_date", "patient_ref", controls, max_days)
+    return cases.join(near, ["sex", "birth_date"]).select(
+        F.col("patient_ref").alias("nhc"), "match_no", F.col("match").alias("control_ref"), "days_apart"
+    )
+
+
+COHORT_STATUSES = tuple(STATUS_WINDOWS)
+
+
+def cohort_survival(spark: SparkSession, data_dir: str, statuses=COHORT_STATUSES, as_of: datetime = AS_OF) -> DataFrame:
+    """Survival of the cohort from each patient's anchor date, followed until death or ``as_of``.
+
+    A death date corrected later counts as last loaded; patients who had died before their anchor date are left out.
+    """
+    cleaned, _ = cleaned_sheet(spark, data_dir)
+    end, anchor, died = date_lit(as_of.date()), F.col("data_donacio"), F.col("died")
+    cohort = prepare_cohort(cleaned, keep=("data_donacio",)).where(F.col("status").isin(list(statuses)) & (anchor < end))
+    known = read_table(spark, data_dir, "demographics").select(F.col("patient_ref").alias("sap"))
+    last_loaded = F.struct("load_date", -F.unix_date("exitus_date"))
+    deaths = read_table(spark, data_dir, "exitus").groupBy(F.col("patient_ref").alias("sap")).agg(F.max_by("exitus_date", last_loaded).alias("died"))
+    people = cohort.join(known, "sap", "left_semi").join(deaths, "sap", "left").where(died.isNull() | (died >= anchor))
+    followed = people.select("status", day_offset(anchor, F.least(died, end)).alias("days"), F.coalesce(died <= end, F.lit(False)).alias("dead"))
+    return survival_curve(followed, "status", "days", "dead")
+
+
+RELEASED_TABLES = (
+    "demographics", "exitus", "episodes", "movements", "provisions", "procedures", "labs", "rc", "prescriptions",
+    "administrations", "microbiology", "surgeries", "pathology",
+)
+
+
+def cohort_data_release(
+    spark: SparkSession, data_dir: str, statuses=COHORT_STATUSES, tables=RELEASED_TABLES, out_dir: str | None = None, keys_dir: str | None = None,
+) -> DataFrame:
+    """Write all that the warehouse holds on the cohort, under release numbers, and count what each table releases.
+
+    The lists that lead back to patients and episodes go to ``keys_dir``, which must not be handed over.
+    """
+    cohort = status_cohort(spark, data_dir).where(F.col("status").isin(list(statuses))).select(F.col("sap").alias("patient_ref"))
+    known = read_table(spark, data_dir, "demographics").select("patient_ref")
+    return release_tables(
+        {t: read_table(spark, data_dir, t) for t in tables}, cohort.join(known, "patient_ref", "left_semi"),
+        out_dir or run_folder(spark, "cohort_data_release"), keys_dir or run_folder(spark, "cohort_release_keys"),
+    )

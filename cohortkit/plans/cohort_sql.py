@@ -16,7 +16,7 @@ def _dayfirst(col: str) -> str:
     s = _trim(col)
     slash = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
     dash = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-    iso = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+    iso = r"^(\d{4})-(\d{2})-(\d{2})([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
 
     def part(p: str, i: int) -> str:
         return f"CAST(regexp_extract({s}, '{p}', {i}) AS INTEGER)"
@@ -243,3 +243,57 @@ SELECT DISTINCT pw.estado, pw.nhc, h.report_id, h.creation_date, h.section_id, h
 FROM pw JOIN hits h ON h.patient_ref = CAST(pw.nhc AS VARCHAR)
  AND h.creation_date >= CAST(pw.lo AS DATE) AND h.creation_date < CAST(pw.hi AS DATE)
 """
+
+MATCHED_CONTROLS_SQL = PREPARED_CTE + """,
+cases AS (
+  SELECT d.patient_ref, d.sex, d.birth_date FROM demographics d JOIN prepared p ON p.sap = d.patient_ref
+  WHERE p.status = 'CRC' AND d.sex IN (1, 2, 3) AND d.birth_date IS NOT NULL
+),
+others AS (SELECT * FROM demographics WHERE birth_date IS NOT NULL AND patient_ref NOT IN (SELECT sap FROM prepared)),
+ranked AS (
+  SELECT c.patient_ref AS nhc, o.patient_ref AS control_ref, CAST(o.birth_date - c.birth_date AS INTEGER) AS days_apart,
+         row_number() OVER (PARTITION BY c.patient_ref ORDER BY abs(o.birth_date - c.birth_date), o.patient_ref) AS match_no
+  FROM cases c JOIN others o ON o.sex = c.sex AND abs(o.birth_date - c.birth_date) <= 365
+)
+SELECT nhc, CAST(match_no AS INTEGER) AS match_no, control_ref, days_apart FROM ranked WHERE match_no <= 4
+"""
+
+COHORT_SURVIVAL_SQL = CLEANED_SHEET_CTE + """,
+first_rows AS (
+  SELECT sap, status, data_donacio FROM clean WHERE sap IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sap ORDER BY fila) = 1
+),
+deaths AS (
+  SELECT patient_ref, exitus_date FROM exitus
+  QUALIFY row_number() OVER (PARTITION BY patient_ref ORDER BY load_date DESC, exitus_date) = 1
+),
+people AS (
+  SELECT f.status, CAST(least(coalesce(d.exitus_date, DATE '2026-01-01'), DATE '2026-01-01') - f.data_donacio AS INTEGER) AS days,
+         coalesce(d.exitus_date <= DATE '2026-01-01', false) AS died
+  FROM first_rows f LEFT JOIN deaths d ON d.patient_ref = f.sap
+  WHERE f.status IN ('CRC', 'LynchP') AND f.data_donacio < DATE '2026-01-01' AND f.sap IN (SELECT patient_ref FROM demographics)
+    AND (d.exitus_date IS NULL OR d.exitus_date >= f.data_donacio)
+),
+steps AS (
+  SELECT p.status, p.days, count(*) FILTER (p.died) AS deaths,
+         (SELECT count(*) FROM people q WHERE q.status = p.status AND q.days >= p.days) AS at_risk
+  FROM people p GROUP BY p.status, p.days HAVING count(*) FILTER (p.died) > 0
+)
+SELECT status, days, at_risk, deaths, product(1 - deaths / at_risk) OVER (PARTITION BY status ORDER BY days) AS survival FROM steps
+"""
+
+
+def _released(table: str) -> str:
+    episodes = "0" if table in ("demographics", "exitus") else "count(DISTINCT episode_ref)"
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows, count(DISTINCT patient_ref) AS patients, {episodes} AS episodes "
+        f"FROM (SELECT DISTINCT * FROM {table} WHERE patient_ref IN (SELECT sap FROM released))"
+    )
+
+
+COHORT_DATA_RELEASE_SQL = PREPARED_CTE + """,
+released AS (SELECT sap FROM prepared WHERE status IN ('CRC', 'LynchP') AND sap IN (SELECT patient_ref FROM demographics))
+""" + "\nUNION ALL ".join(map(_released, (
+    "demographics", "exitus", "episodes", "movements", "provisions", "procedures", "labs", "rc", "prescriptions",
+    "administrations", "microbiology", "surgeries", "pathology",
+)))

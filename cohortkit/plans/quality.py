@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import quality as ops
-from cohortkit.schemas import TABLE_SCHEMAS
 from cohortkit.session import run_folder
 from cohortkit.sources.warehouse import read_table
 
+LOADED_TABLES = (
+    "cohort_sheet", "demographics", "exitus", "episodes", "movements", "provisions", "procedures", "labs", "rc",
+    "prescriptions", "administrations", "clinical_reports",
+)
 FACT_TABLES = ("movements", "provisions", "procedures", "labs", "prescriptions", "administrations")
 
 
@@ -32,6 +35,6 @@ def orphan_references(spark: SparkSession, data_dir: str, tables=FACT_TABLES) ->
     return ops.orphan_references(read_table(spark, data_dir, "episodes"), facts)
 
 
-def duplicate_load_audit(spark: SparkSession, data_dir: str, tables=tuple(TABLE_SCHEMAS)) -> DataFrame:
+def duplicate_load_audit(spark: SparkSession, data_dir: str, tables=LOADED_TABLES) -> DataFrame:
     """Rows, distinct rows and surplus copies of each warehouse table."""
     return ops.duplicate_load_audit({t: read_table(spark, data_dir, t) for t in tables})

@@ -6,13 +6,14 @@ are the G7E and G7W wards over 2024, with open movements running to ``AS_OF``.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.codesets import ANTIBACTERIAL_ATC, AS_OF
 from cohortkit.operators import stays as ops
+from cohortkit.operators.census import daily_census
 from cohortkit.operators.temporal import interval_join
 from cohortkit.session import run_folder
 from cohortkit.sources.warehouse import read_table
@@ -144,3 +145,13 @@ def stay_antibiotic_exposure(spark: SparkSession, data_dir: str, atc_prefix: str
         F.min("administration_date").alias("first_dose"),
         F.countDistinct(F.to_date("administration_date")).alias("dose_days"),
     )
+
+
+def daily_unit_census(spark: SparkSession, data_dir: str, first: date = date(2015, 1, 1), last: date = date(2025, 12, 31)) -> DataFrame:
+    """Patients and occupied beds of each unit at every midnight."""
+    return daily_census(read_table(spark, data_dir, "movements"), first, last, AS_OF)
+
+
+def hospital_readmissions(spark: SparkSession, data_dir: str, within: timedelta = timedelta(days=30)) -> DataFrame:
+    """Completed hospital spells with the patient's next one and whether it came within 30 days."""
+    return ops.readmissions(read_table(spark, data_dir, "episodes"), read_table(spark, data_dir, "exitus"), within, AS_OF)

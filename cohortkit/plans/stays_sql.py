@@ -174,3 +174,38 @@ FROM metrics s LEFT JOIN d ON d.patient_ref = s.patient_ref AND d.episode_ref =
  AND d.administration_date BETWEEN s.admission_date AND s.effective_discharge_date
 GROUP BY s.patient_ref, s.episode_ref, s.stay_id
 """
+
+DAILY_UNIT_CENSUS_SQL = """
+WITH days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2015-01-01', DATE '2026-01-01', INTERVAL 1 DAY))
+SELECT m.ou_loc_ref, d.day, count(DISTINCT m.patient_ref) AS patients, count(DISTINCT m.place_ref) AS beds
+FROM days d JOIN movements m ON m.start_date <= d.day AND coalesce(m.end_date, TIMESTAMP '2026-01-01 00:00:00') > d.day
+GROUP BY m.ou_loc_ref, d.day
+"""
+
+HOSPITAL_READMISSIONS_SQL = """
+WITH eps AS (
+  SELECT DISTINCT patient_ref, episode_ref, episode_type_ref, start_date, end_date,
+         coalesce(end_date, TIMESTAMP '2026-01-01 00:00:00') AS finish
+  FROM episodes WHERE episode_type_ref IN ('EM', 'HOSP', 'HOSP_IQ', 'HAH') AND (end_date IS NULL OR end_date >= start_date)
+),
+opened AS (
+  SELECT *, coalesce(start_date > max(finish) OVER (PARTITION BY patient_ref ORDER BY start_date, finish, episode_ref
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 24 HOUR, true) AS opens FROM eps
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(opens AS INTEGER)) OVER (PARTITION BY patient_ref ORDER BY start_date, finish, episode_ref
+         ROWS UNBOUNDED PRECEDING) AS INTEGER) AS spell_no FROM opened
+),
+spells AS (
+  SELECT patient_ref, spell_no, min(start_date) AS spell_start, max(finish) AS spell_end, bool_or(end_date IS NULL) AS still_open
+  FROM numbered GROUP BY patient_ref, spell_no HAVING bool_or(episode_type_ref IN ('HOSP', 'HOSP_IQ'))
+),
+followed AS (SELECT *, lead(spell_start) OVER (PARTITION BY patient_ref ORDER BY spell_no) AS next_start FROM spells)
+SELECT patient_ref, spell_no, spell_start, spell_end, next_start,
+       CAST(trunc(epoch(next_start - spell_end) / 86400) AS BIGINT) AS days_to_next,
+       CASE WHEN next_start <= spell_end + INTERVAL 30 DAY THEN true
+            WHEN spell_end + INTERVAL 30 DAY > TIMESTAMP '2026-01-01 00:00:00' THEN NULL ELSE false END AS readmitted
+FROM followed f
+WHERE NOT still_open
+  AND NOT EXISTS (SELECT 1 FROM exitus x WHERE x.patient_ref = f.patient_ref AND x.exitus_date <= CAST(f.spell_end AS DATE))
+"""

@@ -70,10 +70,25 @@ TABLE_SCHEMAS: dict[str, str] = {
         "demographic_data STRUCT<birth_date: STRING, postal_code: STRING, sex: STRING, nation: STRING>, "
         "sections ARRAY<STRUCT<section_id: STRING, section_index: INT, section_text: STRING>>"
     ),
-}
-
-# Reference tables kept by the warehouse but not shipped with every extract.
-EXTRA_SCHEMAS: dict[str, str] = {
+    # The next three hold rows of several kinds, named in ``record``; columns of other kinds are NULL.
+    "microbiology": (
+        "record STRING, patient_ref BIGINT, episode_ref BIGINT, extrac_date TIMESTAMP_NTZ, res_date TIMESTAMP_NTZ, "
+        "ou_med_ref STRING, mue_ref STRING, mue_descr STRING, method_descr STRING, positive STRING, "
+        "antibiogram_ref BIGINT, micro_ref STRING, micro_descr STRING, num_micro INT, result_text STRING, "
+        "load_date TIMESTAMP_NTZ, care_level_ref BIGINT, result_date TIMESTAMP_NTZ, sample_ref STRING, "
+        "sample_descr STRING, antibiotic_ref STRING, antibiotic_descr STRING, result STRING, sensitivity STRING"
+    ),
+    "surgeries": (
+        "record STRING, patient_ref BIGINT, episode_ref BIGINT, ou_med_ref STRING, ou_loc_ref STRING, "
+        "operating_room STRING, start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ, surgery_ref BIGINT, "
+        "surgery_code STRING, surgery_code_descr STRING, task_ref STRING, task_descr STRING, employee STRING, "
+        "event_label STRING, event_descr STRING, event_timestamp TIMESTAMP_NTZ"
+    ),
+    "pathology": (
+        "record STRING, patient_ref BIGINT, episode_ref BIGINT, case_ref BIGINT, case_date TIMESTAMP_NTZ, "
+        "sample_ref BIGINT, sample_descr STRING, validated_by INT, diag_type STRING, diag_code STRING, "
+        "diag_date TIMESTAMP_NTZ, diag_descr STRING"
+    ),
     "dic_lab_loinc": "lab_sap_ref STRING, lab_descr STRING, units STRING, loinc_code STRING",
 }
 
@@ -98,8 +113,6 @@ def struct_of(ddl: str) -> StructType:
 
 def table_schema(name: str) -> StructType:
     """The declared schema of a warehouse table."""
-    if name in TABLE_SCHEMAS:
-        return struct_of(TABLE_SCHEMAS[name])
-    if name in EXTRA_SCHEMAS:
-        return struct_of(EXTRA_SCHEMAS[name])
-    raise KeyError(f"no declared schema for table {name!r}")
+    if name not in TABLE_SCHEMAS:
+        raise KeyError(f"no declared schema for table {name!r}")
+    return struct_of(TABLE_SCHEMAS[name])

@@ -17,7 +17,7 @@ from cohortkit.session import build_session
 
 TABLES = (
     "cohort_sheet", "demographics", "exitus", "episodes", "movements", "provisions", "procedures", "labs", "rc",
-    "prescriptions", "administrations", "clinical_reports",
+    "prescriptions", "administrations", "clinical_reports", "microbiology", "surgeries", "pathology", "dic_lab_loinc",
 )
 
 

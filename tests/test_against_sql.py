@@ -40,6 +40,17 @@ CASES = [
     (clinical.yearly_partitioned_extract, clinical_sql.YEARLY_PARTITIONED_EXTRACT_SQL),
     (clinical.vitals_in_episode, clinical_sql.VITALS_IN_EPISODE_SQL),
     (clinical.attach_episode_by_time, clinical_sql.ATTACH_EPISODE_BY_TIME_SQL),
+    (clinical.attach_episode_by_keys, clinical_sql.ATTACH_EPISODE_BY_KEYS_SQL),
+    (clinical.rename_identifiers, clinical_sql.RENAME_IDENTIFIERS_SQL),
+    (clinical.loinc_mapping, clinical_sql.LOINC_MAPPING_SQL),
+    (clinical.surgery_detail, clinical_sql.SURGERY_DETAIL_SQL),
+    (clinical.pathology_findings, clinical_sql.PATHOLOGY_FINDINGS_SQL),
+    (clinical.kidney_injury, clinical_sql.KIDNEY_INJURY_SQL),
+    (clinical.culture_sensitivities, clinical_sql.CULTURE_SENSITIVITIES_SQL),
+    (clinical.hospital_antibiogram, clinical_sql.HOSPITAL_ANTIBIOGRAM_SQL),
+    (cohort.matched_controls, cohort_sql.MATCHED_CONTROLS_SQL),
+    (cohort.cohort_survival, cohort_sql.COHORT_SURVIVAL_SQL),
+    (cohort.cohort_data_release, cohort_sql.COHORT_DATA_RELEASE_SQL),
     (notes.search_notes, notes_sql.SEARCH_NOTES_SQL),
     (notes.search_sections, notes_sql.SEARCH_SECTIONS_SQL),
     (notes.search_report_types, notes_sql.SEARCH_REPORT_TYPES_SQL),
@@ -68,6 +79,8 @@ CASES = [
     (stays.emergency_to_admission, stays_sql.EMERGENCY_TO_ADMISSION_SQL),
     (stays.stay_vitals_summary, stays_sql.STAY_VITALS_SUMMARY_SQL),
     (stays.stay_antibiotic_exposure, stays_sql.STAY_ANTIBIOTIC_EXPOSURE_SQL),
+    (stays.daily_unit_census, stays_sql.DAILY_UNIT_CENSUS_SQL),
+    (stays.hospital_readmissions, stays_sql.HOSPITAL_READMISSIONS_SQL),
     (streaming.incremental_lab_load, streaming_sql.INCREMENTAL_LAB_LOAD_SQL),
     (streaming.stream_vitals_to_episodes, streaming_sql.STREAM_VITALS_TO_EPISODES_SQL),
     (streaming.streaming_ward_stays, streaming_sql.STREAMING_WARD_STAYS_SQL),

@@ -37,6 +37,7 @@ def sheet(spark):
 def test_headers_fold_and_suffix(spark):
     named = lambda *names: normalize_headers(spark.range(1).select(*[F.lit(1).alias(n) for n in names])).columns
     assert named("Date of Birth", "Número d'Història", "!!!") == ["date_of_birth", "numero_dhistoria", "column"]
+    assert named("Nº", " a__b \t c ", "x-y", "½", "_id") == ["no", "a_b_c", "xy", "12", "_id"]
     assert named("SAP", "sap", "sap_2") == ["sap", "sap_2", "sap_2_2"]
 
 

@@ -26,6 +26,11 @@ def test_coerce_id_keeps_long_ids(spark):
     assert one_col(spark, ["11643032674.0", "11265951899.4"], coerce_id) == [11643032674, 11265951899]
 
 
+def test_iso_dates_need_two_digits_and_a_real_time(spark):
+    values = ["1990-1-5", "1990-01-5", "1990-01-05 99:99", "1990-01-05 24:00", "1990-01-05 7:30", "1990-01-05T07:30:59.5"]
+    assert one_col(spark, values, parse_dayfirst_date) == [None] * 5 + [dt.date(1990, 1, 5)]
+
+
 def test_dayfirst_dates(spark):
     values = [
         "19/02/1971", "27/7/67", "5/3/14", "1/1/29", "31/1/30", "1944-11-22 00:00:00", " 17-3-1987 ",
