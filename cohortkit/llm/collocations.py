@@ -19,8 +19,8 @@ from cohortkit.llm.graph import saved
 from cohortkit.llm.word_chunks import BREAK, chunks_of, number_words, numbered, pack, pack_sorted, unpack, unpack_sorted, word_counts
 from cohortkit.session import run_folder
 
-#: Phrases that one merging task reads at most, on average.
-PHRASES_PER_RANGE = 4_000_000
+#: Phrases that one merging task reads at most, on average, and words whose phrases are sorted at once.
+PHRASES_PER_RANGE, WORDS_AT_ONCE = 2_000_000, 1_000_000
 #: Small letters for A-Z, a space for a tab, a break for whatever ends a piece of text.
 _TABLE = bytes(0xFF if c in b".,;:!?\n\v\f\r" else 0x20 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 FILTER = "part int, quotients binary, remainders binary, counts binary"
@@ -47,8 +47,11 @@ def _sorted_filter(quotients: np.ndarray, remainders: np.ndarray, counts: np.nda
 
 
 def phrase_filter(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted (quotients, remainders, counts) of all pairs and triples of neighbouring numbers; 0 parts them."""
-    w = np.concatenate([words.astype(np.uint64), np.zeros(2, np.uint64)])
+    """Sorted (quotients, remainders, counts) of the pairs and triples of neighbours that start before the last two numbers.
+
+    0 parts phrases.
+    """
+    w = words.astype(np.uint64)
     first, second, third = w[:-2], w[1:-1], w[2:]
     pair = (first > 0) & (second > 0)
     triple = pair & (third > 0)
@@ -65,10 +68,16 @@ def count_phrases(texts: DataFrame, bits: int, parts: int, min_count: int) -> Da
     ``bits`` is the length of the largest number, ``parts`` how many ranges of quotients are merged apart.
     """
 
+    def slices(chunks: pa.Array) -> Iterator[np.ndarray]:
+        for chunk in chunks:
+            words = np.append(unpack(chunk.as_py(), "u4"), np.zeros(2, np.uint32))
+            for low in range(0, len(words) - 2, WORDS_AT_ONCE):
+                yield words[low : low + WORDS_AT_ONCE + 2]
+
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens in batch.column(0):
-                quotients, remainders, counts = phrase_filter(unpack(tokens.as_py(), "u4"), bits)
+            for words in slices(batch.column(0)):
+                quotients, remainders, counts = phrase_filter(words, bits)
                 part = (quotients * np.uint64(parts)) >> np.uint64(bits)
                 cuts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts))).tolist()
                 rows = [
