@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.connected import saved
+from cohortkit.operators.sequencing import number_in_order
 
 
 def release_numbers(refs: DataFrame, folder: str, name: str) -> DataFrame:
     """(``ref``, ``number``): the distinct values of a one-column table, numbered from 1 in random order.
 
-    The order is drawn once and written, so neither a number nor its neighbours tell anything about the original. The
-    table is sorted in parts; only the number of rows in each part is summed up in one place.
+    The order is drawn once and written, so neither a number nor its neighbours tell anything about the original.
     """
     drawn = saved(refs.toDF("ref").dropna().distinct().withColumn("draw", F.rand()), folder, f"{name}_draw")
-    place = F.monotonically_increasing_id()
-    parts = drawn.repartitionByRange("draw").sortWithinPartitions("draw", "ref")
-    parts = saved(parts.select("ref", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("row")), folder, f"{name}_order")
-    ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start"))
-    return saved(parts.join(starts, "part").select("ref", (F.col("start") + F.col("row") + 1).alias("number")), folder, name)
+    return saved(number_in_order(drawn, [F.col("draw"), F.col("ref")], f"{folder}/{name}_order").select("ref", "number"), folder, name)
 
 
 def release_tables(tables: dict[str, DataFrame], patients: DataFrame, out_dir: str, keys_dir: str) -> DataFrame:

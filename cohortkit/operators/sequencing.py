@@ -46,6 +46,22 @@ def number_within_groups(
     return joined.select(*df.columns, (F.col("_offset") + F.col("_rn")).alias(out_col))
 
 
+def number_in_order(df: DataFrame, order_cols: list[Column], path: str, out_col: str = "number") -> DataFrame:
+    """Add ``out_col``: 1, 2, ... over the whole table in ``order_cols`` order.
+
+    The table is sorted in ranges and written to ``path``; only the number of rows in each written part is summed up in
+    one place.
+    """
+    place = F.monotonically_increasing_id()
+    parts = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    parts = parts.select("*", F.shiftright(place, 33).alias("_part"), place.bitwiseAND((1 << 33) - 1).alias("_row"))
+    parts.write.parquet(path)
+    written = df.sparkSession.read.schema(parts.schema).parquet(path)
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_start"))
+    return written.join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_start") + F.col("_row") + 1).alias(out_col))
+
+
 # --- ordered scans split by time bucket -------------------------------------------------------------
 #
 # Each helper below computes, for every row, a function of the rows before it in its group's order (a

@@ -7,9 +7,13 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame; listin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.codesets import AS_OF, report_type_set, section_set
+from cohortkit.functions.dates import month_start, parse_iso_prefix
 from cohortkit.operators import notes as ops
+from cohortkit.operators.distinct_counts import add_batch, distinct_counts
+from cohortkit.operators.note_index import search_index, write_note_index
 from cohortkit.session import run_folder
 from cohortkit.sources.files import read_reports_json
 from cohortkit.sources.warehouse import read_table
@@ -139,3 +143,30 @@ def ingest_reports(
     written = spark.read.schema(accepted.schema).parquet(f"{out_dir}/reports")
     return ops.report_summary(written)
 
+
+
+def indexed_note_search(
+    spark: SparkSession, data_dir: str, pattern: str = DIABETES, limit: int = 100, index_path: str | None = None
+) -> DataFrame:
+    """The note search through a stored index, which reads only notes that can match, newest first.
+
+    ``index_path`` names an index written before; without it one is written for this search.
+    """
+    if index_path is None:
+        index_path = run_folder(spark, "note_index")
+        write_note_index(_reports(spark, data_dir), index_path)
+    return search_index(spark, index_path, pattern, limit=limit)
+
+
+def monthly_type_counts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Distinct reports, patients and episodes per month and report type, kept as bitmaps that a new year only adds to."""
+    store_path = store_path or run_folder(spark, "report_counts")
+    reports = _reports(spark, data_dir).withColumn("_date", parse_iso_prefix("creation_date"))
+    counted = {"reports": "id", "patients": "patient_ref", "episodes": "episode_ref"}
+    years = [r[0] for r in reports.select(F.year("_date")).distinct().collect()]
+    for year in sorted(years, key=str):
+        own = reports.where(F.year("_date").eqNullSafe(F.lit(year)))
+        add_batch(own, store_path, str(year), {"month": month_start("_date"), "report_type": F.col("type")}, counted)
+    if not years:
+        return spark.createDataFrame([], "month date, report_type string, reports long, patients long, episodes long")
+    return distinct_counts(spark, store_path, ["month", "report_type"], list(counted))

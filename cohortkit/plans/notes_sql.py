@@ -162,3 +162,9 @@ SELECT r.id, r.version, {CREATION_DATE} AS creation_date, r.type, r.patient_ref,
          AS n_chars
 FROM acc r
 """
+
+MONTHLY_TYPE_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', {CREATION_DATE}) AS DATE) AS month, type AS report_type, count(DISTINCT id) AS reports,
+       count(DISTINCT patient_ref) AS patients, count(DISTINCT episode_ref) AS episodes
+FROM clinical_reports r GROUP BY ALL
+"""

@@ -52,6 +52,8 @@ CASES = [
     (cohort.cohort_survival, cohort_sql.COHORT_SURVIVAL_SQL),
     (cohort.cohort_data_release, cohort_sql.COHORT_DATA_RELEASE_SQL),
     (notes.search_notes, notes_sql.SEARCH_NOTES_SQL),
+    (notes.indexed_note_search, notes_sql.SEARCH_NOTES_SQL),
+    (notes.monthly_type_counts, notes_sql.MONTHLY_TYPE_COUNTS_SQL),
     (notes.search_sections, notes_sql.SEARCH_SECTIONS_SQL),
     (notes.search_report_types, notes_sql.SEARCH_REPORT_TYPES_SQL),
     (notes.search_without_negation, notes_sql.SEARCH_WITHOUT_NEGATION_SQL),
