@@ -30,14 +30,18 @@ NOTICES = {
     "creative commons attribution sharealike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
 }
-# Identifiers start with these; the longest one that fits names the licence.
+# Whole identifiers, in small letters, of licences that share a label; the first group is the label if there is one.
 FAMILIES = {
-    "mit": "mit", "apache-2": "apache-2", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by",
-    "gpl-2": "gpl-2", "gpl-3": "gpl-3", "lgpl": "lgpl", "agpl": "agpl-3", "mpl-2": "mpl-2", "bsd": "bsd", "isc": "isc",
-    "cc0": "cc0", "unlicense": "unlicense",
+    r"(apache-2)\.0": None, r"(mpl-2)\.0(?:-no-copyleft-exception)?": None, r"(cc0)-1\.0": None, r"bsd-[1-4]-clause": "bsd",
+    r"(cc-by(?:-nc)?(?:-sa|-nd)?)-[1-4]\.[05](?:-[a-z]{2,3})?": None,
+    r"(gpl-[1-3])\.0(?:-only|-or-later|\+)?": None, r"(agpl-[13])\.0(?:-only|-or-later|\+)?": None, r"(lgpl)-[23]\.[01](?:-only|-or-later|\+)?": None,
 }
-#: Licences that allow reuse without share-alike or non-commercial terms.
-OPEN = frozenset({"mit", "apache-2", "cc-by", "bsd", "isc", "cc0", "unlicense"})
+FAMILY = [(re.compile(pattern), label) for pattern, label in FAMILIES.items()]
+#: Licences that allow changes and any use, without share-alike terms.
+OPEN = frozenset({
+    "mit", "mit-0", "apache-1.0", "apache-1.1", "apache-2", "cc-by", "bsd", "0bsd", "isc", "cc0", "unlicense", "zlib", "bsl-1.0",
+    "ncsa", "python-2.0", "psf-2.0", "postgresql", "x11", "wtfpl", "artistic-2.0", "upl-1.0", "ecl-2.0", "afl-3.0", "unicode-dfs-2016",
+})
 
 TAG = "spdx license identifier"
 TAG_START = re.compile(r"(?i)SPDX-License-Identifier:")
@@ -48,10 +52,9 @@ WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def family(identifier: str) -> str:
-    """The label of a licence identifier; unknown ones keep their own name in small letters."""
+    """The label of a licence identifier: that of its family, else its own name in small letters."""
     name = identifier.lower()
-    return FAMILIES[max((f for f in FAMILIES if name.startswith(f)), key=len, default="")] if any(
-        name.startswith(f) for f in FAMILIES) else name
+    return next((label or found[1] for pattern, label in FAMILY if (found := pattern.fullmatch(name))), name)
 
 
 def evaluate(expression: str, allowed: frozenset[str] = OPEN) -> tuple[set[str], bool] | None:

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.graph import saved
+from cohortkit.operators.connected import saved
 from cohortkit.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SLOTS_PER_RANGE, SLOTS_PER_TASK = 1_000, 100_000
 STRIPE = 1_000  # documents that one task puts in a row
 
 
@@ -131,7 +132,10 @@ def mix(
     first = np.cumsum(counts, axis=0) - counts
     drawn = [(k, i, int(first[k, i]), int(counts[k, i])) for k in range(shards) for i in range(len(found)) if counts[k, i]]
     drawn = spark.createDataFrame(drawn, "shard int, number int, first long, n long").join(sources, "number")
-    slot = drawn.withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
+    # A shard's share grows with the corpus: short ranges are dealt out before they become rows.
+    ranges = drawn.withColumn("low", F.explode(F.expr(f"sequence(first, first + n - 1, {SLOTS_PER_RANGE})")))
+    ranges = ranges.repartition(1 + sum(slots) // SLOTS_PER_TASK, "number", "low")
+    slot = ranges.withColumn("slot", F.explode(F.expr(f"sequence(low, least(low + {SLOTS_PER_RANGE}, first + n) - 1)"))).drop("low")
     slot = slot.withColumn("round", F.expr("slot div blocks")).withColumn("i", F.expr("slot % blocks"))
     # The last, short block of a source closes each round.
     full = F.expr(f"source_size div {block_words}")

@@ -7,21 +7,24 @@ Four strict patterns (mail address, IP address, payment card, phone number) alwa
    endings, and the words ahead of it.
 2. Expectation-maximisation over the counts of equal votes estimates how reliable each labeler is, and from that
    how likely each combination of votes is to be personal data.
-3. A logistic model learns those estimates from the votes and the make-up of the span, and decides.
+3. A logistic model learns those estimates from the span's make-up and the words around it, on a sample of bounded
+   size, and decides. So it can take a candidate on which no labeler has a view.
 
-All row work is in Spark's own functions. What reaches the driver are counts of feature combinations, of which
-there are at most ``len(KINDS) * 27 * 3``.
+All row work is in Spark's own functions. What reaches the driver are counts of vote combinations, of which there are
+at most ``len(KINDS) * 27``, and the model's weights.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.graph import saved
+from cohortkit.operators.connected import saved
 from cohortkit.session import run_folder
 
 #: Strict kinds first; spans that start together are listed in this order.
@@ -62,30 +65,56 @@ def _luhn(digits: Column) -> Column:
     return total % 10 == 0
 
 
-def _counting(kind: str, spans: Column) -> Column:
-    """The matches of a strict pattern that count."""
-    n = lambda s: F.length(_digits(s["hit"]))
+def _counts(kind: str, hit: Column) -> Column:
+    """Does a match of a pattern count?"""
+    n = F.length(_digits(hit))
     tests = {
-        "email": lambda s: F.lit(True), "ip": lambda s: s["hit"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"),
-        "card": lambda s: F.when(n(s).between(12, 19), _luhn(_digits(s["hit"]))).otherwise(False),
-        "phone": lambda s: n(s).between(9, 15),
+        "ip": hit.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), "phone": n.between(9, 15),
+        "card": F.when(n.between(12, 19), _luhn(_digits(hit))).otherwise(False),
     }
-    return F.filter(spans, tests[kind])
+    return tests.get(kind, F.lit(True))
+
+
+#: Items whose results are gathered at once: appending to an array copies it, so long ones are built from blocks.
+BLOCK = 256
+SPAN = "struct<start: int, stop: int, kind: int, hit: string, before: string, after: string>"
+
+
+def _in_turn(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """All that ``step`` makes of the items in turn, as an array of ``made``.
+
+    ``step`` takes a place in the text and an item, and returns the next place and an array. The time it takes grows
+    with the number of items, not its square.
+    """
+    none = lambda kind: F.expr(f"cast(array() as array<{kind}>)")
+
+    def add(done: Column, item: Column) -> Column:
+        at, new = step(done["at"], item)
+        return F.struct(at.alias("at"), F.concat(done["made"], new).alias("made"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(done["at"].alias("at"), none(made).alias("made")), add)
+        both = F.transform(F.array(own), lambda o: F.struct(o["at"].alias("at"), F.concat(done["made"], F.array(o["made"])).alias("made")))
+        return F.element_at(both, 1)
+
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(items, i, F.lit(BLOCK)))
+    start = F.struct(F.lit(0).alias("at"), none(f"array<{made}>").alias("made"))
+    return F.flatten(F.aggregate(blocks, start, add_block)["made"])
 
 
 def _placed(text: Column, kind: str, hits: Column) -> Column:
-    """Matches with their places: what stands between them is as long as the parts that ``split`` leaves."""
-    gaps = F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(hits))
-    nothing = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start: int, stop: int, kind: int, hit: string>>))")
+    """The matches that count, with their places: what stands between matches is as long as the parts that ``split`` leaves."""
+    gaps = F.split(text, PATTERNS[kind], -1)
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        stop = start + F.length(x["hit"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(KINDS.index(kind)).alias("kind"), x["hit"].alias("hit"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
+        span = F.struct(start.alias("start"), (start + F.length(x["hit"])).alias("stop"), F.lit(KINDS.index(kind)).alias("kind"),
+                        x["hit"].alias("hit"), F.right(x["gap"], F.lit(30)).alias("before"), F.left(x["after"], F.lit(20)).alias("after"))
+        return start + F.length(x["hit"]), F.when(_counts(kind, x["hit"]), F.array(span)).otherwise(none)
 
-    pairs = F.zip_with(gaps, hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, nothing, add)["spans"]).otherwise(nothing["spans"])
+    around = F.transform(F.array(gaps), lambda g: F.transform(hits, lambda h, i: F.struct(F.get(g, i).alias("gap"), h.alias("hit"), F.get(g, i + 1).alias("after"))))
+    return F.when(F.size(hits) > 0, _in_turn(F.element_at(around, 1), step, SPAN)).otherwise(none)
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -93,31 +122,41 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(no, 0).when(yes, 2).otherwise(1)
 
 
-def _features(text: Column, span: Column) -> Column:
-    """One number for a span's kind, votes and make-up."""
-    hit, kind = span["hit"], span["kind"]
+def _votes(span: Column) -> Column:
+    """One number for a span's kind and the three votes on it."""
+    hit, kind, before = span["hit"], span["kind"], span["before"]
     per_kind = lambda test: reduce(lambda rest, i: F.when(kind == i, test(KINDS[i])).otherwise(rest), range(len(KINDS)), F.lit(False))
-    mixed = hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & ((F.length(F.regexp_replace(hit, "[^0-9]", "")) * 5 >= F.length(hit)))
+    mixed = hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & (F.length(_digits(hit)) * 5 >= F.length(hit))
     form = per_kind(lambda k: mixed if k == "secret" else hit.rlike(KNOWN["id"]) if k == "id" else F.lit(True))
     known = per_kind(lambda k: hit.rlike(KNOWN[k]))
-    from_ = F.greatest(span["start"] - 30, F.lit(0))
-    before = F.substring(text, from_ + 1, span["start"] - from_)
     votes = [_vote(form, ~form), _vote(known, F.lit(False)), _vote(before.rlike(CUES), before.rlike(OTHER_CUES))]
-    size = F.when(F.length(hit) < 16, 0).when(F.length(hit) < 32, 1).otherwise(2)
-    return reduce(lambda code, v: code * 3 + v, [*votes, size], kind)
+    return reduce(lambda code, v: code * 3 + v, votes, kind)
+
+
+def _make_up(span: Column) -> Column:
+    """What the classifier sees of a span: its shape, its beginning, and the words next to it."""
+    hit, kind = span["hit"], span["kind"].cast("string")
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(hit, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
+    word = lambda side, pattern: F.lower(F.regexp_extract(span[side], pattern, 1))
+    share = F.floor(F.length(_digits(hit)) * 5 / F.length(hit)).cast("string")
+    named = {
+        "kind": kind, "shape": F.concat(kind, F.left(shape, F.lit(12))), "changes": F.least(F.length(shape), F.lit(20)).cast("string"),
+        "start": F.left(hit, F.lit(3)), "digits": F.concat(kind, share), "length": F.concat(kind, F.floor(F.length(hit) / 8).cast("string")),
+        "before": word("before", r"([\p{L}]+)[^\p{L}]*$"), "sign": F.right(F.rtrim(span["before"]), F.lit(1)), "after": word("after", r"^[^\p{L}]*([\p{L}]+)"),
+    }
+    return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in named.items()))
 
 
-def parts_of(code: int) -> tuple[int, tuple[int, int, int], int]:
-    """Kind, votes and size class of a feature number."""
-    code, size = divmod(code, 3)
+def parts_of(code: int) -> tuple[int, tuple[int, int, int]]:
+    """Kind and votes of a number made by ``_votes``."""
     code, c = divmod(code, 3)
     code, b = divmod(code, 3)
     kind, a = divmod(code, 3)
-    return kind, (a, b, c), size
+    return kind, (a, b, c)
 
 
 def reliabilities(counts: dict[int, int], passes: int = 50) -> dict[int, float]:
-    """Chance of personal data for each feature number, by expectation-maximisation over the labelers' votes.
+    """Chance of personal data for each combination of votes, by expectation-maximisation over the labelers' votes.
 
     A labeler without a view says nothing either way. Labelers start as right four times in five, and each keeps
     that as 20 made-up observations, so a handful of candidates can't turn their meaning round.
@@ -127,7 +166,7 @@ def reliabilities(counts: dict[int, int], passes: int = 50) -> dict[int, float]:
     chance: dict[int, float] = {}
     for _ in range(passes):
         for code in counts:
-            kind, votes, _ = parts_of(code)
+            kind, votes = parts_of(code)
             yes, no = prior[kind], 1 - prior[kind]
             for by, vote in zip(table, votes):
                 if vote != 1:
@@ -136,7 +175,7 @@ def reliabilities(counts: dict[int, int], passes: int = 50) -> dict[int, float]:
         votes_for = [{side: [20 * p, 20.0] for side, p in start.items()} for _ in range(3)]
         sums = {k: [10.0, 20.0] for k in prior}
         for code, n in counts.items():
-            kind, votes, _ = parts_of(code)
+            kind, votes = parts_of(code)
             sums[kind][0] += n * chance[code]
             sums[kind][1] += n
             for by, vote in zip(votes_for, votes):
@@ -148,62 +187,88 @@ def reliabilities(counts: dict[int, int], passes: int = 50) -> dict[int, float]:
     return chance
 
 
-def train(counts: dict[int, int], chance: dict[int, float], passes: int = 400) -> dict[int, float]:
-    """A logistic model of the estimated chances: what it says for each feature number."""
-    weights: dict[tuple, float] = {}
-    names = {code: [("all",), ("kind", k), ("size", k, s), *(("vote", i, v) for i, v in enumerate(votes) if v != 1)] for code in counts for k, votes, s in [parts_of(code)]}
-    score = lambda code: 1 / (1 + math.exp(-max(-30.0, min(30.0, sum(weights.get(n, 0.0) for n in names[code])))))
-    share = {code: math.sqrt(n) for code, n in counts.items()}  # so that common combinations don't drown the others
-    total = sum(share.values())
-    for _ in range(passes):
-        steps: dict[tuple, float] = {}
-        for code in counts:
-            error = share[code] / total * (chance[code] - score(code))
-            for n in names[code]:
-                steps[n] = steps.get(n, 0.0) + error
-        for n, step in steps.items():
-            weights[n] = weights.get(n, 0.0) * 0.9999 + 4.0 * step
-    return {code: score(code) for code in counts}
-
-
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chance: float = 0.5) -> DataFrame:
-    """``id``, ``version``, ``base`` and ``spans`` of every row.
+FOUND = "struct<start: int, stop: int, kind: int, votes: int, make_up: array<string>>"
 
-    Spans are (start, kind, stop) in code points, stop exclusive; ``version`` is the text's ``xxhash64``.
 
-    ``base`` has the strict kinds; ``spans`` adds candidates that the classifier takes and that touch no base
-    span. ``kind`` counts in :data:`KINDS`. A null text counts as empty.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+def _candidates(rows: DataFrame, out: str) -> DataFrame:
+    """``rows`` with ``base`` and ``more`` in the column ``out``: all spans of ``text``, strict ones and those to be judged."""
+    kept = [c for c in rows.columns if c != out]
     may = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
     none = F.expr("cast(array() as array<string>)")
     hits = lambda k: F.when(may.get(k, F.lit(True)), F.regexp_extract_all("text", F.lit(PATTERNS[k]), F.lit(0))).otherwise(none)
-    rows = rows.select("id", "text", *(hits(k).alias(f"found_{k}") for k in KINDS))
-    placed = [_placed(F.col("text"), k, F.col(f"found_{k}")) for k in KINDS]
-    checked = [_counting(k, p) for k, p in zip(KINDS[:STRICT], placed)]
-    rows = rows.select("id", "text", F.concat(*checked).alias("base"), F.concat(*placed[STRICT:]).alias("more"))
-    alone = lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-    rows = rows.select("id", "text", "base", F.filter("more", alone).alias("more"))
-    coded = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"), _features(F.col("text"), s).alias("code")))
-    found = saved(rows.select("id", F.xxhash64("text").alias("version"), coded("base").alias("base"), coded("more").alias("more")), run_folder(docs.sparkSession, "personal"), "spans")
-
-    counted = found.select(F.explode(F.concat("base", "more")).alias("s")).groupBy("s.code").count()
-    counts = {r["code"]: r["count"] for r in counted.collect()}
-    chances = train(counts, reliabilities(counts)) if counts else {}
-    taken = [c for c, p in chances.items() if p >= least_chance and parts_of(c)[0] >= STRICT]
+    rows = rows.select(*kept, F.struct(*(hits(k).alias(k) for k in KINDS)).alias(out))
+    placed = [_placed(F.col("text"), k, F.col(out)[k]) for k in KINDS]
+    rows = rows.select(*kept, F.struct(F.concat(*placed[:STRICT]).alias("base"), F.concat(*placed[STRICT:]).alias("more")).alias(out))
+    alone = lambda s: ~F.exists(F.col(out)["base"], lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
+    described = lambda spans: F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), _votes(s).alias("votes"), _make_up(s).alias("make_up")))
+    return rows.select(*kept, F.struct(described(F.col(out)["base"]).alias("base"), described(F.filter(F.col(out)["more"], alone)).alias("more")).alias(out))
+
+
+def fit_classifier(found: DataFrame, sample: int = 100_000, features: int = 2_000) -> Callable[[Column], Column]:
+    """Learn from all candidates of a corpus which ones are personal data; ``found`` has the columns ``base`` and ``more``.
+
+    Votes are counted over everything. The logistic model is fitted on about ``sample`` spans, chosen by their make-up
+    and place, with the estimated chances as labels; it knows the ``features`` most common features. Returns a test for
+    one candidate.
+    """
+    spans = found.select(F.explode(F.concat("base", "more")).alias("s")).select("s.*")
+    counts = {r["votes"]: r["count"] for r in spans.groupBy("votes").count().collect()}
+    chances = reliabilities(counts)
+    few = F.pmod(F.xxhash64("make_up", "start"), F.lit(1 + sum(counts.values()) // sample)) == 0
+    chance = F.element_at(F.create_map(*(F.lit(x) for item in chances.items() for x in item)), F.col("votes")) if chances else F.lit(0.0)
+    sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), chance.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - chance).alias("weight"))))
+    rows = spans.where(few).select("make_up", sides.alias("side")).select("make_up", "side.*").cache()
+    if rows.isEmpty():
+        return lambda span: F.lit(False)
+    terms = CountVectorizer(inputCol="make_up", outputCol="features", vocabSize=features, binary=True).fit(rows)
+    model = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(terms.transform(rows))
+    rows.unpersist()
+    weights = {term: float(w) for term, w in zip(terms.vocabulary, model.coefficients.toArray()) if w}
+    weight_of = F.create_map(*(F.lit(x) for item in weights.items() for x in item)) if weights else F.expr("cast(map() as map<string, double>)")
+    score = lambda span: F.aggregate(span["make_up"], F.lit(float(model.intercept)), lambda total, f: total + F.coalesce(F.element_at(weight_of, f), F.lit(0.0)))
+    return lambda span: score(span) >= 0
+
+
+def _all_spans(found: Column, judge: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """Strict spans, and all that count, as sorted (start, kind, stop)."""
     bare = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["stop"])))
-    more = F.filter("more", lambda s: s["code"].isin(*taken) if taken else F.lit(False))
-    return found.select("id", "version", bare("base").alias("base"), bare(F.concat("base", more)).alias("spans"))
+    return bare(found["base"]), bare(F.concat(found["base"], F.filter(found["more"], judge)))
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``base`` and ``spans`` of every row.
+
+    Spans are (start, kind, stop) in code points, stop exclusive. ``base`` has the strict kinds; ``spans`` adds
+    candidates that the classifier takes and that touch no base span. ``kind`` counts in :data:`KINDS`. A null text
+    counts as empty.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    found = saved(_candidates(rows, "found").select("id", "found"), run_folder(docs.sparkSession, "personal"), "spans")
+    base, spans = _all_spans(F.col("found"), fit_classifier(found.select("found.*")))
+    return found.select("id", base.alias("base"), spans.alias("spans"))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with each piece of personal data in ``text`` replaced by its kind; texts without any don't change.
+
+    Spans are found, kept and replaced in the row that holds the text, so no text is shuffled.
+    """
+    column = next(name for n in range(len(docs.columns) + 1) if (name := f"found_{n}") not in docs.columns)
+    rows = saved(_candidates(docs, column), run_folder(docs.sparkSession, "personal"), "texts")
+    _, spans = _all_spans(F.col(column), fit_classifier(rows.select(f"{column}.*")))
+    text = F.when(F.size(spans) > 0, masked(F.col("text"), spans)).otherwise(F.col("text"))
+    return rows.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """A text with each span replaced by its kind, such as ``<email>``; of overlapping spans the first one counts."""
     names = F.array(*map(F.lit, KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("kind"), F.length(text).alias("stop"))
 
-    def add(done: Column, s: Column) -> Column:
-        kept = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), F.get(names, s["kind"]), F.lit(">"))
-        return F.when(s["start"] < done["at"], done).otherwise(F.struct(s["stop"].alias("at"), kept.alias("text")))
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        piece = F.concat(F.substring(text, at + 1, s["start"] - at), F.when(s["kind"] < 0, "").otherwise(F.concat(F.lit("<"), F.get(names, s["kind"]), F.lit(">"))))
+        first = s["start"] >= at
+        return F.when(first, s["stop"]).otherwise(at), F.when(first, F.array(piece)).otherwise(F.expr("cast(array() as array<string>)"))
 
-    return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.array_join(_in_turn(F.concat(spans, F.array(end)), step, "string"), "")

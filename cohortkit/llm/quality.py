@@ -145,9 +145,13 @@ def fails_base(q: Column, least_words: int = 20, most_repeated: int = 30) -> Col
 
 
 def is_prose(
-    q: Column, class_limit: float = 0.2, class_words: int = 50, word_limit: float = 0.33, word_words: int = 80,
+    q: Column, language: Column, class_limit: float = 0.2, class_words: int = 50, word_limit: float = 0.33, word_words: int = 80,
 ) -> Column:
-    """Whether both histograms are near a language reference; each counts from its least number of words."""
+    """Whether both histograms are near a language reference; each counts from its least number of words.
+
+    A text in a language without a word list, or in none that is named, is judged by its character classes alone.
+    """
+    listed = F.coalesce(F.lower(F.substring(language, 1, 2)).isin(*COMMON_WORDS), F.lit(False))
     return ((q["n_words"] < class_words) | (q["class_distance"] <= class_limit)) & (
-        (q["n_words"] < word_words) | (q["word_distance"] <= word_limit)
+        ~listed | (q["n_words"] < word_words) | (q["word_distance"] <= word_limit)
     )

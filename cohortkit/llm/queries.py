@@ -47,9 +47,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, repetition and prose measures of every document, and whether it is kept."""
     q = F.col("q")
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", text_quality(F.col("text")).alias("q"))
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "lang", text_quality(F.col("text")).alias("q"))
     failed = fails_base(q)
-    return docs.select("doc_id", "q.*", failed.alias("base_failed"), (~failed & is_prose(q)).alias("kept"))
+    return docs.select("doc_id", "q.*", failed.alias("base_failed"), (~failed & is_prose(q, F.col("lang"))).alias("kept"))
 
 
 #: The notices that every scan must count; others only add labels.

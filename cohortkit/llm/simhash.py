@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.graph import components, saved
+from cohortkit.operators.connected import components, saved
 from cohortkit.session import run_folder
 
 BITS = 64
@@ -92,8 +92,8 @@ def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 def _links_in_bucket(max_bits: int, bits: int) -> Callable:
     def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        prints, nodes = rows["print"].to_numpy().view(np.uint64), rows["node"].to_numpy()
+        nodes = np.sort(rows["print"].to_numpy())
+        prints = nodes.view(np.uint64)
         masks, moves = _flips(max_bits // 2, bits)
         needed = _bucket(prints, bits) ^ key[0]
         values, owners = [], []
@@ -130,14 +130,14 @@ def near_duplicates(
 
     Fingerprints link at ``max_bits`` (an even number) or fewer differing bits, and links carry on. Rows with
     equal fingerprints are always together, texts without words too. A row with a null id belongs to its group
-    but can't name it. Repeated rows keep their own result rows.
+    but can't name it; a group without any id has the name null. Repeated rows keep their own result rows.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     spark = docs.sparkSession
     folder = run_folder(spark, "simhash")
     prints = saved(docs.select(F.col(id_col).cast("long").alias("id"), simhash(F.col(text_col), shingle).alias("print")), folder, "prints")
-    nodes = saved(prints.groupBy("print").agg(F.min("id").alias("node")).where("node is not null"), folder, "nodes")
+    nodes = saved(prints.groupBy("print").agg(F.min("id").alias("least")), folder, "nodes")
     values = nodes.count() * len(_flips(max_bits // 2, 1)[0])
     bits = min(24, max(6, (values // VALUES_PER_BUCKET).bit_length()))
     moves = np.unique(_flips(max_bits // 2, bits)[1]).tolist()
@@ -146,9 +146,11 @@ def near_duplicates(
         mask = sum(1 << i for i in range(BITS) if PARITIES[i] >> j & 1)
         parity = F.bit_count(F.col("print").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))) % 2
         own = own + parity * (1 << j)
-    sent = nodes.select("node", "print", own.cast("int").alias("own"))
-    sent = sent.select("node", "print", F.explode(F.transform(F.array(*map(F.lit, moves)), lambda m: F.col("own").bitwiseXOR(m))).alias("bucket"))
+    sent = nodes.select("print", own.cast("int").alias("own"))
+    sent = sent.select("print", F.explode(F.transform(F.array(*map(F.lit, moves)), lambda m: F.col("own").bitwiseXOR(m))).alias("bucket"))
     links = sent.groupBy("bucket").applyInPandas(_links_in_bucket(max_bits, bits), "a long, b long")
     groups = components(spark, links)
-    named = nodes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
+    member = nodes.join(groups, nodes["print"] == groups["node"], "left").select("print", "least", F.coalesce("component", "print").alias("group"))
+    names = member.groupBy("group").agg(F.min("least").alias("component"))
+    named = member.join(names, "group").select("print", "component")
     return prints.join(named, "print", "left").select("id", "print", "component")

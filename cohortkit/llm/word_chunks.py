@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.graph import saved
+from cohortkit.operators.connected import saved
+from cohortkit.operators.sequencing import number_in_order
 
 #: Where a text ends or breaks: no word holds this byte, which UTF-8 never uses.
 BREAK = b"\xff"
@@ -116,12 +117,7 @@ def word_counts(chunks: DataFrame, folder: str) -> DataFrame:
 
 def number_words(counts: DataFrame, folder: str) -> DataFrame:
     """(``word``, ``n``, ``number``): numbers from 1, without gaps, the most frequent word first."""
-    ordered = counts.select("word", "n").repartitionByRange(F.desc("n"), "word").sortWithinPartitions(F.desc("n"), "word")
-    place = F.monotonically_increasing_id()
-    parts = saved(ordered.select("word", "n", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("row")), folder, "ordered")
-    ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each written part
-    starts = parts.groupBy("part").agg(F.count("*").alias("rows")).select("part", F.coalesce(F.sum("rows").over(ahead), F.lit(0)).alias("start"))
-    return parts.join(F.broadcast(starts), "part").select("word", "n", (F.col("start") + F.col("row") + 1).alias("number"))
+    return number_in_order(counts.select("word", "n"), [F.desc("n"), F.asc("word")], f"{folder}/ordered")
 
 
 def numbered(chunks: DataFrame, words: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cohortkit.llm import repeats
-from cohortkit.llm.graph import components
+from cohortkit.operators.connected import components
 from cohortkit.llm.mixing import draw, mix, permuted, targets
 from cohortkit.llm.neighbours import fit, nearest, usable
 from cohortkit.llm.repeats import remove_repeats, shared_windows
-from cohortkit.llm.simhash import near_duplicates
+from cohortkit.llm.simhash import fingerprint, near_duplicates
 from cohortkit.llm.warc import normalise_archives, read_archives, write_archives
 
 rng = random.Random(11)
@@ -68,6 +68,28 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_duplicates_link_through_rows_without_an_id(spark):
+    # Shingles are single words here, so each bit of a fingerprint is that of most words.
+    texts = ["k0 " * 9, "k0 " * 9, "unlike " * 9, "unlike " * 9]
+    rows = spark.createDataFrame(list(zip([None, 4, None, None], texts)), "doc_id long, text string")
+    assert {(r["id"], r["component"]) for r in near_duplicates(rows).collect()} == {(None, 4), (4, 4), (None, None)}
+    chain = words_in_a_chain()
+    rows = spark.createDataFrame(list(zip([1, None, 2], chain)), "doc_id long, text string")
+    assert {(r["id"], r["component"]) for r in near_duplicates(rows, shingle=1).collect()} == {(1, 1), (None, 1), (2, 1)}
+
+
+def words_in_a_chain() -> list[str]:
+    """Three texts of which only neighbours have fingerprints that differ in at most four bits."""
+    while True:
+        words = [str(rng.random()) for _ in range(41)]
+        found = [" ".join(words[:n]) for n in range(31, 42, 2)]
+        prints = [fingerprint(t, 1) for t in found]
+        apart = lambda i, j: (prints[i] ^ prints[j]).__abs__().bit_count() if prints[i] ^ prints[j] >= 0 else 64
+        for i in range(4):
+            if apart(i, i + 1) <= 4 and apart(i + 1, i + 2) <= 4 < apart(i, i + 2):
+                return found[i : i + 3]
+
+
 @pytest.mark.parametrize("threshold", [64, 400])
 def test_repeats_match_all_windows(docs, threshold):
     data = {i: (t or "").encode() for i, t, *_ in ROWS}

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkit.llm.licences import evaluate, licence_scan
-from cohortkit.llm.personal_data import KINDS, STRICT, find_personal_data, masked
+from cohortkit.llm.personal_data import KINDS, STRICT, find_personal_data, mask_personal_data
 from cohortkit.llm.piece_encoding import round_trip
 from cohortkit.llm.quality import fails_base, is_prose, text_quality
 from cohortkit.llm.token_store import read_ids, read_tokens, write_tokens
@@ -82,8 +83,11 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     prose = "It was the best of times, it was the worst of times, and a man in the street said that this is for all of us to see. " \
             "The rain came down on the old town by the river, with a wind that was as cold as the stone of its walls."
     noise = " ".join(w + "%%%" for w in prose.split()), prose.upper().replace(" ", "!! ")
-    df = spark.createDataFrame([(prose,), *((n,) for n in noise)], "text string").select(text_quality(F.col("text")).alias("q"))
-    assert [r[0] for r in df.select(~fails_base(F.col("q")) & is_prose(F.col("q"))).collect()] == [True, False, False]
+    other = " ".join(["Era una notte buia e tempestosa; la pioggia cadeva sulla strada e il vento scuoteva le case."] * 2 + [f"voce{i:c}" for i in range(97, 180)])
+    rows = [(prose, "en"), *((n, "en") for n in noise), (noise[0], None), (other, "it"), (other, None), (other, "en-GB")]
+    df = spark.createDataFrame(rows, "text string, lang string").select(text_quality(F.col("text")).alias("q"), "lang")
+    kept = df.select(~fails_base(F.col("q")) & is_prose(F.col("q"), F.col("lang"))).collect()
+    assert [r[0] for r in kept] == [True, False, False, False, True, True, False]
 
 
 def test_licences(spark):
@@ -94,6 +98,9 @@ def test_licences(spark):
     assert evaluate("MIT OR GPL-3.0 AND X") == ({"mit", "gpl-3", "x"}, True)  # AND binds first
     assert evaluate("(MIT OR GPL-3.0) AND X") == ({"mit", "gpl-3", "x"}, False)
     assert evaluate("GPL-2.0 WITH Classpath-exception-2.0") == ({"gpl-2"}, False)
+    exact = {"CC-BY-ND-4.0": ("cc-by-nd", False), "MITNFA": ("mitnfa", False), "CC-BY-4.0": ("cc-by", True), "Apache-1.1": ("apache-1.1", True),
+             "LGPL-2.1-or-later": ("lgpl", False), "BSD-2-Clause": ("bsd", True), "BSD-3-Clause-No-Nuclear-License": ("bsd-3-clause-no-nuclear-license", False)}
+    assert {i: evaluate(i) for i in exact} == {i: ({label}, allowed) for i, (label, allowed) in exact.items()}
     assert [evaluate(x) for x in ("", "MIT OR", "(MIT", "MIT)", "MIT ISC", "AND MIT")] == [None] * 6
 
 
@@ -140,12 +147,19 @@ def test_personal_data(spark, docs):
         assert [tuple(s) for s in r["base"]] == want, text
         assert {tuple(s) for s in r["spans"]} >= set(want)
     assert any(s["kind"] >= STRICT for r in found for s in r["spans"])
-    one = spark.createDataFrame([("é a@b.de, 1.2.3.4!", 7)], "text string, doc_id long")
-    spans = find_personal_data(one).select(F.col("id").alias("doc_id"), "spans")
-    assert one.join(spans, "doc_id").select(masked(F.col("text"), F.col("spans"))).first()[0] == "é <email>, <ip>!"
+    one = spark.createDataFrame([("é a@b.de, 1.2.3.4!", 7, 1), (None, 8, 1), ("none", 9, 1)], "text string, doc_id long, found_0 int")
+    assert sorted(map(tuple, mask_personal_data(one).collect()), key=str) == [("none", 9, 1), ("é <email>, <ip>!", 7, 1), (None, 8, 1)]
     assert find_personal_data(docs.limit(0)).isEmpty()
 
 
+def test_personal_data_in_a_long_text_of_numbers(spark):
+    # Made-up numbers: half a million of them, with one address in between.
+    text = " ".join(str(n % 90) for n in range(300_000)) + " a@b.de " + " ".join(str(n % 90) for n in range(200_000))
+    started = time.monotonic()
+    found = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [KINDS[s["kind"]] for s in found["base"]][:1] == ["email"] and time.monotonic() - started < 60
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for column in (round_trip, text_quality, licence_scan):
