@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import read_corpus
-from cohortkit.llm.graph import saved
 from cohortkit.llm.mixing import mix, taken_text
-from cohortkit.llm.personal_data import find_personal_data, masked
+from cohortkit.llm.personal_data import mask_personal_data as without_personal_data
 from cohortkit.llm.piece_encoding import round_trip
 from cohortkit.llm.quality import fails_base, is_prose, text_quality
 from cohortkit.llm.simhash import near_duplicates
+from cohortkit.operators.connected import saved
 from cohortkit.session import run_folder
 
 
@@ -25,47 +25,53 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Names for columns of our own that ``docs`` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    return [next(free for n in range(len(taken) + 1) if (free := f"{name}_{n}") not in taken) for name in names]
+
+
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, unchanged."""
-    measured = docs.withColumn("text_measures", text_quality(F.col("text")))
-    q = F.col("text_measures")
-    return measured.where(~fails_base(q) & is_prose(q)).drop("text_measures")
+    [measures] = _free_names(docs, "measures")
+    measured, q = docs.withColumn(measures, text_quality(F.col("text"))), F.col(measures)
+    return measured.where(~fails_base(q) & is_prose(q, F.col("lang"))).drop(measures)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest id, or any if none has an id."""
-    # Ids can repeat or be missing, so each row gets a key of its own, in the order of ids.
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    keyed = saved(ordered.withColumn("row_key", F.monotonically_increasing_id()), run_folder(spark, "distinct"), "keyed")
-    first = near_duplicates(keyed, id_col="row_key").where("id = component").select(F.col("id").alias("first_key"))
-    return keyed.join(first, F.col("row_key") == F.col("first_key"), "left_semi").drop("row_key")
+    # Ids can repeat or be missing, so each row gets a key of its own.
+    key, first = _free_names(docs, "key", "first")
+    keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()), run_folder(spark, "distinct"), "keyed")
+    groups = near_duplicates(keyed, id_col=key).select(F.col("id").alias(first), "component")
+    named = groups.join(keyed.select(key, "doc_id"), F.col(key) == F.col(first))
+    chosen = named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", first)).alias("least")).select(f"least.{first}")
+    return keyed.join(chosen, F.col(key) == F.col(first), "left_semi").drop(key)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["id", "version"])
-    found = found.select(F.col("id").alias("found_id"), F.col("version").alias("found_version"), F.col("spans").alias("found_spans"))
-    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_version"])
-    text = F.when(F.col("found_spans").isNotNull(), masked(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))
-    return _with_text(docs.join(found, same, "left"), text).drop("found_id", "found_version", "found_spans")
+    return _with_text(without_personal_data(docs), F.col("text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document that the mixture takes from, with the words taken, twice where it takes them twice."""
     # Ids can repeat or be missing; id, text and a number among equal rows name a row, the same in every run.
+    key, its_key, pieces = _free_names(docs, "key", "its_key", "pieces")
     version = F.xxhash64("text")
     copy = F.row_number().over(Window.partitionBy("doc_id", "source", version).orderBy(F.lit(0)))
-    keyed = docs.withColumn("row_key", F.struct("doc_id", "source", version.alias("version"), copy.alias("copy")))
+    keyed = docs.withColumn(key, F.struct("doc_id", "source", version.alias("version"), copy.alias("copy")))
     keyed = saved(keyed, run_folder(spark, "mixed"), "keyed")
-    pieces = mix(keyed, id_col="row_key").pieces.groupBy("id").agg(F.collect_list(F.struct("round", "first_word", "words")).alias("taken_pieces"))
-    taken = keyed.join(pieces.withColumnRenamed("id", "taken_key"), F.col("row_key") == F.col("taken_key"))
-    return _with_text(taken, taken_text(F.col("text"), F.col("taken_pieces"))).drop("row_key", "taken_key", "taken_pieces")
+    taken = mix(keyed, id_col=key).pieces.groupBy(F.col("id").alias(its_key)).agg(F.collect_list(F.struct("round", "first_word", "words")).alias(pieces))
+    taken = keyed.join(taken, F.col(key) == F.col(its_key))
+    return _with_text(taken, taken_text(F.col("text"), F.col(pieces))).drop(key, its_key, pieces)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their piece ids; ``text`` is what the ids decode to."""
-    coded = docs.withColumn("coded_text", round_trip(F.col("text")))
-    return coded.withColumn("piece_ids", F.col("coded_text.ids")).withColumn("text", F.col("coded_text.decoded")).drop("coded_text")
+    [coded] = _free_names(docs, "coded")
+    coded_docs = docs.withColumn(coded, round_trip(F.col("text"))).withColumn("text", F.col(coded)["decoded"])
+    return coded_docs.select(*docs.columns, F.col(coded)["ids"].alias("piece_ids" if "piece_ids" not in docs.columns else _free_names(docs, "piece_ids")[0]))
 
 
 STAGES = [
