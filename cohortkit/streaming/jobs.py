@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from cohortkit.codesets import AS_OF
 from cohortkit.functions.dates import parse_iso_prefix
@@ -23,9 +23,13 @@ from cohortkit.operators.stays import movements_in_period, sessionize_stays, sta
 from cohortkit.schemas import struct_of, table_schema
 from cohortkit.session import run_folder
 from cohortkit.sources.warehouse import read_table
-from cohortkit.streaming.sinks import append_new_rows, bucket_of, merge_buckets, read_bucketed
+from cohortkit.streaming.sinks import append_new_rows, merge_buckets, read_bucketed, read_touched
 
-N_BUCKETS = 16
+
+# State that grows with the table is kept on disk, not in memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROW_DIGEST = "_digest"
 
 
 def table_stream(
@@ -56,17 +60,26 @@ def start_incremental_lab_load(
 ) -> StreamingQuery:
     """Append arriving lab rows to a table partitioned by extraction year, each distinct row once.
 
-    Late rows land in their extraction year's folder. A row loaded twice, in one batch or in two, is
-    written once: each batch appends only rows its year partitions do not hold yet.
+    Late rows land in their extraction year's folder. A row loaded twice, in one batch or in two, is written once: the
+    stream remembers a SHA-256 digest of every row it has let through, in a state store on the executors' disks that is
+    saved with the checkpoint. So a batch reads nothing of the table, however large that has grown.
     """
     rows = table_stream(spark, folder, "labs", file_pattern, max_files_per_trigger).withColumn(
         "year", F.year("extrac_date").cast("int")
     )
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        append_new_rows(batch, target, ["year"])
-
-    return _start(rows, process, checkpoint, trigger)
+    # Adding zero makes -0.0 and 0.0, which are equal, look the same.
+    plain = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in rows.schema]
+    new = rows.withColumn(ROW_DIGEST, F.unhex(F.sha2(F.to_json(F.struct(*plain)), 256))).dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
+    writer = new.writeStream.format("parquet").partitionBy("year").option("checkpointLocation", f"{checkpoint}/progress")
+    usual = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start(target)
+    finally:
+        if usual is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, usual)
 
 
 def incremental_lab_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +141,12 @@ def start_streaming_ward_stays(
     spark: SparkSession, folder: str, target: str, checkpoint: str, units=("G7E", "G7W"),
     period=(datetime(2024, 1, 1), datetime(2024, 12, 31, 23, 59, 59)), year: int = 2024,
     file_pattern: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
-    as_of: datetime = AS_OF, n_buckets: int = N_BUCKETS,
+    as_of: datetime = AS_OF, bucket_rows: int = 500_000,
 ) -> StreamingQuery:
     """Keep the ward-stay table equal to the batch stay metrics while movements arrive in any order.
 
-    Each batch's kept movements are stored under the epoch's own folder, split into episode hash buckets
-    (a replay rewrites the same folder). Stays are rebuilt for the episodes the batch touches, from all
+    Each batch's kept movements are merged into a table of their own, bucketed by episode and marked with
+    their epoch (a replay replaces them). Stays are rebuilt for the episodes the batch touches, from all
     their stored movements (only the touched buckets are read), and
     merged into the output keyed by episode: a late movement may merge, split or extend stays already
     written, and an episode's old stays are replaced as a whole.
@@ -142,18 +155,16 @@ def start_streaming_ward_stays(
                                 period[0], period[1], as_of, units).where(F.col("place_ref").isNotNull())
     store = f"{checkpoint}/movements"
     movement_schema = table_schema("movements")
-    stored_schema = table_schema("movements").add("bucket", IntegerType())
+    stored_schema = table_schema("movements").add("epoch", "long")
     stay_schema = struct_of(WARD_STAY_DDL)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.select(*movement_schema.fieldNames()).withColumn("bucket", bucket_of(["episode_ref"], n_buckets))
-            .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch_id}")
-        )
+        arrived = batch.select(*movement_schema.fieldNames(), F.lit(epoch_id).cast("long").alias("epoch"))
         touched = batch.select("episode_ref").distinct()
-        buckets = [r[0] for r in touched.select(bucket_of(["episode_ref"], n_buckets)).distinct().collect()]
-        stored = spark.read.schema(stored_schema).parquet(store)
-        stored = stored.where(F.col("bucket").isin(buckets)).select(*movement_schema.fieldNames())
+        merge_buckets(spark, store, stored_schema, ["episode_ref"], touched,
+                      lambda current: current.where(F.col("epoch") != epoch_id).unionByName(arrived),
+                      f"{checkpoint}/staged_movements", epoch_id, bucket_rows)
+        stored = read_touched(spark, store, stored_schema, ["episode_ref"], touched).drop("epoch")
         mine = stored.join(touched, "episode_ref", "left_semi")
         stays = stay_metrics(sessionize_stays(mine, units, period[0], period[1], as_of), year, units)
         fresh = stays.select(*stay_schema.fieldNames())
@@ -161,8 +172,7 @@ def start_streaming_ward_stays(
         def combine(current: DataFrame) -> DataFrame:
             return current.join(touched, "episode_ref", "left_anti").unionByName(fresh)
 
-        merge_buckets(spark, target, stay_schema, ["episode_ref"], n_buckets, touched, combine,
-                      f"{checkpoint}/staging", epoch_id)
+        merge_buckets(spark, target, stay_schema, ["episode_ref"], touched, combine, f"{checkpoint}/staging", epoch_id, bucket_rows)
 
     return _start(moves, process, checkpoint, trigger)
 
@@ -190,7 +200,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def start_report_version_upsert(
     spark: SparkSession, folder: str, target: str, checkpoint: str, file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None, trigger: dict | None = None, n_buckets: int = N_BUCKETS,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None, bucket_rows: int = 500_000,
 ) -> StreamingQuery:
     """Upsert arriving notes into a table holding each report's latest version, keyed by id.
 
@@ -207,8 +217,7 @@ def start_report_version_upsert(
         def combine(current: DataFrame) -> DataFrame:
             return latest_rows(current.unionByName(incoming))
 
-        merge_buckets(spark, target, struct_of(REPORT_VERSION_DDL), ["id"], n_buckets, incoming.select("id"), combine,
-                      f"{checkpoint}/staging", epoch_id)
+        merge_buckets(spark, target, struct_of(REPORT_VERSION_DDL), ["id"], incoming.select("id"), combine, f"{checkpoint}/staging", epoch_id, bucket_rows)
 
     return _start(notes, process, checkpoint, trigger)
 

@@ -16,7 +16,7 @@ from cohortkit.plans import stays as stay_jobs
 from cohortkit.plans.notes_sql import LATEST_REPORT_VERSIONS_SQL
 from cohortkit.sources.warehouse import read_table
 from cohortkit.streaming import jobs
-from cohortkit.streaming.sinks import read_bucketed
+from cohortkit.streaming.sinks import finer, merge_buckets, open_buckets, read_bucketed
 from cohortkit.schemas import struct_of
 from tests.conftest import rows_of, sql_rows
 
@@ -63,7 +63,8 @@ def test_ward_stays_stream_equals_batch(spark, sf001):
 
     def start(incoming):
         return jobs.start_streaming_ward_stays(
-            spark, incoming, f"{root}/out", f"{root}/ckpt", file_pattern="*.parquet", max_files_per_trigger=1
+            spark, incoming, f"{root}/out", f"{root}/ckpt", file_pattern="*.parquet", max_files_per_trigger=1,
+            bucket_rows=20,
         )
 
     run_waves(start, files, root)
@@ -80,7 +81,8 @@ def test_report_upsert_keeps_latest(spark, sf001, duck):
 
     def start(incoming):
         return jobs.start_report_version_upsert(
-            spark, incoming, f"{root}/out", f"{root}/ckpt", file_pattern="*.parquet", max_files_per_trigger=1
+            spark, incoming, f"{root}/out", f"{root}/ckpt", file_pattern="*.parquet", max_files_per_trigger=1,
+            bucket_rows=20,
         )
 
     run_waves(start, files, root)
@@ -155,3 +157,32 @@ def test_append_new_rows_is_exact_under_replays_and_hash_clashes(spark):
     assert rows_of(got) == rows_of(spark.createDataFrame(
         [(1, "a", 2020), (2, None, 2020), (3, "c", None), (4, "d", 2021), (5, "e", 2021), (99, "forged", 2021)], ddl
     ))
+
+
+def test_buckets_split_alone_and_merges_stay_small(spark, tmp_path):
+    schema, target = struct_of("k BIGINT, v BIGINT"), str(tmp_path / "table")
+    want: dict = {}
+
+    def upsert(epoch, rows):
+        new = spark.createDataFrame(rows, schema)
+        merge_buckets(spark, target, schema, ["k"], new.select("k"), lambda now: now.join(new, "k", "left_anti").unionByName(new),
+                      str(tmp_path / "staging"), epoch, bucket_rows=50)
+        want.update(rows)
+
+    def sizes():
+        rows = spark.read.parquet(target).where("not _marker").groupBy("bucket").count().collect()
+        assert {r["bucket"] for r in rows} <= set(open_buckets(spark, target))
+        return {r["bucket"]: r["count"] for r in rows}
+
+    for epoch, (low, high) in enumerate([(0, 200), (100, 1500), (0, 10), (1490, 1800)]):
+        upsert(epoch, [(k, 10 * k + epoch) for k in range(low, high)])
+        assert dict(map(tuple, read_bucketed(spark, target, schema).collect())) == want
+    assert len(sizes()) > 30 and sum(sizes().values()) == len(want)
+    assert all(n <= 200 for n in sizes().values())
+    # Files are bounded by the buckets, however many merges there are, and a small merge leaves most of them alone.
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/bucket=*/*.parquet")}
+    for epoch in range(4, 8):
+        upsert(epoch, [(5, epoch)])
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/bucket=*/*.parquet")}
+    assert len(after) <= len(before) + 4 and len(after.keys() & before.keys()) >= len(before) - 6
+    assert finer(1, 2) == [4, 5, 6, 7] and finer(5, 1) == [9, 13]
