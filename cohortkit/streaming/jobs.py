@@ -69,7 +69,8 @@ def start_incremental_lab_load(
     )
     # Adding zero makes -0.0 and 0.0, which are equal, look the same.
     plain = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in rows.schema]
-    new = rows.withColumn(ROW_DIGEST, F.unhex(F.sha2(F.to_json(F.struct(*plain)), 256))).dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
+    text = F.to_json(F.struct(*plain), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})  # by default microseconds are lost
+    new = rows.withColumn(ROW_DIGEST, F.unhex(F.sha2(text, 256))).dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
     writer = new.writeStream.format("parquet").partitionBy("year").option("checkpointLocation", f"{checkpoint}/progress")
     usual = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKS_DB)

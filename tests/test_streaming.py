@@ -5,6 +5,7 @@ The final output tables must equal the batch results over the whole input.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -17,7 +18,7 @@ from cohortkit.plans.notes_sql import LATEST_REPORT_VERSIONS_SQL
 from cohortkit.sources.warehouse import read_table
 from cohortkit.streaming import jobs
 from cohortkit.streaming.sinks import finer, merge_buckets, open_buckets, read_bucketed
-from cohortkit.schemas import struct_of
+from cohortkit.schemas import struct_of, table_schema
 from tests.conftest import rows_of, sql_rows
 
 
@@ -115,6 +116,19 @@ def test_lab_load_writes_each_distinct_row_once(spark, sf001):
     assert folders and all(d.startswith("year=") for d in folders)
 
 
+def test_lab_load_tells_nearly_equal_rows_apart(spark, tmp_path):
+    t = dt.datetime(2024, 5, 1, 8, 30, 0, 7)
+    row = (1, 2, t, t, t, "U", 3, "LAB1", "Test", 1.5, None, "mg", "G")
+    rows = [row, row, (*row[:2], t + dt.timedelta(microseconds=1), *row[3:]), (*row[:9], 0.0, *row[10:]), (*row[:9], -0.0, *row[10:]),
+            (*row[:9], float("nan"), *row[10:]), (*row[:9], None, "mg", None, "G"), (*row[:9], None, None, "mg", "G"), (*row[:9], None, "", "mg", "G")]
+    labs = spark.createDataFrame(rows, table_schema("labs"))
+    labs.repartition(3).write.parquet(f"{tmp_path}/in")
+    jobs.start_incremental_lab_load(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/chk", file_pattern="*.parquet", max_files_per_trigger=1
+    ).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == labs.distinct().count() == 7
+
+
 def test_vitals_stream_equals_batch(spark, sf001):
     from cohortkit.plans.clinical import attach_episode_by_time
 
