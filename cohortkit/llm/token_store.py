@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortkit.llm.common import BoundedCache, tokenizer_file
+from cohortkit.llm.common import tokenizer_file
 
 MAX_SYMBOLS = 1 << 16  # ids and rules together fit 16 bits
 # Letters, or a run without letters and the letters after its last apostrophe ('s, 't): encoded apart, the parts of a
@@ -60,15 +61,16 @@ def compress(ids: np.ndarray, end_id: int, first_rule: int, min_count: int = 64)
             break
         chosen = chosen[np.argsort(-counts[chosen], kind="stable")][: MAX_SYMBOLS - first_rule - len(rules)]
         values = values[chosen]
-        # A hash table finds the chosen pairs in the text; of two in one slot the more frequent one stays.
-        slot = lambda p: (p * np.uint32(0x9E3779B1)) >> np.uint32(12)
-        table = np.full(1 << 20, -1, np.int32)
-        table[slot(values[::-1])] = np.arange(len(values) - 1, -1, -1, dtype=np.int32)
-        values = values[np.sort(table[slot(values)][table[slot(values)] == np.arange(len(values))])]
-        table[:] = 0
-        table[slot(values)] = np.arange(len(values), dtype=np.int32)
+        # A small hash table finds the chosen pairs in the text; of two in one slot the more frequent one stays.
+        slot = lambda p: (p * np.uint32(0x9E3779B1)) >> np.uint32(14)
+        table = np.full(1 << 18, MAX_SYMBOLS - 1, np.uint16)
+        table[slot(values[::-1])] = np.arange(len(values) - 1, -1, -1, dtype=np.uint16)
+        values = values[table[slot(values)] == np.arange(len(values))]
+        table[:] = MAX_SYMBOLS - 1
+        table[slot(values)] = np.arange(len(values), dtype=np.uint16)
         which = table[slot(pairs)]
-        at = np.flatnonzero(values[which] == pairs)
+        at = np.flatnonzero(which != MAX_SYMBOLS - 1)
+        at = at[values[which[at]] == pairs[at]]
         # Of overlapping finds every second one counts, from the left.
         run = np.concatenate(([True], np.diff(at) != 1))
         first = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
@@ -103,55 +105,86 @@ def read_ids(block: dict, start: int, stop: int) -> np.ndarray:
     return ids[start - skipped : stop - skipped]
 
 
-class WordIds:
-    """Ids of whole texts from a tokenizer that never joins words: recent words are kept, new ones are encoded together."""
+#: Parts of earlier texts are kept until they have this many letters together (some 60 MB); texts with this many letters
+#: are encoded together.
+KNOWN_LETTERS, LETTERS_AT_ONCE = 4_000_000, 8_000_000
 
-    def __init__(self, path: str, cached_words: int = 700_000):
+
+class PartIds:
+    """Ids of whole texts from a tokenizer that never joins words; each different part of a batch is encoded once."""
+
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() >= MAX_SYMBOLS:
             raise ValueError("ids must fit 16 bits")
         self.ends = np.zeros(MAX_SYMBOLS, bool)  # ids that close a word
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts = BoundedCache(self._encode_part, cached_words)
-        self.words = BoundedCache(lambda word: b"".join(map(self.parts.__getitem__, PARTS.findall(word))), cached_words)
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
-    def _encode_part(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha() and not part.islower():
-            return self.parts[part.lower()]
-        return self._encode(part).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode the letters of new words in one call, which takes a third of the time of a call for each."""
-        parts = set(PARTS.findall(" ".join([w for w in words if w not in self.words])))
-        parts = {p.lower() if p.isascii() else p for p in parts if p.isalpha()}
-        new = [p for p in parts if p not in self.parts and p.islower()]
-        ids = self._encode(" ".join(new))
-        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(stops) == len(new):  # else some word has several parts, and each is encoded alone
-            packed = ids.tobytes()
-            for word, start, stop in zip(new, [0, *stops], stops):
-                self.parts.keep(word, packed[2 * start : 2 * stop])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, found in one call for all, which takes much less time than a call for each.
 
-    def packed(self, texts: list[str | None]) -> list[bytes]:
+        If some word has several parts of its own, the halves are tried apart until it is alone.
+        """
+        ids = self._encode(" ".join(words))
+        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        packed = ids.tobytes()
+        if len(stops) == len(words):
+            return [packed[2 * start : 2 * stop] for start, stop in zip([0, *stops], stops)]
+        if len(words) == 1:
+            return [packed]
+        half = len(words) // 2
+        return self._encode_words(words[:half]) + self._encode_words(words[half:])
+
+    def _encode_parts(self, parts: set[str]) -> None:
+        """Make sure that ``self.known`` holds all the given parts."""
+        if sum(map(len, self.known)) > KNOWN_LETTERS:
+            self.known = {}
+        new = [p for p in parts if p not in self.known]
+        words = [p for p in new if p[0].isalpha()]
+        self.known |= zip(words, self._encode_words(words))
+        self.known |= {p: self._encode(p).tobytes() for p in new if not p[0].isalpha()}
+
+    def packed(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 16-bit ids of each text."""
-        texts = [unicodedata.normalize("NFC", t or "") for t in texts]
-        words = [[] if self._as_whole(t) else t.split(" ") for t in texts]
-        self._learn(set().union(*words))
-        return [b"".join(map(self.words.__getitem__, w)) if w else self._encode(t).tobytes() for t, w in zip(texts, words)]
+        some, letters = [], 0
+        for text in texts:
+            some.append(text)
+            letters += len(text or "")
+            if letters >= LETTERS_AT_ONCE:
+                yield from self._packed(some)
+                some, letters = [], 0
+        yield from self._packed(some)
+
+    def _packed(self, texts: list[str | None]) -> list[bytes]:
+        places: dict[str, int] = defaultdict(lambda: len(places))
+        found = []
+        for text in texts:
+            text = unicodedata.normalize("NFC", text or "")
+            words = [] if self._as_whole(text) else text.split(" ")
+            found.append(np.fromiter(map(places.__getitem__, words), np.uint32, len(words)) if words else self._encode(text).tobytes())
+        # The tokenizer ignores case; capitals outside ASCII are left for it to change.
+        words = [w.lower() if w.isascii() else w for w in places]
+        parts = [w if w.isalpha() else PARTS.findall(w) for w in words]
+        self._encode_parts({p for w in parts for p in ((w,) if isinstance(w, str) else w)})
+        known = self.known
+        ids = [known[w] if isinstance(w, str) else b"".join([known[p] for p in w]) for w in parts]
+        return [f if isinstance(f, bytes) else b"".join(map(ids.__getitem__, f.tolist())) for f in found]
 
     def _as_whole(self, text: str) -> bool:
         """Does the text hold a special token, or the one letter whose lower case ends in a mark? Both change what is near."""
-        text = text.lower()
-        return "i\u0307" in text or any(token in text for token in self.special)
+        if "i\u0307" in text or "\u0130" in text:
+            return True
+        return any(token[0] in text and token in text.lower() for token in self.special)
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> WordIds:
-    return WordIds(path)
+def load_tokenizer(path: str) -> PartIds:
+    return PartIds(path)
 
 
 def write_tokens(
