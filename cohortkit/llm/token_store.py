@@ -11,9 +11,7 @@ lost executor leaves no half-written shard.
 
 from __future__ import annotations
 
-import re
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,9 +25,6 @@ from tokenizers import Tokenizer
 from cohortkit.llm.common import tokenizer_file
 
 MAX_SYMBOLS = 1 << 16  # ids and rules together fit 16 bits
-# Letters, or a run without letters and the letters after its last apostrophe ('s, 't): encoded apart, the parts of a
-# text give the ids of the whole. Spaces and line ends have no ids.
-PARTS = re.compile(r"[^\W\d_]+|(?:[\d_]|[^\w \n])+(?:(?<=')[^\W\d_]+)?")
 NO_PAIR = np.uint32(0xFFFFFFFF)
 
 # shard, block: place in id order; before: ids of the shard ahead of the block; document_ids and lengths: one
@@ -105,9 +100,43 @@ def read_ids(block: dict, start: int, stop: int) -> np.ndarray:
     return ids[start - skipped : stop - skipped]
 
 
-#: Parts of earlier texts are kept until they have this many letters together (some 60 MB); texts with this many letters
-#: are encoded together.
-KNOWN_LETTERS, LETTERS_AT_ONCE = 4_000_000, 8_000_000
+#: Parts of earlier texts are kept up to this size (some 60 MB with their ids); this much text is encoded together.
+KNOWN_BYTES, BYTES_AT_ONCE = 4_000_000, 4_000_000
+SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # the tokenizer ignores case
+# Bytes of a text: 0 between parts, 1 letters, 2 other ASCII, 3 parts of other characters.
+KINDS = np.array([0 if b in b" \n" else 3 if b > 127 else 1 if chr(b).isalpha() else 2 for b in range(256)], np.uint8)
+
+
+def parts_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of a text in small letters start and stop: encoded apart, they give the ids of the whole.
+
+    A part ends at white space, and where ASCII letters and other ASCII meet, but for letters behind an apostrophe ('s).
+    """
+    kind = KINDS[data]
+    before, after = np.append(np.uint8(0), kind[:-1]), kind
+    cut = (before == 0) | (after == 0) | ((before + after == 3) & ((after == 2) | (np.append(np.uint8(0), data[:-1]) != ord("'"))))
+    edges = np.flatnonzero(cut)
+    stops = np.append(edges[1:], len(data))
+    real = kind[edges] > 0
+    return edges[real], stops[real]
+
+
+def distinct(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """One place of each different part, and which of them each part equals; None if that can't be told.
+
+    Parts are compared by a hash that comes from sums over the whole text, then byte by byte with the first equal one.
+    """
+    base = 0x9E3779B97F4A7C15
+    powers = np.cumprod(np.full(len(data), base, np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers))
+    backwards = np.cumprod(np.full(len(data), pow(base, -1, 1 << 64), np.uint64))
+    _, first, which = np.unique((sums[stops] - sums[starts]) * backwards[starts], return_index=True, return_inverse=True)
+    lengths = stops - starts
+    if (lengths != lengths[first][which]).any():
+        return None
+    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    same = data[np.repeat(starts, lengths) + inside] == data[np.repeat(starts[first][which], lengths) + inside]
+    return (first, which) if same.all() else None
 
 
 class PartIds:
@@ -120,7 +149,7 @@ class PartIds:
         self.ends = np.zeros(MAX_SYMBOLS, bool)  # ids that close a word
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
@@ -140,40 +169,50 @@ class PartIds:
         half = len(words) // 2
         return self._encode_words(words[:half]) + self._encode_words(words[half:])
 
-    def _encode_parts(self, parts: set[str]) -> None:
-        """Make sure that ``self.known`` holds all the given parts."""
-        if sum(map(len, self.known)) > KNOWN_LETTERS:
+    def _learn(self, parts: list[bytes]) -> None:
+        """Make sure that ``self.known`` holds the ids of all the given parts."""
+        if sum(map(len, self.known)) > KNOWN_BYTES:
             self.known = {}
-        new = [p for p in parts if p not in self.known]
-        words = [p for p in new if p[0].isalpha()]
-        self.known |= zip(words, self._encode_words(words))
-        self.known |= {p: self._encode(p).tobytes() for p in new if not p[0].isalpha()}
+        new = {p: p.decode() for p in parts if p not in self.known}
+        words = [p for p, text in new.items() if text.isalpha()]
+        self.known |= zip(words, self._encode_words([new.pop(p) for p in words]))
+        self.known |= {p: self._encode(text).tobytes() for p, text in new.items()}
 
     def packed(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 16-bit ids of each text."""
-        some, letters = [], 0
+        some, size = [], 0
         for text in texts:
-            some.append(text)
-            letters += len(text or "")
-            if letters >= LETTERS_AT_ONCE:
+            text = unicodedata.normalize("NFC", text or "")
+            some.append(None if self._as_whole(text) else text.encode())
+            size += len(text)
+            if some[-1] is None:
+                yield from self._packed(some[:-1])
+                yield self._encode(text).tobytes()
+                some, size = [], 0
+            elif size >= BYTES_AT_ONCE:
                 yield from self._packed(some)
-                some, letters = [], 0
+                some, size = [], 0
         yield from self._packed(some)
 
-    def _packed(self, texts: list[str | None]) -> list[bytes]:
-        places: dict[str, int] = defaultdict(lambda: len(places))
-        found = []
-        for text in texts:
-            text = unicodedata.normalize("NFC", text or "")
-            words = [] if self._as_whole(text) else text.split(" ")
-            found.append(np.fromiter(map(places.__getitem__, words), np.uint32, len(words)) if words else self._encode(text).tobytes())
-        # The tokenizer ignores case; capitals outside ASCII are left for it to change.
-        words = [w.lower() if w.isascii() else w for w in places]
-        parts = [w if w.isalpha() else PARTS.findall(w) for w in words]
-        self._encode_parts({p for w in parts for p in ((w,) if isinstance(w, str) else w)})
-        known = self.known
-        ids = [known[w] if isinstance(w, str) else b"".join([known[p] for p in w]) for w in parts]
-        return [f if isinstance(f, bytes) else b"".join(map(ids.__getitem__, f.tolist())) for f in found]
+    def _packed(self, texts: list[bytes]) -> list[bytes]:
+        data = np.frombuffer(b"\n".join(texts).translate(SMALL) + b"\n", np.uint8)
+        starts, stops = parts_of(data)
+        own = distinct(data, starts, stops)
+        if own is None:  # two parts share a hash
+            return [self._encode(t.decode()).tobytes() for t in texts]
+        first, which = own
+        raw = data.tobytes()
+        parts = [raw[i:j] for i, j in zip(starts[first].tolist(), stops[first].tolist())]
+        self._learn(parts)
+        ids = [self.known[p] for p in parts]
+        lengths = np.array([len(i) // 2 for i in ids], np.int64)
+        flat, begins = np.frombuffer(b"".join(ids), "<u2"), np.cumsum(lengths) - lengths
+        ends = np.cumsum(lengths[which])
+        all_ids = flat[np.repeat(begins[which] - (ends - lengths[which]), lengths[which]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        # A text's ids end with those of its last part.
+        text_ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+        cuts = (2 * np.append(0, ends)[text_ends]).tolist()
+        return [all_ids[i:j] for i, j in zip([0, *cuts], cuts)]
 
     def _as_whole(self, text: str) -> bool:
         """Does the text hold a special token, or the one letter whose lower case ends in a mark? Both change what is near."""
