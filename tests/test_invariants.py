@@ -34,3 +34,13 @@ def test_timeline_numbers_each_patient_from_one(spark, sf001):
     timeline = cohort.patient_timeline(spark, sf001)
     per_patient = timeline.groupBy("nhc").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"))
     assert per_patient.where("lo <> 1 OR hi <> n").count() == 0
+
+
+def test_timeline_is_the_same_without_broadcast_joins(spark, sf0001):
+    expected = rows_of(cohort.patient_timeline(spark, sf0001))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_of(cohort.patient_timeline(spark, sf0001)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
