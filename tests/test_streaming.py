@@ -147,6 +147,15 @@ def test_vitals_stream_equals_batch(spark, sf001):
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
 
 
+def test_vitals_stream_reads_a_table_kept_as_a_folder(spark, sf0001, tmp_path):
+    from cohortkit.plans.clinical import attach_episode_by_time
+
+    for table in ("rc", "episodes"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = jobs.stream_vitals_to_episodes(spark, str(tmp_path))
+    assert rows_of(got) == rows_of(attach_episode_by_time(spark, sf0001)) != []
+
+
 def test_append_new_rows_is_exact_under_replays_and_hash_clashes(spark):
     from cohortkit.streaming.sinks import ROW_HASH, append_new_rows
 
