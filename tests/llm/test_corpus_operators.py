@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import repeats
 from cohortkit.operators.connected import components
 from cohortkit.llm.mixing import draw, mix, permuted, targets
+from cohortkit.llm import neighbours
 from cohortkit.llm.neighbours import fit, nearest, usable
 from cohortkit.llm.repeats import remove_repeats, shared_windows
 from cohortkit.llm.simhash import fingerprint, near_duplicates
@@ -199,3 +200,18 @@ def test_nearest_vectors(spark):
         assert len(found[q]) == 10
     assert hits >= 0.9 * 450
     assert found[100] == list(range(101, 111)) or x[100] @ x[100] < (x @ x[100]).max()
+
+
+def test_short_walk_keeps_the_nearest_list_it_has_seen():
+    index = neighbours.ListIndex(np.arange(1000.0)[:, None], (np.arange(1000)[:, None] + 60) % 1000, 1.0, 1.2, 4)
+    assert index.near(np.array([60.0]), 1.2, steps=1) == [(0.0, 60)]
+
+
+def test_nearest_when_lists_and_queries_are_dealt_out(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(1500, 8))
+    vectors = usable(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    queries, index = vectors.where("id % 5 = 0"), fit(vectors)
+    whole = sorted(map(tuple, nearest(vectors, queries, index, k=7).collect()))
+    monkeypatch.setattr(neighbours, "TASK_VALUES", 8 * 120)
+    assert sorted(map(tuple, nearest(vectors, queries, index, k=7).collect())) == whole
+    assert len(whole) == 300 * 7
