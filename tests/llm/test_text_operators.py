@@ -18,7 +18,7 @@ from cohortkit.llm.licences import evaluate, licence_scan
 from cohortkit.llm.personal_data import KINDS, STRICT, find_personal_data, mask_personal_data
 from cohortkit.llm.piece_encoding import round_trip
 from cohortkit.llm.quality import fails_base, is_prose, text_quality
-from cohortkit.llm.token_store import read_ids, read_tokens, write_tokens
+from cohortkit.llm.token_store import PartIds, read_ids, read_tokens, write_tokens
 
 rng = random.Random(5)
 WORDS = ["the", "of", "and", "casa", "für", "naïve", "x1", "Hello,", "end.\nNext", "日本", "😀", "a--b", "12.5", "%%%"]
@@ -60,6 +60,23 @@ def test_token_store_returns_every_id(spark, docs, block_tokens):
     assert all((read_ids(block, a, a + 7) == whole[a : a + 7]).all() for a in range(0, block["tokens"] - 7, 97))
 
 
+def test_known_words_take_a_small_part_of_the_tokenizers_time():
+    random_words = random.Random(2)
+    words = ["".join(random_words.choices("etaoinshrdlu", k=random_words.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(random_words.choices(words, k=500)) for _ in range(1000)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), PartIds(path)
+    assert [len(ids) // 2 for ids in encoder.packed(texts)] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+    def seconds(job):
+        began = time.process_time()
+        job()
+        return time.process_time() - began
+
+    whole = min(seconds(lambda: [library.encode_batch_fast([t], add_special_tokens=False) for t in texts]) for _ in range(3))
+    assert min(seconds(lambda: list(encoder.packed(texts))) for _ in range(5)) < whole / 8
+
+
 def _packed(library, text):
     ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
     return len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
