@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cohortkit.llm import repeats
+from cohortkit.llm import repeats, simhash
 from cohortkit.operators.connected import components
 from cohortkit.llm.mixing import draw, mix, permuted, targets
 from cohortkit.llm import neighbours
@@ -69,6 +71,22 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_a_full_bucket_of_fingerprints_takes_little_memory():
+    rng = np.random.default_rng(3)
+    prints = rng.integers(0, 1 << 63, 200_000, dtype=np.uint64)
+    near = prints[:300] ^ np.uint64(0b1001 << 20 | 0b11)
+    rows = pd.DataFrame({"print": np.concatenate([prints, near]).view(np.int64)})
+    pairs = set()
+    tracemalloc.start()
+    for bucket in range(64):
+        found = simhash._links_in_bucket(4, 6)((bucket,), rows)
+        pairs |= {frozenset(pair) for pair in zip(found["a"].tolist(), found["b"].tolist())}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == {frozenset(pair) for pair in zip(prints[:300].tolist(), near.tolist())}
+    assert peak < 80_000_000
+
+
 def test_near_duplicates_link_through_rows_without_an_id(spark):
     # Shingles are single words here, so each bit of a fingerprint is that of most words.
     texts = ["k0 " * 9, "k0 " * 9, "unlike " * 9, "unlike " * 9]
