@@ -7,18 +7,21 @@ import random
 import re
 import tempfile
 import time
+import tracemalloc
 import zlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortkit.llm import token_store
 from cohortkit.llm.licences import evaluate, licence_scan
 from cohortkit.llm.personal_data import KINDS, STRICT, find_personal_data, mask_personal_data
 from cohortkit.llm.piece_encoding import round_trip
 from cohortkit.llm.quality import fails_base, is_prose, text_quality
-from cohortkit.llm.token_store import PartIds, read_ids, read_tokens, write_tokens
+from cohortkit.llm.token_store import PartIds, compress, read_ids, read_tokens, write_tokens
 
 rng = random.Random(5)
 WORDS = ["the", "of", "and", "casa", "für", "naïve", "x1", "Hello,", "end.\nNext", "日本", "😀", "a--b", "12.5", "%%%"]
@@ -77,6 +80,48 @@ def test_known_words_take_a_small_part_of_the_tokenizers_time():
     assert min(seconds(lambda: list(encoder.packed(texts))) for _ in range(5)) < whole / 8
 
 
+def _packed_block(ids, first_rule, min_count=64):
+    rules, spans, symbols = compress(ids, 0, first_rule, min_count)
+    packed = {"rules": rules.astype("<u2"), "spans": spans.astype("<u4"), "symbols": symbols.astype("<u2")}
+    return {"first_rule": first_rule} | {name: values.tobytes() for name, values in packed.items()}
+
+
+def test_blocks_are_packed_and_opened_in_little_memory():
+    ids = np.minimum(np.random.default_rng(5).zipf(1.3, 1_000_000), 5000).astype("<u2")
+
+    def bytes_an_id(job):
+        tracemalloc.start()
+        try:
+            return job(), tracemalloc.get_traced_memory()[1] / len(ids)
+        finally:
+            tracemalloc.stop()
+
+    block, packing = bytes_an_id(lambda: _packed_block(ids, 5001))
+    opened, opening = bytes_an_id(lambda: read_ids(block, 0, len(ids)))
+    assert (opened == ids).all()
+    assert packing < 20 and opening < 20
+
+
+def test_runs_of_one_id_are_packed_alike_in_slices(monkeypatch):
+    ids = np.repeat(np.array([3, 1, 3, 0, 2, 3], "<u2"), [9, 1, 14, 2, 7, 30])
+    whole = _packed_block(ids, 4, min_count=2)
+    for size in range(1, 12):
+        monkeypatch.setattr(token_store, "AT_ONCE", size)
+        assert _packed_block(ids, 4, min_count=2) == whole
+        assert (read_ids(whole, 0, len(ids)) == ids).all()
+
+
+def test_the_tokenizer_gets_few_new_words_at_once(monkeypatch):
+    letters = random.Random(3)
+    text = " ".join("".join(letters.choices("etaoinshrdlu", k=9)) for _ in range(40_000))
+    encoder = PartIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = encoder._encode(text).tobytes()
+    sizes, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda part: sizes.append(len(part)) or encode(part))
+    assert list(encoder.packed([text])) == [want]
+    assert max(sizes) <= len(text) / 4
+
+
 def _packed(library, text):
     ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
     return len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
